@@ -40,3 +40,28 @@ def distinct_by(df: DataFrame, key: str) -> DataFrame:
     matter how skewed the other columns are.
     """
     return df.dropDuplicates([key])
+
+
+def pair_overlap(pairs: DataFrame, left: str, right: str, memberships: DataFrame,
+                 member: str, item: str) -> DataFrame:
+    """Number of items shared by the two members of each pair.
+
+    For each pair only the smaller of the two item sets is walked; every
+    walked (member, item) row is probed against the other member's set with an
+    equi-join on the (member, item) pair.  Work is the sum over pairs of the
+    smaller set size.  ``memberships`` must hold distinct (member, item) rows.
+    Returns the pair columns plus ``n_common`` for pairs sharing at least one item.
+    """
+    sizes = memberships.groupBy(member).agg(F.count(F.lit(1)).alias("_n"))
+    sized = (pairs
+             .join(sizes.select(F.col(member).alias(left), F.col("_n").alias("_nl")), left)
+             .join(sizes.select(F.col(member).alias(right), F.col("_n").alias("_nr")), right))
+    walk_left = F.col("_nl") <= F.col("_nr")
+    sized = sized.select(
+        left, right,
+        F.when(walk_left, F.col(left)).otherwise(F.col(right)).alias("_walk"),
+        F.when(walk_left, F.col(right)).otherwise(F.col(left)).alias("_probe"))
+    walked = sized.join(memberships.select(F.col(member).alias("_walk"), item), "_walk")
+    hits = walked.join(memberships.select(F.col(member).alias("_probe"), item),
+                       ["_probe", item], "left_semi")
+    return hits.groupBy(left, right).agg(F.count(F.lit(1)).alias("n_common"))

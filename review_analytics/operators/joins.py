@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.text import decode_base64_text, text_length
 from ..functions.time import review_time, utc_fields
 from .businesses import listing_tokens
-from .common import distinct_by
+from .common import distinct_by, pair_overlap
 
 ENRICHED_COLUMNS = [
     "business_id", "review_id", "user_id", "review_text", "review_time", "name", "address",
@@ -128,33 +128,15 @@ FROM r LEFT JOIN l ON r.business_id = l.business_id GROUP BY r.user_id
 def friend_review_overlap(friendships: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per distinct edge between different users: listings both users reviewed.
 
-    For each edge only the smaller of the two users' listing sets is expanded,
-    and every expanded (user, listing) row is probed against the other user's
-    set with an equi-join on the (user, listing) pair.  The work is the sum
-    over edges of min(|B(src)|, |B(dst)|), and no pairs of users are formed
-    inside a listing.
+    Only the smaller of the two users' listing sets is walked per edge and
+    probed against the other (see :func:`pair_overlap`), so no pairs of users
+    are formed inside a listing, however popular it is.
     """
     edges = (friendships.where(F.col("src_user_id").isNotNull() & F.col("dst_user_id").isNotNull()
                                & (F.col("src_user_id") != F.col("dst_user_id")))
              .select("src_user_id", "dst_user_id").distinct())
     user_business = reviews.select("user_id", "business_id").distinct()
-    sizes = user_business.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_b"))
-    sized = (edges
-             .join(sizes.select(F.col("user_id").alias("src_user_id"), F.col("n_b").alias("n_src")),
-                   "src_user_id", "inner")
-             .join(sizes.select(F.col("user_id").alias("dst_user_id"), F.col("n_b").alias("n_dst")),
-                   "dst_user_id", "inner"))
-    expand_src = F.col("n_src") <= F.col("n_dst")
-    sized = sized.select(
-        "src_user_id", "dst_user_id",
-        F.when(expand_src, F.col("src_user_id")).otherwise(F.col("dst_user_id")).alias("walk"),
-        F.when(expand_src, F.col("dst_user_id")).otherwise(F.col("src_user_id")).alias("probe"),
-    )
-    walked = sized.join(user_business.withColumnRenamed("user_id", "walk"), "walk")
-    hits = walked.join(
-        user_business.select(F.col("user_id").alias("probe"), "business_id"),
-        ["probe", "business_id"], "left_semi")
-    return hits.groupBy("src_user_id", "dst_user_id").agg(F.count(F.lit(1)).alias("n_common"))
+    return pair_overlap(edges, "src_user_id", "dst_user_id", user_business, "user_id", "business_id")
 
 
 FRIEND_REVIEW_OVERLAP_SQL = """

@@ -7,19 +7,17 @@ checkpoint root (``spark.checkpoint.dir``) and return what they read back.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import businesses as biz
-from ..operators import graph, joins, validation
+from ..operators import graph, graph_algorithms, joins, learning, sketches, validation
 from ..operators import reviews as rev
 from ..session import scratch_folder
 from ..sources import delivered
 from ..sources.sinks import read_csv, read_lines, write_csv, write_lines, result_lines
 from ..sources.tables import (load_businesses, load_friendships, load_reviews,
                               load_source_lines)
-from . import reports
+from . import ingest, preview, reports
 
 
 def _three(spark: SparkSession, folder: str):
@@ -303,5 +301,76 @@ def load_friendships_from_lines(spark: SparkSession, folder: str) -> DataFrame:
     return delivered.load_friendships(load_source_lines(spark, folder))
 
 
-def table_folder(folder: str, name: str) -> str:
-    return os.path.join(folder, name)
+def ingest_source_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load every delivered file into typed tables plus quarantine; safe to rerun."""
+    return ingest.ingest_source_files(load_source_lines(spark, folder),
+                                      out_dir or scratch_folder(spark, "ingest"))
+
+
+def preview_tables(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    r, b, f = _three(spark, folder)
+    return preview.preview_tables(r, b, f, n)
+
+
+# Graph algorithms -------------------------------------------------------------
+
+def triangle_count(spark: SparkSession, folder: str) -> DataFrame:
+    return graph_algorithms.triangle_count(load_friendships(spark, folder))
+
+
+def connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    return graph_algorithms.connected_components(load_friendships(spark, folder))
+
+
+def user_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    return graph_algorithms.user_pagerank(load_friendships(spark, folder))
+
+
+def label_propagation_communities(spark: SparkSession, folder: str) -> DataFrame:
+    return graph_algorithms.label_propagation_communities(load_friendships(spark, folder))
+
+
+# Approximate analyses ----------------------------------------------------------
+
+def approx_distinct_reviewers(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_reviewers(load_reviews(spark, folder))
+
+
+def approx_degree_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_degree_quantiles(load_friendships(spark, folder))
+
+
+def approx_review_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_review_length_quantiles(load_reviews(spark, folder))
+
+
+def approx_category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_category_counts(load_businesses(spark, folder))
+
+
+def heavy_hitter_reviewers(spark: SparkSession, folder: str, phi: float = 0.01) -> DataFrame:
+    return sketches.heavy_hitter_reviewers(load_reviews(spark, folder), phi)
+
+
+def sampled_review_length(spark: SparkSession, folder: str, fraction: float = 0.01,
+                          seed: int = 42) -> DataFrame:
+    return sketches.sampled_review_length(load_reviews(spark, folder), fraction, seed)
+
+
+def similar_reviewers(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
+    return sketches.similar_reviewers(load_reviews(spark, folder), threshold)
+
+
+# Models --------------------------------------------------------------------------
+
+def business_stars_from_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.business_stars_from_reviews(load_reviews(spark, folder),
+                                                load_businesses(spark, folder))
+
+
+def business_location_clusters(spark: SparkSession, folder: str, k: int = 30) -> DataFrame:
+    return learning.business_location_clusters(load_businesses(spark, folder), k)
+
+
+def review_text_topics(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
+    return learning.review_text_topics(load_reviews(spark, folder), load_businesses(spark, folder), k)
