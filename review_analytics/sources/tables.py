@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,9 +85,14 @@ def with_stored_order(df: DataFrame) -> DataFrame:
 
     Parquet exposes each row's index within its file as metadata, so the
     order of the stored rows survives any later shuffle as a sortable struct.
+    A DataFrame not read from files has no such metadata; its order is then
+    the partition order, taken from ``monotonically_increasing_id``.
     """
-    return df.withColumn(
-        "stored_order",
-        F.struct(F.col("_metadata.file_path").alias("file"),
-                 F.col("_metadata.row_index").alias("row")),
-    )
+    in_files = F.struct(F.col("_metadata.file_path").alias("file"),
+                        F.col("_metadata.row_index").alias("row"))
+    try:
+        return df.withColumn("stored_order", in_files)
+    except AnalysisException:
+        in_partitions = F.struct(F.lit("").alias("file"),
+                                 F.monotonically_increasing_id().alias("row"))
+        return df.withColumn("stored_order", in_partitions)
