@@ -13,7 +13,7 @@ from ..functions.text import WHITE_SPACE_CHARS, category_tokens, strip_white_spa
 from ..sources.tables import with_stored_order
 from .common import count_by, distinct_by, top_k
 
-# DuckDB twins of the token rules, used by the reference SQL below.
+# DuckDB twins of the token rules, used by the SQL statements of the results below.
 _SQL_WS = "(" + " || ".join(f"chr({ord(c)})" for c in WHITE_SPACE_CHARS) + ")"
 _SQL_TOKENS = f"list_transform(string_split(categories, ','), lambda x: trim(x, {_SQL_WS}))"
 

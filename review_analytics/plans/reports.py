@@ -60,7 +60,7 @@ def review_summary(reviews: DataFrame) -> DataFrame:
 
 
 def review_span_lines(reviews: DataFrame) -> DataFrame:
-    """The time span as two rows, first then last, the way the span was exported."""
+    """The time span as two text rows, first then last, as the span export lists it."""
     span = rev.review_time_span(reviews)
     return span.select(F.inline(F.array(
         F.struct(F.lit(0).alias("i"), F.col("first_review").alias("review_time")),
@@ -176,9 +176,11 @@ def enriched_join_report(reviews: DataFrame, businesses: DataFrame, out_dir: str
 
 def export_results(reviews: DataFrame, businesses: DataFrame, friendships: DataFrame,
                    out_dir: str, separator: str = "\t", overwrite: bool = False) -> DataFrame:
-    """Run every original subtask and write each result to its own folder.
+    """Run the standard set of analyses and write each result to its own folder.
 
-    Returns (subtask, n_lines), counted from the written folders.
+    The folders are named ``task_<id>`` after the fixed analysis ids 1a-6c
+    that downstream readers of the export expect.  Returns (subtask, n_lines),
+    counted from the written folders.
     """
     summary = graph.degree_summary(friendships)
     results = {

@@ -1,8 +1,8 @@
 """Writers for analysis results and the enriched review table.
 
-Results are written the way the original exports were read by people: one
-headerless text line per result row, fields joined by a tab, nested values
-joined by a comma and then a semicolon.  Large tables are written as CSV part
+Results are exported as one headerless text line per result row, fields
+joined by a tab, nested values joined by a comma and then a semicolon, so a
+person or a line-oriented tool can read them directly.  Large tables are written as CSV part
 files in parallel; a single file is only produced on request.
 """
 
