@@ -9,6 +9,7 @@ long.  Convergence is tested with one small aggregate per round.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +24,16 @@ def _both_ways(undirected: DataFrame) -> DataFrame:
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    The rows are cached while they are written, so the round that produced
+    them runs once rather than once for the count and again for the write.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    written = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return written
 
 
 def triangle_count(friendships: DataFrame) -> DataFrame:
@@ -117,7 +126,7 @@ SELECT user_id, component, count(*) OVER (PARTITION BY component) AS component_s
 """
 
 
-def user_pagerank(friendships: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
+def user_pagerank(friendships: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
                   max_rounds: int = 400, rounds_per_check: int = 5) -> DataFrame:
     """PageRank over distinct directed edges between different users.
 
@@ -127,12 +136,17 @@ def user_pagerank(friendships: DataFrame, damping: float = 0.85, tolerance: floa
     uniform.  So the rounds iterate x (no global sum per round) and the ranks
     are x divided by its total at the end.
 
+    Only users with out-edges pass rank on, so the rounds run on the core:
+    the edges whose destination also has out-edges.  Every other user's x is
+    one step from the converged core, taken once at the end over all edges.
+
     Starting from x = 1 the iterates grow monotonically to the fixed point, and
     the change of each round is itself propagated (delta' = d * M delta), so
     every round is one join with the weighted edges and one keyed sum.  Rounds
     run in groups of ``rounds_per_check`` between checkpoints; iteration stops
-    when no node's last change exceeds ``tolerance`` of its value, which bounds
-    its remaining error by d/(1-d) times that, far inside 1e-6.
+    when no node's last change exceeds ``tolerance`` of its value.  The change
+    shrinks by at least a factor d per round once it settles, so the remaining
+    error is below d/(1-d) times the tolerance, well inside 1e-6.
     """
     nodes = graph_nodes(friendships).withColumnRenamed("user_id", "node")
     edges = directed_edges(friendships).where(F.col("src_user_id") != F.col("dst_user_id"))
@@ -141,27 +155,30 @@ def user_pagerank(friendships: DataFrame, damping: float = 0.85, tolerance: floa
     weighted = _checkpoint(
         edges.select(F.col("src_user_id").alias("src"), F.col("dst_user_id").alias("dst"))
         .join(out_deg, "src").select("src", "dst", (F.lit(damping) / F.col("outdeg")).alias("w")))
+    core_edges = _checkpoint(weighted.join(
+        out_deg.select(F.col("src").alias("dst")), "dst", "left_semi"))
 
-    def step(state: DataFrame, first: bool) -> DataFrame:
+    def step(state: DataFrame, over: DataFrame, first: bool) -> DataFrame:
         x = F.col("x") if first else F.coalesce("x", F.lit(1.0))
         delta = F.col("delta") if first else F.coalesce("delta", F.lit(0.0))
-        joined = weighted.join(state.withColumnRenamed("node", "src"), "src", "inner" if first else "left")
+        joined = over.join(state.withColumnRenamed("node", "src"), "src", "inner" if first else "left")
         return joined.groupBy(F.col("dst").alias("node")).agg(
             (F.lit(1.0) + F.sum(F.col("w") * x)).alias("x"),
             F.sum(F.col("w") * delta).alias("delta"))
 
-    state = step(nodes.select("node", F.lit(1.0).alias("x"), F.lit(1.0).alias("delta")), True)
-    state = _checkpoint(state)
+    sources = out_deg.select(F.col("src").alias("node"), F.lit(1.0).alias("x"), F.lit(1.0).alias("delta"))
+    state = _checkpoint(step(sources, core_edges, True))
     done = 1
     while done < max_rounds:
         for _ in range(rounds_per_check):
-            state = step(state, False)
+            state = step(state, core_edges, False)
         state = _checkpoint(state)
         done += rounds_per_check
-        worst = state.agg(F.max(F.col("delta") / F.col("x"))).first()[0]
+        worst = state.agg(F.max(F.abs(F.col("delta")) / F.col("x"))).first()[0]
         if worst is None or worst <= tolerance:
             break
-    x_all = (nodes.join(state, "node", "left")
+    settled = step(state, weighted, False).select("node", "x")
+    x_all = (nodes.join(settled, "node", "left")
              .select("node", F.coalesce("x", F.lit(1.0)).alias("x")))
     total = x_all.agg(F.sum("x"))
     return x_all.select(F.col("node").alias("user_id"), (F.col("x") / total.scalar()).alias("pagerank"))

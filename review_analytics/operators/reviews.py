@@ -114,7 +114,42 @@ def activity_length_correlation(reviews: DataFrame) -> DataFrame:
     x = F.col("n_reviews").cast("double")
     y = F.col("avg_length")
     r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return stats.agg(F.when(F.count(F.lit(1)) >= 2, r).alias("pearson_r"))
+    clamped = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    return stats.agg(F.when(F.count(F.lit(1)) >= 2, clamped).alias("pearson_r"))
+
+
+def reviewer_profile(reviews: DataFrame) -> DataFrame:
+    """Per user: rows, rows with decodable text, total length, first and last review time.
+
+    This one aggregation (one scan, one decode of the text) holds everything
+    the review summaries need: distinct reviewers, mean length, time span and
+    the activity-length correlation are all small aggregates over it.
+    """
+    lengths = text_length(decode_base64_text("review_text"))
+    t = review_time("review_date")
+    return reviews.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.count(lengths).alias("n_texts"),
+        F.sum(lengths).alias("total_length"),
+        F.min(t).alias("first_review"),
+        F.max(t).alias("last_review"),
+    )
+
+
+def profile_summary(profile: DataFrame) -> DataFrame:
+    """One row from :func:`reviewer_profile`: rows, reviewers, mean length, span and Pearson r."""
+    qualifies = F.col("n_texts") > 0
+    x = F.when(qualifies, F.col("n_reviews").cast("double"))
+    y = F.when(qualifies, F.col("total_length") / F.col("n_texts"))
+    r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return profile.agg(
+        F.sum("n_reviews").alias("n_reviews"),
+        F.count("user_id").alias("n_users"),
+        F.try_divide(F.sum("total_length"), F.sum("n_texts")).alias("avg_length"),
+        F.min("first_review").alias("first_review"),
+        F.max("last_review").alias("last_review"),
+        F.when(F.count(x) >= 2, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))).alias("pearson_r"),
+    )
 
 
 def top_businesses(reviews: DataFrame, k: int = 10) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import businesses as biz
 from ..operators import graph, joins, reviews as rev
+from ..session import checkpoint_root
 from ..sources.sinks import read_lines, result_lines, write_csv, write_lines, write_result
 
 
@@ -26,43 +27,42 @@ def review_report(reviews: DataFrame, businesses: DataFrame, friendships: DataFr
                   out_dir: str, overwrite: bool = False) -> DataFrame:
     """Row counts, reviewers, mean length, busiest listings, yearly counts, span and correlation.
 
+    The text-dependent results all come from one per-reviewer aggregate,
+    checkpointed once, so the review text is scanned and decoded a single
+    time; the listing ranking and yearly counts read only their own columns.
     Each result is written to its own folder under ``out_dir``; the returned
     row summarises the run.
     """
+    summary = profile_summary(reviews)
     results = {
         "table_row_counts": rev.table_row_counts(businesses, reviews, friendships),
-        "distinct_reviewers": rev.distinct_reviewers(reviews),
-        "avg_review_length": rev.avg_review_length(reviews),
+        "distinct_reviewers": summary.select("n_users"),
+        "avg_review_length": summary.select("avg_length"),
         "top_businesses": rev.top_businesses(reviews, 10).select("business_id", "n_reviews"),
         "reviews_per_year": rev.reviews_per_year(reviews).orderBy("year"),
-        "review_time_span": review_span_lines(reviews),
-        "activity_length_correlation": rev.activity_length_correlation(reviews),
+        "review_time_span": span_lines(summary),
+        "activity_length_correlation": summary.select("pearson_r"),
     }
     for name, df in results.items():
         write_result(df, os.path.join(out_dir, name), overwrite=overwrite)
-    return review_summary(reviews)
+    return summary
+
+
+def profile_summary(reviews: DataFrame) -> DataFrame:
+    """The one-row review summary, from a checkpointed per-reviewer aggregate."""
+    checkpoint_root(reviews.sparkSession)
+    profile = rev.reviewer_profile(reviews).checkpoint(eager=True)
+    return rev.profile_summary(profile)
 
 
 def review_summary(reviews: DataFrame) -> DataFrame:
     """One row: review rows, distinct users, mean decoded length, time span and correlation."""
-    from ..functions.text import decode_base64_text, text_length
-    from ..functions.time import review_time
-
-    t = review_time("review_date")
-    base = reviews.agg(
-        F.count(F.lit(1)).alias("n_reviews"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.avg(text_length(decode_base64_text("review_text"))).alias("avg_length"),
-        F.min(t).alias("first_review"),
-        F.max(t).alias("last_review"),
-    )
-    return base.withColumn("pearson_r", _scalar(rev.activity_length_correlation(reviews)))
+    return rev.profile_summary(rev.reviewer_profile(reviews))
 
 
-def review_span_lines(reviews: DataFrame) -> DataFrame:
+def span_lines(summary: DataFrame) -> DataFrame:
     """The time span as two text rows, first then last, as the span export lists it."""
-    span = rev.review_time_span(reviews)
-    return span.select(F.inline(F.array(
+    return summary.select(F.inline(F.array(
         F.struct(F.lit(0).alias("i"), F.col("first_review").alias("review_time")),
         F.struct(F.lit(1).alias("i"), F.col("last_review").alias("review_time")),
     ))).orderBy("i").select(F.date_format("review_time", "yyyy-MM-dd HH:mm:ss").alias("review_time"))
@@ -183,14 +183,15 @@ def export_results(reviews: DataFrame, businesses: DataFrame, friendships: DataF
     counted from the written folders.
     """
     summary = graph.degree_summary(friendships)
+    review_stats = profile_summary(reviews)
     results = {
         "1a": rev.table_row_counts(businesses, reviews, friendships),
-        "2a": rev.distinct_reviewers(reviews),
-        "2b": rev.avg_review_length(reviews),
+        "2a": review_stats.select("n_users"),
+        "2b": review_stats.select("avg_length"),
         "2c": rev.top_businesses(reviews, 10).select("business_id", "n_reviews"),
         "2d": rev.reviews_per_year(reviews).orderBy("year"),
-        "2e": review_span_lines(reviews),
-        "2f": rev.activity_length_correlation(reviews),
+        "2e": span_lines(review_stats),
+        "2f": review_stats.select("pearson_r"),
         "3a": biz.avg_rating_by_city(businesses),
         "3b": biz.first_seen_categories(businesses, 10).select("category", "n_occurrences"),
         "3c": biz.postal_code_centroids(businesses),

@@ -134,3 +134,14 @@ def test_results_survive_repartitioning(spark, sf001):
     a = rows(rev.reviewer_stats(r))
     b = rows(rev.reviewer_stats(r.repartition(13)))
     assert a == b
+
+
+def test_profile_summary_matches_separate_analyses(spark, sf001):
+    r = load_reviews(spark, sf001)
+    s = rev.profile_summary(rev.reviewer_profile(r)).first()
+    assert s.n_reviews == r.count()
+    assert s.n_users == rev.distinct_reviewers(r).first()[0]
+    assert s.avg_length == pytest.approx(rev.avg_review_length(r).first()[0], rel=1e-12)
+    assert s.pearson_r == pytest.approx(rev.activity_length_correlation(r).first()[0], rel=1e-9)
+    span = rev.review_time_span(r).first()
+    assert (s.first_review, s.last_review) == (span.first_review, span.last_review)
