@@ -34,12 +34,17 @@ def top_k_by_count(df: DataFrame, key: str, count_name: str, k: int) -> DataFram
 
 
 def distinct_by(df: DataFrame, key: str) -> DataFrame:
-    """One row per key for tables whose rows sharing a key are identical copies.
+    """One row per ``key`` for tables whose rows sharing a key are identical copies.
 
-    The shuffle is hashed on the (unique) key itself, so it spreads evenly no
-    matter how skewed the other columns are.
+    Because copies agree on every column, removing duplicate rows gives one
+    row per key.  That is a hash aggregation on the projected columns (no
+    sort, partial de-duplication before the shuffle), and since the key is
+    among the hashed columns the shuffle spreads evenly however skewed the
+    other columns are.  Project to the needed columns first to keep it narrow.
     """
-    return df.dropDuplicates([key])
+    if key not in df.columns:
+        raise ValueError(f"{key} is not a column of the DataFrame")
+    return df.distinct()
 
 
 def pair_overlap(pairs: DataFrame, left: str, right: str, memberships: DataFrame,
