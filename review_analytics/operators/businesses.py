@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import WHITE_SPACE_CHARS, category_tokens, strip_white_space
 from ..sources.tables import with_stored_order
-from .common import count_by, distinct_by, top_k
+from .common import count_by, distinct_rows, top_k
 
 # DuckDB twins of the token rules, used by the SQL statements of the results below.
 _SQL_WS = "(" + " || ".join(f"chr({ord(c)})" for c in WHITE_SPACE_CHARS) + ")"
@@ -119,7 +119,7 @@ def city_name_variants(businesses: DataFrame) -> DataFrame:
 
 def state_rating_summary(businesses: DataFrame) -> DataFrame:
     """Distinct listings per exact state and the mean of their stars."""
-    listings = distinct_by(businesses.select("business_id", "state", "stars"), "business_id")
+    listings = distinct_rows(businesses.select("business_id", "state", "stars"))
     return listings.groupBy("state").agg(
         F.count(F.lit(1)).alias("n_businesses"), F.avg("stars").alias("avg_stars"))
 
@@ -132,7 +132,7 @@ FROM (SELECT DISTINCT business_id, state, stars FROM businesses) GROUP BY state
 
 def listing_tokens(businesses: DataFrame, *cols: str) -> DataFrame:
     """One row per distinct listing and distinct non-empty token it carries."""
-    listings = distinct_by(businesses.select("business_id", "categories", *cols), "business_id")
+    listings = distinct_rows(businesses.select("business_id", "categories", *cols))
     tokens = F.array_distinct(F.filter(category_tokens("categories"), lambda t: t != ""))
     return listings.select("business_id", *cols, F.explode(tokens).alias("category"))
 
@@ -159,7 +159,7 @@ def category_cooccurrence(businesses: DataFrame) -> DataFrame:
     by the length of one categories string; no join between listings is
     needed, and the pair counts combine before the shuffle.
     """
-    listings = distinct_by(businesses.select("business_id", "categories"), "business_id")
+    listings = distinct_rows(businesses.select("business_id", "categories"))
     tokens = F.array_sort(F.array_distinct(
         F.filter(category_tokens("categories"), lambda t: t != "")))
     arr = listings.select(tokens.alias("t")).where(F.size("t") >= 2)

@@ -36,14 +36,19 @@ def top_k_by_count(df: DataFrame, key: str, count_name: str, k: int) -> DataFram
 def distinct_by(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key`` for tables whose rows sharing a key are identical copies.
 
-    Because copies agree on every column, removing duplicate rows gives one
-    row per key.  That is a hash aggregation on the projected columns (no
-    sort, partial de-duplication before the shuffle), and since the key is
-    among the hashed columns the shuffle spreads evenly however skewed the
-    other columns are.  Project to the needed columns first to keep it narrow.
+    The shuffle is hashed on the key alone, so it spreads evenly however
+    skewed the other columns are, and wide values (review text) are carried
+    along rather than hashed and compared.
+    """
+    return df.dropDuplicates([key])
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Drop repeated rows of a narrow projection whose copies agree on every column.
+
+    A hash aggregation over the projected columns: partial de-duplication in
+    each map task, no sort.  Use :func:`distinct_by` when a column is wide.
     """
-    if key not in df.columns:
-        raise ValueError(f"{key} is not a column of the DataFrame")
     return df.distinct()
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.text import decode_base64_text, text_length
 from ..functions.time import review_time, utc_fields
 from .businesses import listing_tokens
-from .common import distinct_by, pair_overlap
+from .common import distinct_rows, pair_overlap
 
 ENRICHED_COLUMNS = [
     "business_id", "review_id", "user_id", "review_text", "review_time", "name", "address",
@@ -47,7 +47,7 @@ def _review_facts(reviews: DataFrame, with_length: bool = False) -> DataFrame:
             review_time("review_date").alias("review_time")]
     if with_length:
         cols.append(text_length(decode_base64_text("review_text")).alias("text_length"))
-    return distinct_by(reviews.select(*cols), "review_id")
+    return distinct_rows(reviews.select(*cols))
 
 
 def business_review_summary(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def business_review_summary(reviews: DataFrame, businesses: DataFrame) -> DataFr
         F.max("review_time").alias("last_review"),
         F.avg("text_length").alias("avg_length"),
     )
-    listings = distinct_by(businesses.select("business_id", "name", "city", "stars"), "business_id")
+    listings = distinct_rows(businesses.select("business_id", "name", "city", "stars"))
     return (listings.join(per_business, "business_id", "left")
             .fillna({"n_reviews": 0, "n_reviewers": 0})
             .select("business_id", "name", "city", "stars", "n_reviews", "n_reviewers",
@@ -72,7 +72,7 @@ def city_review_activity(reviews: DataFrame, businesses: DataFrame) -> DataFrame
     per_business_year = facts.groupBy(
         "business_id", utc_fields(F.col("review_time"))["year"].alias("year")).agg(
         F.count(F.lit(1)).alias("n"))
-    listings = distinct_by(businesses.select("business_id", "city"), "business_id")
+    listings = distinct_rows(businesses.select("business_id", "city"))
     joined = per_business_year.join(listings, "business_id", "inner")
     return joined.groupBy("city", "year").agg(
         F.sum("n").alias("n_reviews"), F.count(F.lit(1)).alias("n_businesses"))
@@ -104,7 +104,7 @@ def reviewer_business_reach(reviews: DataFrame, businesses: DataFrame) -> DataFr
     """Per user: distinct reviews, listings and cities reviewed, and reviews of unknown ids."""
     pairs = _review_facts(reviews).groupBy("user_id", "business_id").agg(
         F.count(F.lit(1)).alias("n"))
-    listings = distinct_by(businesses.select("business_id", "city"), "business_id").withColumn(
+    listings = distinct_rows(businesses.select("business_id", "city")).withColumn(
         "known", F.lit(True))
     joined = pairs.join(listings, "business_id", "left")
     return joined.groupBy("user_id").agg(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import decode_base64_text, text_length
 from ..functions.time import calendar_year, format_time, review_time, utc_fields
-from .common import count_by, distinct_by, top_k_by_count
+from .common import count_by, distinct_by, distinct_rows, top_k_by_count
 
 # Review time on the DuckDB side: whole seconds toward zero, as UTC.
 _SQL_TIME = "make_timestamp(CAST(trunc(review_date) AS BIGINT) * 1000000)"
@@ -180,7 +180,7 @@ ORDER BY n_reviews DESC, user_id LIMIT 20
 
 def format_review_time(reviews: DataFrame, zone: str = "UTC") -> DataFrame:
     """Each review's time as ``yyyy-MM-dd HH:mm:ss`` on ``zone``'s clock."""
-    return distinct_by(reviews.select("review_id", "review_date"), "review_id").select(
+    return distinct_rows(reviews.select("review_id", "review_date")).select(
         "review_id", format_time("review_date", zone).alias("review_time_text"))
 
 
@@ -191,7 +191,7 @@ FROM reviews
 
 
 def _dated_distinct_reviews(reviews: DataFrame, *cols: str) -> DataFrame:
-    unique = distinct_by(reviews.select("review_id", "review_date", *cols), "review_id")
+    unique = distinct_rows(reviews.select("review_id", "review_date", *cols))
     return unique.where(F.col("review_date").isNotNull()).withColumn(
         "review_time", review_time("review_date"))
 
