@@ -13,9 +13,10 @@ from ..functions.text import WHITE_SPACE_CHARS, category_tokens, strip_white_spa
 from ..sources.tables import with_stored_order
 from .common import count_by, distinct_rows, top_k
 
-# DuckDB twins of the token rules, used by the SQL statements of the results below.
+# DuckDB twins of the token rules, used by the SQL statements of the results below
+# and by the join analyses.
 _SQL_WS = "(" + " || ".join(f"chr({ord(c)})" for c in WHITE_SPACE_CHARS) + ")"
-_SQL_TOKENS = f"list_transform(string_split(categories, ','), lambda x: trim(x, {_SQL_WS}))"
+SQL_TOKENS = f"list_transform(string_split(categories, ','), lambda x: trim(x, {_SQL_WS}))"
 
 
 def avg_rating_by_city(businesses: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def business_categories(businesses: DataFrame) -> DataFrame:
 
 BUSINESS_CATEGORIES_SQL = f"""
 SELECT business_id, CAST(pos - 1 AS INTEGER) AS pos, category
-FROM (SELECT business_id, unnest({_SQL_TOKENS}) AS category,
+FROM (SELECT business_id, unnest({SQL_TOKENS}) AS category,
              unnest(generate_series(1, len(string_split(categories, ',')))) AS pos
       FROM businesses WHERE categories IS NOT NULL)
 """
@@ -48,7 +49,7 @@ def category_counts(businesses: DataFrame) -> DataFrame:
 
 CATEGORY_COUNTS_SQL = f"""
 SELECT category, count(*) AS n_occurrences
-FROM (SELECT unnest({_SQL_TOKENS}) AS category FROM businesses)
+FROM (SELECT unnest({SQL_TOKENS}) AS category FROM businesses)
 GROUP BY category
 """
 
@@ -62,7 +63,7 @@ def top_categories(businesses: DataFrame, k: int = 10) -> DataFrame:
 TOP_CATEGORIES_SQL = f"""
 WITH c AS (
   SELECT category, count(*) AS n_occurrences
-  FROM (SELECT unnest({_SQL_TOKENS}) AS category FROM businesses) GROUP BY category)
+  FROM (SELECT unnest({SQL_TOKENS}) AS category FROM businesses) GROUP BY category)
 SELECT CAST(row_number() OVER (ORDER BY n_occurrences DESC, category) AS INTEGER) AS rank,
        category, n_occurrences
 FROM c ORDER BY n_occurrences DESC, category LIMIT 10
@@ -117,6 +118,13 @@ def city_name_variants(businesses: DataFrame) -> DataFrame:
     )
 
 
+CITY_NAME_VARIANTS_SQL = f"""
+SELECT lower(trim(city, {_SQL_WS})) AS city_key, count(DISTINCT city) AS n_variants,
+       count(DISTINCT business_id) AS n_businesses
+FROM businesses WHERE city IS NOT NULL GROUP BY 1
+"""
+
+
 def state_rating_summary(businesses: DataFrame) -> DataFrame:
     """Distinct listings per exact state and the mean of their stars."""
     listings = distinct_rows(businesses.select("business_id", "state", "stars"))
@@ -146,7 +154,7 @@ def category_rating_summary(businesses: DataFrame) -> DataFrame:
 CATEGORY_RATING_SUMMARY_SQL = f"""
 WITH l AS (SELECT DISTINCT business_id, categories, stars FROM businesses),
 t AS (SELECT DISTINCT business_id, stars, category
-      FROM (SELECT business_id, stars, unnest({_SQL_TOKENS}) AS category FROM l)
+      FROM (SELECT business_id, stars, unnest({SQL_TOKENS}) AS category FROM l)
       WHERE category <> '')
 SELECT category, count(*) AS n_businesses, avg(stars) AS avg_stars FROM t GROUP BY category
 """
@@ -176,7 +184,7 @@ def category_cooccurrence(businesses: DataFrame) -> DataFrame:
 CATEGORY_COOCCURRENCE_SQL = f"""
 WITH l AS (SELECT DISTINCT business_id, categories FROM businesses),
 t AS (SELECT DISTINCT business_id, category
-      FROM (SELECT business_id, unnest({_SQL_TOKENS}) AS category FROM l)
+      FROM (SELECT business_id, unnest({SQL_TOKENS}) AS category FROM l)
       WHERE category <> '')
 SELECT a.category AS category_a, b.category AS category_b, count(*) AS n_businesses
 FROM t a JOIN t b ON a.business_id = b.business_id AND a.category < b.category

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import decode_base64_text, text_length
 from ..functions.time import review_time, utc_fields
-from .businesses import listing_tokens
+from .businesses import SQL_TOKENS, listing_tokens
 from .common import distinct_rows, pair_overlap
 
 ENRICHED_COLUMNS = [
@@ -100,6 +100,17 @@ def category_review_counts(reviews: DataFrame, businesses: DataFrame) -> DataFra
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_reviews"))
 
 
+CATEGORY_REVIEW_COUNTS_SQL = f"""
+WITH l AS (SELECT DISTINCT business_id, categories FROM businesses),
+t AS (SELECT DISTINCT business_id, category
+      FROM (SELECT business_id, unnest({SQL_TOKENS}) AS category FROM l) WHERE category <> ''),
+r AS (SELECT business_id, count(*) AS n FROM (SELECT DISTINCT review_id, business_id FROM reviews)
+      GROUP BY business_id)
+SELECT t.category, count(*) AS n_businesses, CAST(coalesce(sum(r.n), 0) AS BIGINT) AS n_reviews
+FROM t LEFT JOIN r ON r.business_id = t.business_id GROUP BY t.category
+"""
+
+
 def reviewer_business_reach(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Per user: distinct reviews, listings and cities reviewed, and reviews of unknown ids."""
     pairs = _review_facts(reviews).groupBy("user_id", "business_id").agg(
@@ -201,6 +212,16 @@ def reviewer_category_profile(reviews: DataFrame, businesses: DataFrame) -> Data
     return joined.groupBy("user_id", "category").agg(F.sum("n").alias("n_reviews"))
 
 
+REVIEWER_CATEGORY_PROFILE_SQL = f"""
+WITH l AS (SELECT DISTINCT business_id, categories FROM businesses),
+t AS (SELECT DISTINCT business_id, category
+      FROM (SELECT business_id, unnest({SQL_TOKENS}) AS category FROM l) WHERE category <> ''),
+r AS (SELECT DISTINCT review_id, user_id, business_id FROM reviews)
+SELECT r.user_id, t.category, count(*) AS n_reviews
+FROM r JOIN t ON t.business_id = r.business_id GROUP BY 1, 2
+"""
+
+
 def first_reviews_per_business(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """The earliest dated review of each known listing; ties go to the smaller review_id.
 
