@@ -7,7 +7,7 @@ distinct review_id values say so and de-duplicate first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import decode_base64_text, text_length
@@ -250,3 +250,57 @@ def dedupe_reviews(reviews: DataFrame) -> DataFrame:
 
 
 DEDUPE_REVIEWS_SQL = "SELECT DISTINCT review_id, user_id, business_id, review_text, review_date FROM reviews"
+
+
+def new_reviewers_per_month(reviews: DataFrame) -> DataFrame:
+    """Reviewers whose first dated review falls in each UTC year and month.
+
+    Each reviewer's first review time is one ``min`` per user (combined in the
+    map tasks, so a prolific reviewer costs one row per task), and the
+    cohorts are then counted per month.  Also returns the running total of
+    reviewers seen up to that month, a window over the cohort table, which
+    has at most one row per calendar month.
+    """
+    first = (reviews.where(F.col("review_date").isNotNull())
+             .groupBy("user_id").agg(F.min(review_time("review_date")).alias("first_review")))
+    f = utc_fields(F.col("first_review"))
+    cohorts = first.groupBy(f["year"].alias("year"), f["month"].alias("month")).agg(
+        F.count(F.lit(1)).alias("n_new_reviewers"))
+    running = Window.orderBy("year", "month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return cohorts.withColumn("n_reviewers_so_far", F.sum("n_new_reviewers").over(running))
+
+
+NEW_REVIEWERS_PER_MONTH_SQL = f"""
+WITH f AS (SELECT user_id, min({_SQL_TIME}) AS t FROM reviews WHERE review_date IS NOT NULL
+           GROUP BY user_id),
+c AS (SELECT CAST(year(t) AS INTEGER) AS year, CAST(month(t) AS INTEGER) AS month,
+             count(*) AS n_new_reviewers FROM f GROUP BY 1, 2)
+SELECT year, month, n_new_reviewers,
+       CAST(sum(n_new_reviewers) OVER (ORDER BY year, month) AS BIGINT) AS n_reviewers_so_far
+FROM c
+"""
+
+
+def repeat_reviewers_per_business(reviews: DataFrame) -> DataFrame:
+    """Per business id: distinct reviewers, and those who reviewed it more than once.
+
+    Reviews count as distinct review ids.  One keyed count per
+    (business, reviewer) pair, then one per business, so a popular listing
+    is spread over its reviewers before it is summed.
+    """
+    pairs = distinct_rows(reviews.select("review_id", "business_id", "user_id")).groupBy(
+        "business_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("n_reviewers"),
+        F.count(F.when(F.col("n") > 1, 1)).alias("n_repeat_reviewers"),
+        F.sum("n").alias("n_reviews"))
+
+
+REPEAT_REVIEWERS_PER_BUSINESS_SQL = """
+WITH p AS (SELECT business_id, user_id, count(*) AS n
+           FROM (SELECT DISTINCT review_id, business_id, user_id FROM reviews) GROUP BY 1, 2)
+SELECT business_id, count(*) AS n_reviewers, count(*) FILTER (WHERE n > 1) AS n_repeat_reviewers,
+       sum(n) AS n_reviews
+FROM p GROUP BY business_id
+"""
+

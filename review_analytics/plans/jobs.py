@@ -88,6 +88,14 @@ def reviewer_year_activity(spark: SparkSession, folder: str) -> DataFrame:
     return rev.reviewer_year_activity(load_reviews(spark, folder))
 
 
+def new_reviewers_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    return rev.new_reviewers_per_month(load_reviews(spark, folder))
+
+
+def repeat_reviewers_per_business(spark: SparkSession, folder: str) -> DataFrame:
+    return rev.repeat_reviewers_per_business(load_reviews(spark, folder))
+
+
 def dedupe_reviews(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the de-duplicated review table and return it as read back.
 
