@@ -48,6 +48,12 @@ def review_report(reviews: DataFrame, businesses: DataFrame, friendships: DataFr
     return summary
 
 
+def checkpointed_degrees(friendships: DataFrame) -> DataFrame:
+    """The node degree table, written once to the shared checkpoint folder."""
+    checkpoint_root(friendships.sparkSession)
+    return graph.node_degrees(friendships).checkpoint(eager=True)
+
+
 def profile_summary(reviews: DataFrame) -> DataFrame:
     """The one-row review summary, from a checkpointed per-reviewer aggregate."""
     checkpoint_root(reviews.sparkSession)
@@ -84,9 +90,10 @@ def business_report(businesses: DataFrame, out_dir: str, overwrite: bool = False
     )
 
 
-def nested_degree_lines(friendships: DataFrame, k: int = 10) -> DataFrame:
+def nested_degree_lines(friendships: DataFrame, k: int = 10,
+                        degrees: DataFrame | None = None) -> DataFrame:
     """Per direction, the top-k list as one line: ``user,degree`` entries joined by tabs."""
-    top = graph.top_nodes_by_degree(friendships, k)
+    top = graph.top_nodes_by_degree(friendships, k, degrees)
     entries = top.groupBy("direction").agg(
         F.array_sort(F.collect_list(F.struct("rank", "user_id", "degree"))).alias("entries"))
     line = F.array_join(F.transform(
@@ -97,9 +104,14 @@ def nested_degree_lines(friendships: DataFrame, k: int = 10) -> DataFrame:
 
 
 def graph_report(friendships: DataFrame, out_dir: str, overwrite: bool = False) -> DataFrame:
-    """Top-k users per direction in the nested layout, and mean and median degrees, written out."""
-    summary = graph.degree_summary(friendships)
-    lines = nested_degree_lines(friendships, 10)
+    """Top-k users per direction in the nested layout, and mean and median degrees, written out.
+
+    The degree table is computed once and checkpointed, and every written
+    result reads it instead of aggregating the edges again.
+    """
+    degrees = checkpointed_degrees(friendships)
+    summary = graph.degree_summary(friendships, degrees)
+    lines = nested_degree_lines(friendships, 10, degrees)
     ordered = lines.orderBy(F.when(F.col("direction") == "out", 0).otherwise(1)).select("line")
     write_lines(ordered, os.path.join(out_dir, "top_nodes_by_degree"), overwrite=overwrite)
     write_lines(mean_median_lines(summary), os.path.join(out_dir, "degree_stats"),
@@ -182,7 +194,8 @@ def export_results(reviews: DataFrame, businesses: DataFrame, friendships: DataF
     that downstream readers of the export expect.  Returns (subtask, n_lines),
     counted from the written folders.
     """
-    summary = graph.degree_summary(friendships)
+    degrees = checkpointed_degrees(friendships)
+    summary = graph.degree_summary(friendships, degrees)
     review_stats = profile_summary(reviews)
     results = {
         "1a": rev.table_row_counts(businesses, reviews, friendships),
@@ -203,7 +216,7 @@ def export_results(reviews: DataFrame, businesses: DataFrame, friendships: DataF
         write_lines(result_lines(df, separator), path, overwrite=overwrite)
         written[subtask] = path
     path_4a = os.path.join(out_dir, "task_4a")
-    nested = nested_degree_lines(friendships, 10)
+    nested = nested_degree_lines(friendships, 10, degrees)
     write_lines(nested.orderBy(F.when(F.col("direction") == "out", 0).otherwise(1)).select("line"),
                 path_4a, overwrite=overwrite)
     written["4a"] = path_4a
