@@ -36,25 +36,27 @@ def build_session(master: str = "local[*]", app_name: str = "review-analytics",
     return builder.getOrCreate()
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting must name storage every executor can reach.  A
-    local session without it (tests, a laptop) gets a fresh folder of its own;
-    a cluster session without it is an error, since a machine-local folder
-    would not survive the loss of that machine.
+    local session without it (tests, a laptop) gets a fresh folder of its own
+    for the life of the application; a cluster session without it is an
+    error, since a machine-local folder would not survive the loss of that
+    machine.  The setting is static, so it is read, never changed.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(sc.applicationId)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder on this cluster")
         root = tempfile.mkdtemp(prefix="review-analytics-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        _LOCAL_ROOTS[sc.applicationId] = root
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 
