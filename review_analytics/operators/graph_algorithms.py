@@ -187,24 +187,36 @@ def user_pagerank(friendships: DataFrame, damping: float = 0.85, tolerance: floa
 def label_propagation_communities(friendships: DataFrame, max_rounds: int = 10) -> DataFrame:
     """Communities by synchronous label propagation on the undirected simple graph.
 
-    Every node starts with its own id; each round it adopts the label most
-    common among its neighbours (ties go to the smallest label), counted with
-    a keyed aggregation over (node, label) pairs so a hub's neighbourhood is
-    combined inside the map tasks.  Rounds stop when no label changes or after
-    ``max_rounds``.  Nodes without neighbours keep their own id.
+    Every node starts with its own id; each round it adopts the label with the
+    largest vote among its neighbours, where a neighbour's vote weighs
+    1 / its degree, so a hub befriending thousands of users does not pull all
+    of them into one label.  A node keeps its current label when that label
+    ties for the best vote; other ties go to the smallest label.  Votes are a
+    keyed sum over (node, label) pairs, combined inside the map tasks, so a
+    hub's neighbourhood costs one row per task.  Rounds stop when no label
+    changes or after ``max_rounds``.  Nodes without neighbours keep their id.
     """
-    adjacency = _checkpoint(_both_ways(undirected_edges(friendships)))
+    adjacency = _both_ways(undirected_edges(friendships))
+    degree = adjacency.groupBy("src").agg((1.0 / F.count(F.lit(1))).alias("vote"))
+    weighted = _checkpoint(adjacency.join(degree, "src"))
     labels = _checkpoint(graph_nodes(friendships).select(
         F.col("user_id").alias("node"), F.col("user_id").alias("label")))
     for _ in range(max_rounds):
-        votes = (adjacency.join(labels.withColumnRenamed("node", "src"), "src")
-                 .groupBy(F.col("dst").alias("node"), "label").agg(F.count(F.lit(1)).alias("n")))
-        best = votes.groupBy("node").agg(
-            F.min(F.struct((-F.col("n")).alias("neg"), F.col("label").alias("label"))).alias("best"))
-        new = (labels.join(best, "node", "left")
-               .select("node", F.coalesce(F.col("best.label"), F.col("label")).alias("label")))
+        votes = (weighted.join(labels.withColumnRenamed("node", "src"), "src")
+                 .groupBy(F.col("dst").alias("node"), "label").agg(F.sum("vote").alias("w")))
+        current = labels.withColumnRenamed("label", "old")
+        # Smallest (-vote, not current, label) wins; votes are rounded so that
+        # the order of floating-point additions cannot break a tie differently.
+        ranked = votes.join(current, "node").select(
+            "node", F.struct((-F.round("w", 12)).alias("neg_w"),
+                             (F.col("label") != F.col("old")).alias("moves"),
+                             F.col("label").alias("label")).alias("choice"))
+        best = ranked.groupBy("node").agg(F.min("choice").alias("choice")).select(
+            "node", F.col("choice.label").alias("label"))
+        new = (labels.join(best.withColumnRenamed("label", "best"), "node", "left")
+               .select("node", F.coalesce("best", "label").alias("label")))
         new = _checkpoint(new)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
+        changed = (new.join(current, "node")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = new
         if changed == 0:

@@ -89,3 +89,13 @@ def test_label_propagation_labels_every_node(spark, edges):
     out = ga.label_propagation_communities(f)
     assert out.count() == len(_nodes(raw))
     assert out.where(F.col("community").isNull()).count() == 0
+
+
+def test_label_propagation_separates_two_cliques_joined_by_one_edge(spark):
+    left = [(a, b) for a, b in itertools.combinations(["a1", "a2", "a3", "a4", "a5"], 2)]
+    right = [(a, b) for a, b in itertools.combinations(["b1", "b2", "b3", "b4", "b5"], 2)]
+    df = spark.createDataFrame(left + right + [("a1", "b1")], "src_user_id string, dst_user_id string")
+    got = {r.user_id: r.community for r in ga.label_propagation_communities(df).collect()}
+    assert len({got[f"a{i}"] for i in range(1, 6)}) == 1
+    assert len({got[f"b{i}"] for i in range(1, 6)}) == 1
+    assert got["a2"] != got["b2"]
