@@ -65,13 +65,57 @@ def business_counts_stream(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("business_id").agg(F.count(F.lit(1)).alias("n_reviews"))
 
 
-def run_top_businesses(reviews: DataFrame, out_dir: str, checkpoint: str, k: int = 10) -> StreamingQuery:
-    """Keep the top-``k`` listings by review rows at ``out_dir`` current after every batch."""
-    def shape(batch: DataFrame) -> DataFrame:
-        return top_k(batch, [F.col("n_reviews").desc(), F.col("business_id").asc()], k)
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    """Committed ``version=N`` sub-folders of ``folder`` (those with a _SUCCESS marker)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("version=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
+def latest_version(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest committed version of a versioned result folder."""
+    versions = _versions(spark, folder)
+    if not versions:
+        raise FileNotFoundError(f"no committed version under {folder}")
+    return spark.read.parquet(os.path.join(folder, f"version={versions[-1]}"))
+
 
-    writer = (business_counts_stream(reviews).writeStream.outputMode("complete")
-              .foreachBatch(_snapshot_writer(out_dir, shape)))
+def run_top_businesses(reviews: DataFrame, out_dir: str, checkpoint: str, k: int = 10) -> StreamingQuery:
+    """Keep the top-``k`` listings by review rows current, one committed version per batch.
+
+    Counts only grow on an append-only stream, so a listing outside the
+    previous top-k that received nothing in this batch cannot enter it: the
+    new top-k is the top-k of the previous one and the counts updated in the
+    batch.  Each batch therefore reads k rows plus its own updates (update
+    output mode), never the whole count table.  Versions are named after the
+    batch; a replayed batch starts again from the version before it and
+    rewrites its own, so the result is the same.
+    """
+    order = [F.col("n_reviews").desc(), F.col("business_id").asc()]
+
+    def write(updated: DataFrame, batch_id: int) -> None:
+        spark = updated.sparkSession
+        earlier = [v for v in _versions(spark, out_dir) if v < batch_id]
+        changed = updated.select("business_id", "n_reviews")
+        candidates = changed
+        if earlier:
+            previous = spark.read.parquet(os.path.join(out_dir, f"version={earlier[-1]}"))
+            kept = previous.select("business_id", "n_reviews").join(
+                changed.select("business_id"), "business_id", "left_anti")
+            candidates = changed.unionByName(kept)
+        top_k(candidates, order, k).write.mode("overwrite").parquet(
+            os.path.join(out_dir, f"version={batch_id}"))
+
+    writer = business_counts_stream(reviews).writeStream.outputMode("update").foreachBatch(write)
     return _run(writer, checkpoint)
 
 

@@ -81,3 +81,30 @@ def test_late_counts_drop_only_late_rows(spark, sf001, scratch):
     counted = sum(x.n_reviews for x in out.collect())
     dated = r.where(F.col("review_date").isNotNull()).count()
     assert 0.5 * dated < counted <= dated
+
+
+def test_incremental_top_k_over_many_batches(spark, sf001, scratch):
+    r = load_reviews(spark, sf001)
+    landing = scratch + "/landing"
+    _chunks(spark, r, landing, 10)
+    top = jobs.stream_top_businesses(spark, landing, pattern="*.parquet",
+                                     out_dir=scratch + "/t", checkpoint=scratch + "/tc")
+    assert rows(top) == rows(rev.top_businesses(r))
+    assert len(queries._versions(spark, scratch + "/t")) >= 10
+
+
+def test_top_k_restart_resumes(spark, sf001, scratch):
+    r = load_reviews(spark, sf001)
+    chunks = scratch + "/all"
+    _chunks(spark, r, chunks, 6)
+    landing = scratch + "/landing"
+    os.makedirs(landing)
+    files = sorted(os.listdir(chunks))
+    for f in files[:3]:
+        shutil.copy(os.path.join(chunks, f), landing)
+    out, ckpt = scratch + "/out", scratch + "/ckpt"
+    queries.run_top_businesses(queries.file_stream(spark, landing, REVIEW_SCHEMA), out, ckpt)
+    for f in files[3:]:
+        shutil.copy(os.path.join(chunks, f), landing)
+    queries.run_top_businesses(queries.file_stream(spark, landing, REVIEW_SCHEMA), out, ckpt)
+    assert rows(queries.latest_version(spark, out)) == rows(rev.top_businesses(r))
