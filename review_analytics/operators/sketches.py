@@ -147,33 +147,40 @@ def sampled_review_length(reviews: DataFrame, fraction: float = 0.01, seed: int
 
 
 def similar_reviewers(reviews: DataFrame, threshold: float = 0.5, min_listings: int = 5,
-                      bands: int = 40, rows_per_band: int = 3, seed: int = 7) -> DataFrame:
+                      bands: int = 40, seed: int = 7) -> DataFrame:
     """Reviewer pairs whose listing sets have Jaccard similarity of at least ``threshold``.
 
-    Candidates come from MinHash banding: each user gets bands * rows
-    min-hashes in one aggregation (no explode of users by hash functions),
-    and two users are candidates when all rows of some band agree.  A pair
-    with similarity J collides in a band with probability J**rows, so pairs
-    at J >= threshold + 0.1 are missed with probability (1 - 0.6**3)**40,
-    about 6e-5.  Candidates are then checked exactly, so every returned
-    similarity is exact and no pair below ``threshold`` is returned.
+    Candidates come from MinHash banding.  Each user gets, for 2 * bands hash
+    functions, the listing with the smallest hash (``min_by``, combined in
+    the map tasks, so no user is exploded by hash function), and two users
+    are candidates when both listings of some band agree.  Bands whose two
+    listings coincide are skipped: such a band only says "this one listing
+    comes first", which a very popular listing says for a large share of
+    users with small sets, and pairing all of those would be quadratic.  A
+    usable band therefore needs two users to share two distinct listings.
+
+    A pair with similarity J agrees on a band with probability about J**2 and
+    the band is usable with probability at least 1 - 1/5 for sets of five or
+    more, so a pair at J >= threshold + 0.1 is missed with probability below
+    (1 - 0.8 * 0.36)**40, about 1e-6.  Candidates are then checked exactly:
+    every returned similarity is exact and no pair below ``threshold`` is
+    returned.
     """
-    n_hashes = bands * rows_per_band
     memberships = reviews.select("user_id", "business_id").where(
         F.col("user_id").isNotNull() & F.col("business_id").isNotNull()).distinct()
     sizes = memberships.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_b"))
     eligible = sizes.where(F.col("n_b") >= min_listings)
     kept = memberships.join(eligible.select("user_id"), "user_id", "left_semi")
     signature = kept.groupBy("user_id").agg(*[
-        F.min(F.xxhash64(F.lit(seed + i), F.col("business_id"))).alias(f"h{i}")
-        for i in range(n_hashes)])
+        F.min_by("business_id", F.xxhash64(F.lit(seed + i), F.col("business_id"))).alias(f"m{i}")
+        for i in range(2 * bands)])
     band_keys = F.array(*[
-        F.struct(F.lit(b).alias("band"),
-                 F.xxhash64(*[F.col(f"h{b * rows_per_band + r}") for r in range(rows_per_band)])
-                 .alias("key"))
+        F.struct(F.lit(b).alias("band"), F.col(f"m{2 * b}").alias("first"),
+                 F.col(f"m{2 * b + 1}").alias("second"))
         for b in range(bands)])
-    buckets = signature.select("user_id", F.inline(band_keys))
-    candidates = (buckets.alias("x").join(buckets.alias("y"), ["band", "key"])
+    buckets = (signature.select("user_id", F.inline(band_keys))
+               .where(F.col("first") != F.col("second")))
+    candidates = (buckets.alias("x").join(buckets.alias("y"), ["band", "first", "second"])
                   .where(F.col("x.user_id") < F.col("y.user_id"))
                   .select(F.col("x.user_id").alias("user_a"), F.col("y.user_id").alias("user_b"))
                   .distinct())

@@ -109,3 +109,20 @@ def test_similar_reviewers_exact_on_candidates(spark, r):
             j = len(eligible[a] & eligible[b]) / len(eligible[a] | eligible[b])
             if j >= 0.6:
                 assert (a, b) in got
+
+
+def test_popular_listing_does_not_make_everyone_a_candidate(spark):
+    """Made-up reviews: 300 users with five listings each, all sharing one popular listing."""
+    from review_analytics.sources.tables import REVIEW_SCHEMA
+
+    data = []
+    for u in range(300):
+        for j, biz_id in enumerate(["hot"] + [f"l{u}-{k}" for k in range(4)]):
+            data.append((f"r{u}-{j}", f"u{u:03d}", biz_id, "", 1.0))
+    # two near-identical users that must be found
+    for j, biz_id in enumerate(["hot", "x1", "x2", "x3", "x4"]):
+        data.append((f"a{j}", "twin_a", biz_id, "", 1.0))
+        data.append((f"b{j}", "twin_b", biz_id, "", 1.0))
+    df = spark.createDataFrame(data, REVIEW_SCHEMA)
+    got = {(x.user_a, x.user_b): x.jaccard_estimate for x in sketches.similar_reviewers(df).collect()}
+    assert got == {("twin_a", "twin_b"): 1.0}
