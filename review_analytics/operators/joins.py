@@ -246,3 +246,66 @@ WITH r AS (SELECT DISTINCT review_id, user_id, business_id, {_SQL_TIME} AS revie
 o AS (SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY review_time, review_id) AS rn FROM r)
 SELECT business_id, review_id, user_id, review_time FROM o WHERE rn = 1
 """
+
+
+def category_yearly_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Per non-empty category token and UTC year: distinct dated reviews of listings carrying it.
+
+    Reviews are first counted per (listing, year), so the join with the
+    listing tokens sees one row per listing and year, however popular the
+    listing is.
+    """
+    facts = _review_facts(reviews).where(F.col("review_time").isNotNull())
+    per_business_year = facts.groupBy(
+        "business_id", utc_fields(F.col("review_time"))["year"].alias("year")).agg(
+        F.count(F.lit(1)).alias("n"))
+    joined = per_business_year.join(listing_tokens(businesses), "business_id")
+    return joined.groupBy("category", "year").agg(
+        F.sum("n").alias("n_reviews"), F.count(F.lit(1)).alias("n_businesses"))
+
+
+CATEGORY_YEARLY_REVIEWS_SQL = f"""
+WITH l AS (SELECT DISTINCT business_id, categories FROM businesses),
+t AS (SELECT DISTINCT business_id, category
+      FROM (SELECT business_id, unnest({SQL_TOKENS}) AS category FROM l) WHERE category <> ''),
+r AS (SELECT DISTINCT review_id, business_id, review_date FROM reviews WHERE review_date IS NOT NULL)
+SELECT t.category, CAST(year({_SQL_TIME}) AS INTEGER) AS year, count(*) AS n_reviews,
+       count(DISTINCT r.business_id) AS n_businesses
+FROM r JOIN t ON t.business_id = r.business_id GROUP BY 1, 2
+"""
+
+
+def reviewer_friend_activity(reviews: DataFrame, friendships: DataFrame) -> DataFrame:
+    """Per reviewer: distinct friends (out-edges to other users) and how many of them review too.
+
+    The set of reviewers is one distinct projection; the edge list is
+    de-duplicated and marked against it with a left join on the friend's id,
+    then counted per source, so a user with millions of friends is summed in
+    the map tasks.
+    """
+    reviewers = reviews.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    edges = (friendships.where(F.col("dst_user_id").isNotNull()
+                               & (F.col("src_user_id") != F.col("dst_user_id")))
+             .select(F.col("src_user_id").alias("user_id"), F.col("dst_user_id").alias("friend"))
+             .distinct())
+    marked = edges.join(reviewers.select(F.col("user_id").alias("friend"), F.lit(1).alias("reviews")),
+                        "friend", "left")
+    counts = marked.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_friends"),
+        F.count("reviews").alias("n_reviewing_friends"))
+    return (reviewers.join(counts, "user_id", "left")
+            .fillna({"n_friends": 0, "n_reviewing_friends": 0}))
+
+
+REVIEWER_FRIEND_ACTIVITY_SQL = """
+WITH u AS (SELECT DISTINCT user_id FROM reviews WHERE user_id IS NOT NULL),
+e AS (SELECT DISTINCT src_user_id AS user_id, dst_user_id AS friend FROM friendships
+      WHERE dst_user_id IS NOT NULL AND src_user_id <> dst_user_id),
+c AS (SELECT e.user_id, count(*) AS n_friends,
+             count(*) FILTER (WHERE e.friend IN (SELECT user_id FROM u)) AS n_reviewing_friends
+      FROM e GROUP BY e.user_id)
+SELECT u.user_id, coalesce(c.n_friends, 0) AS n_friends,
+       coalesce(c.n_reviewing_friends, 0) AS n_reviewing_friends
+FROM u LEFT JOIN c ON c.user_id = u.user_id
+"""
+

@@ -191,6 +191,14 @@ def first_reviews_per_business(spark: SparkSession, folder: str) -> DataFrame:
     return joins.first_reviews_per_business(load_reviews(spark, folder), load_businesses(spark, folder))
 
 
+def category_yearly_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return joins.category_yearly_reviews(load_reviews(spark, folder), load_businesses(spark, folder))
+
+
+def reviewer_friend_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return joins.reviewer_friend_activity(load_reviews(spark, folder), load_friendships(spark, folder))
+
+
 def register_enriched_view(spark: SparkSession, folder: str, name: str = "temp_table") -> DataFrame:
     report, _, _ = reports.register_enriched_view(
         load_reviews(spark, folder), load_businesses(spark, folder), name)
