@@ -19,11 +19,15 @@ def _chunks(spark, reviews, folder, n):
     staged = folder + "_staged"
     ordered.repartition("chunk").write.partitionBy("chunk").parquet(staged)
     os.makedirs(folder, exist_ok=True)
-    for c in sorted(os.listdir(staged)):
-        if c.startswith("chunk="):
-            for i, f in enumerate(sorted(x for x in os.listdir(os.path.join(staged, c)) if x.endswith(".parquet"))):
-                shutil.copy(os.path.join(staged, c, f),
-                            os.path.join(folder, f"{int(c.split('=')[1]):04d}-{i}.parquet"))
+    chunks = sorted((int(c.split("=")[1]), c) for c in os.listdir(staged) if c.startswith("chunk="))
+    stamp = 1_000_000_000
+    for number, c in chunks:
+        for i, f in enumerate(sorted(x for x in os.listdir(os.path.join(staged, c)) if x.endswith(".parquet"))):
+            target = os.path.join(folder, f"{number:04d}-{i}.parquet")
+            shutil.copy(os.path.join(staged, c, f), target)
+            # the file stream takes files oldest first, so the times fix the arrival order
+            stamp += 10
+            os.utime(target, (stamp, stamp))
 
 
 def test_stream_counts_equal_batch(spark, sf001, scratch):
@@ -64,7 +68,9 @@ def test_enriched_append_drops_redeliveries(spark, sf001, scratch):
     _chunks(spark, r, landing, 4)
     # a second delivery of the first file arrives later
     first = sorted(os.listdir(landing))[0]
-    shutil.copy(os.path.join(landing, first), os.path.join(landing, "9999-again.parquet"))
+    again = os.path.join(landing, "9999-again.parquet")
+    shutil.copy(os.path.join(landing, first), again)
+    os.utime(again, (1_100_000_000, 1_100_000_000))
     out = jobs.stream_enriched_append(spark, landing, pattern="*.parquet", listings_folder=sf001,
                                       out_dir=scratch + "/e", checkpoint=scratch + "/ec")
     want = joins.enriched_reviews(r.dropDuplicates(["review_id"]), b.dropDuplicates(["business_id"]))
