@@ -130,11 +130,36 @@ def node_degrees_stream(friendships: DataFrame) -> DataFrame:
 
 
 def run_node_degrees(friendships: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
-    writer = (node_degrees_stream(friendships).writeStream.outputMode("complete")
-              .foreachBatch(_snapshot_writer(out_dir)))
+    """Write each batch's changed degrees under a folder named after the batch.
+
+    Update output mode hands every batch only the users whose degree
+    changed, so a batch writes what it touched rather than the whole degree
+    table; :func:`latest_by_key` reads the current degrees back.
+    """
+    writer = (node_degrees_stream(friendships).writeStream.outputMode("update")
+              .foreachBatch(_batch_writer(out_dir)))
     return _run(writer, checkpoint)
 
 
+def _batch_writer(out_dir: str):
+    """foreachBatch sink writing the batch to ``batch=<id>``; a replay overwrites the same folder."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
+    return write
+
+
+def latest_by_key(spark: SparkSession, out_dir: str, keys: list[str], values: list[str]) -> DataFrame:
+    """Current value per key from per-batch update folders: the latest batch wins.
+
+    The ``batch`` column comes from the folder names; each key's values are
+    taken from its newest row with one keyed ``max_by`` aggregation.
+    """
+    updates = spark.read.parquet(out_dir)
+    latest = updates.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), "batch").alias("v"))
+    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
 def enriched_append_stream(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """New reviews (first delivery of each review_id) joined to the distinct listings.
 
@@ -186,19 +211,11 @@ def late_review_counts_stream(reviews: DataFrame, lateness: str = "7 days") -> D
 def run_late_review_counts(reviews: DataFrame, out_dir: str, checkpoint: str,
                            lateness: str = "7 days") -> StreamingQuery:
     """Write each batch's updated day counts under a folder named after the batch."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
-
     writer = (late_review_counts_stream(reviews, lateness).writeStream.outputMode("update")
-              .foreachBatch(write))
+              .foreachBatch(_batch_writer(out_dir)))
     return _run(writer, checkpoint)
 
 
 def latest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The final count per day from the per-batch update folders: the latest batch wins.
-
-    The ``batch`` column comes from the folder names.
-    """
-    updates = spark.read.parquet(out_dir)
-    return updates.groupBy("day").agg(
-        F.max_by("n_reviews", "batch").alias("n_reviews"))
+    """The final count per day from the per-batch update folders."""
+    return latest_by_key(spark, out_dir, ["day"], ["n_reviews"])

@@ -114,3 +114,23 @@ def test_top_k_restart_resumes(spark, sf001, scratch):
         shutil.copy(os.path.join(chunks, f), landing)
     queries.run_top_businesses(queries.file_stream(spark, landing, REVIEW_SCHEMA), out, ckpt)
     assert rows(queries.latest_version(spark, out)) == rows(rev.top_businesses(r))
+
+
+def test_degrees_over_many_batches(spark, sf001, scratch):
+    f = load_friendships(spark, sf001)
+    chunks = scratch + "/edges"
+    ordered = f.withColumn("chunk", F.floor(F.col("_metadata.row_index") * 5 / f.count()))
+    ordered.write.partitionBy("chunk").parquet(scratch + "/staged")
+    os.makedirs(chunks)
+    stamp = 1_000_000_000
+    for c in sorted(os.listdir(scratch + "/staged")):
+        if c.startswith("chunk="):
+            for i, name in enumerate(sorted(x for x in os.listdir(os.path.join(scratch, "staged", c))
+                                            if x.endswith(".parquet"))):
+                target = os.path.join(chunks, f"{c[6:]:0>4}-{i}.parquet")
+                shutil.copy(os.path.join(scratch, "staged", c, name), target)
+                stamp += 10
+                os.utime(target, (stamp, stamp))
+    out = jobs.stream_node_degrees(spark, chunks, pattern="*.parquet",
+                                   out_dir=scratch + "/d", checkpoint=scratch + "/dc")
+    assert rows(out) == rows(graph.node_degrees(f))
