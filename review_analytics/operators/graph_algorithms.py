@@ -96,10 +96,11 @@ def connected_components(friendships: DataFrame, max_rounds: int = 100) -> DataF
         parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = (stepped.join(parent, "label", "left")
                   .select("node", F.least("label", "grand").alias("label")))
-        jumped = _checkpoint(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
+        # carry the previous label along so the convergence test is a scan, not a join
+        jumped = _checkpoint(jumped.join(labels.withColumnRenamed("label", "old"), "node")
+                             .withColumn("moved", F.col("label") != F.col("old")).drop("old"))
+        changed = jumped.where("moved").limit(1).count()
+        labels = jumped.drop("moved")
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
@@ -202,23 +203,23 @@ def label_propagation_communities(friendships: DataFrame, max_rounds: int = 10)
     labels = _checkpoint(graph_nodes(friendships).select(
         F.col("user_id").alias("node"), F.col("user_id").alias("label")))
     for _ in range(max_rounds):
-        votes = (weighted.join(labels.withColumnRenamed("node", "src"), "src")
-                 .groupBy(F.col("dst").alias("node"), "label").agg(F.sum("vote").alias("w")))
-        current = labels.withColumnRenamed("label", "old")
+        # Every node also casts a zero-weight vote for its own label: it marks the
+        # current label for the tie rule and keeps nodes without neighbours.
+        from_neighbours = (weighted.join(labels.withColumnRenamed("node", "src"), "src")
+                           .select(F.col("dst").alias("node"), "label", "vote",
+                                   F.lit(False).alias("own")))
+        own = labels.select("node", "label", F.lit(0.0).alias("vote"), F.lit(True).alias("own"))
+        votes = from_neighbours.unionByName(own).groupBy("node", "label").agg(
+            F.sum("vote").alias("w"), F.max("own").alias("own"))
         # Smallest (-vote, not current, label) wins; votes are rounded so that
         # the order of floating-point additions cannot break a tie differently.
-        ranked = votes.join(current, "node").select(
-            "node", F.struct((-F.round("w", 12)).alias("neg_w"),
-                             (F.col("label") != F.col("old")).alias("moves"),
-                             F.col("label").alias("label")).alias("choice"))
-        best = ranked.groupBy("node").agg(F.min("choice").alias("choice")).select(
-            "node", F.col("choice.label").alias("label"))
-        new = (labels.join(best.withColumnRenamed("label", "best"), "node", "left")
-               .select("node", F.coalesce("best", "label").alias("label")))
-        new = _checkpoint(new)
-        changed = (new.join(current, "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
+        choice = F.struct((-F.round("w", 12)).alias("neg_w"), (~F.col("own")).alias("moves"),
+                          F.col("label").alias("label"))
+        best = votes.groupBy("node").agg(F.min(choice).alias("c"))
+        new = _checkpoint(best.select("node", F.col("c.label").alias("label"),
+                                      F.col("c.moves").alias("moved")))
+        changed = new.where("moved").limit(1).count()
+        labels = new.drop("moved")
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
