@@ -141,44 +141,68 @@ def user_pagerank(friendships: DataFrame, damping: float = 0.85, tolerance: floa
     the edges whose destination also has out-edges.  Every other user's x is
     one step from the converged core, taken once at the end over all edges.
 
-    Starting from x = 1 the iterates grow monotonically to the fixed point, and
-    the change of each round is itself propagated (delta' = d * M delta), so
-    every round is one join with the weighted edges and one keyed sum.  Rounds
-    run in groups of ``rounds_per_check`` between checkpoints; iteration stops
-    when no node's last change exceeds ``tolerance`` of its value.  The change
-    shrinks by at least a factor d per round once it settles, so the remaining
-    error is below d/(1-d) times the tolerance, well inside 1e-6.
+    Each round is one join with the weighted edges and one keyed sum; a
+    zero-weight edge from every source to itself carries its previous x into
+    the same aggregation, so the change of the round comes out of it without
+    another join.  Rounds
+    run in groups of ``rounds_per_check`` between checkpoints.  The slowest
+    error components of this iteration shrink by a factor of exactly -d or d
+    per round (groups of users who only link among themselves), so after
+    every second group the last two changes are extrapolated away:
+    x + (delta_prev + delta) * d**2 / (1 - d**2).  That roughly halves the
+    rounds; it only moves the starting point of the next round, so the fixed
+    point is unchanged.  Iteration stops when no node's change in a round
+    exceeds ``tolerance`` of its value.
     """
     nodes = graph_nodes(friendships).withColumnRenamed("user_id", "node")
     edges = directed_edges(friendships).where(F.col("src_user_id") != F.col("dst_user_id"))
     out_deg = edges.groupBy(F.col("src_user_id").alias("src")).agg(
         F.count(F.lit(1)).alias("outdeg"))
-    weighted = _checkpoint(
-        edges.select(F.col("src_user_id").alias("src"), F.col("dst_user_id").alias("dst"))
-        .join(out_deg, "src").select("src", "dst", (F.lit(damping) / F.col("outdeg")).alias("w")))
-    core_edges = _checkpoint(weighted.join(
-        out_deg.select(F.col("src").alias("dst")), "dst", "left_semi"))
-
-    def step(state: DataFrame, over: DataFrame, first: bool) -> DataFrame:
-        x = F.col("x") if first else F.coalesce("x", F.lit(1.0))
-        delta = F.col("delta") if first else F.coalesce("delta", F.lit(0.0))
-        joined = over.join(state.withColumnRenamed("node", "src"), "src", "inner" if first else "left")
-        return joined.groupBy(F.col("dst").alias("node")).agg(
-            (F.lit(1.0) + F.sum(F.col("w") * x)).alias("x"),
-            F.sum(F.col("w") * delta).alias("delta"))
-
-    sources = out_deg.select(F.col("src").alias("node"), F.lit(1.0).alias("x"), F.lit(1.0).alias("delta"))
-    state = _checkpoint(step(sources, core_edges, True))
-    done = 1
+    # Every source also gets a zero-weight edge to itself that carries its own
+    # previous x and change into the round's aggregation, so a round reads the
+    # state once.
+    self_edges = out_deg.select("src", F.col("src").alias("dst"), F.lit(0.0).alias("w"),
+                                F.lit(True).alias("own"))
+    weighted = (edges.select(F.col("src_user_id").alias("src"), F.col("dst_user_id").alias("dst"))
+                .join(out_deg, "src")
+                .select("src", "dst", (F.lit(damping) / F.col("outdeg")).alias("w"),
+                        F.lit(False).alias("own")))
+    all_edges = _checkpoint(weighted.unionByName(self_edges))
+    core_edges = _checkpoint(weighted.join(out_deg.select(F.col("src").alias("dst")), "dst", "left_semi")
+                             .unionByName(self_edges))
+
+    def step(state: DataFrame, over: DataFrame) -> DataFrame:
+        """One round: x' = 1 + sum of w * x over in-edges; delta = x' - x; keeps the last delta."""
+        parts = over.join(state.withColumnRenamed("node", "src"), "src").select(
+            F.col("dst").alias("node"), (F.col("w") * F.col("x")).alias("part"),
+            F.when(F.col("own"), F.col("x")).alias("before"),
+            F.when(F.col("own"), F.col("delta")).alias("last"))
+        summed = parts.groupBy("node").agg(
+            (F.lit(1.0) + F.sum("part")).alias("x"),
+            F.max("before").alias("before"), F.max("last").alias("last"))
+        return summed.select(
+            "node", "x", (F.col("x") - F.coalesce("before", F.lit(1.0))).alias("delta"),
+            F.coalesce("last", F.lit(0.0)).alias("delta_prev"))
+
+    # Sources start at x = 1, the value of every node with no in-edges.
+    state = _checkpoint(out_deg.select(F.col("src").alias("node"), F.lit(1.0).alias("x"),
+                                       F.lit(0.0).alias("delta"), F.lit(0.0).alias("delta_prev")))
+    shrink = damping * damping / (1.0 - damping * damping)
+    done, groups = 0, 0
     while done < max_rounds:
         for _ in range(rounds_per_check):
-            state = step(state, core_edges, False)
+            state = step(state, core_edges)
         state = _checkpoint(state)
         done += rounds_per_check
+        groups += 1
         worst = state.agg(F.max(F.abs(F.col("delta")) / F.col("x"))).first()[0]
         if worst is None or worst <= tolerance:
             break
-    settled = step(state, weighted, False).select("node", "x")
+        if groups % 2 == 0:
+            state = state.select(
+                "node", (F.col("x") + (F.col("delta_prev") + F.col("delta")) * F.lit(shrink)).alias("x"),
+                F.lit(0.0).alias("delta"), F.lit(0.0).alias("delta_prev"))
+    settled = step(state, all_edges).select("node", "x")
     x_all = (nodes.join(settled, "node", "left")
              .select("node", F.coalesce("x", F.lit(1.0)).alias("x")))
     total = x_all.agg(F.sum("x"))
