@@ -131,3 +131,19 @@ def test_export_results_writes_one_file_per_subtask(spark, scratch):
     assert len(parts) == 1
     with open(os.path.join(folder, parts[0])) as fh:
         assert fh.read().splitlines() == ["b1\t3", "2b\t2", "bX\t1"]
+
+
+def test_export_with_comma_separator_and_graph_report_lines(spark, scratch):
+    r, b, f = tables(spark)
+    reports.export_results(r, b, f, os.path.join(scratch, "csv"), separator=",")
+    folder = os.path.join(scratch, "csv", "task_1a")
+    part = [p for p in os.listdir(folder) if p.startswith("part-")][0]
+    with open(os.path.join(folder, part)) as fh:
+        assert sorted(fh.read().splitlines()) == [
+            "business_table,4", "friendship_graph,10", "review_table,6"]
+    summary = reports.graph_report(f, os.path.join(scratch, "graph"))
+    assert rows(summary) == [("in", 5, 3, 2.0, 2.0), ("out", 4, 4, 2.5, 2.5)]
+    folder = os.path.join(scratch, "graph", "degree_stats")
+    part = [p for p in os.listdir(folder) if p.startswith("part-")][0]
+    with open(os.path.join(folder, part)) as fh:
+        assert fh.read().splitlines() == ["2.5\t2.0", "2.5\t2.0"]
