@@ -40,6 +40,11 @@ def strip_white_space(c: str | Column) -> Column:
     return F.regexp_replace(_col(c), f"^{_WS_CLASS}+|{_WS_CLASS}+$", "")
 
 
+def base64_bytes(c: str | Column) -> Column:
+    """The bytes of base64 text after foreign characters are dropped; null when not valid base64."""
+    return F.try_to_binary(F.regexp_replace(_col(c), _NON_BASE64, ""), F.lit("base64"))
+
+
 def decode_base64_text(c: str | Column) -> Column:
     """Decode base64-encoded UTF-8 text.
 
@@ -48,9 +53,7 @@ def decode_base64_text(c: str | Column) -> Column:
     bytes are then read as UTF-8 with every invalid sequence replaced by
     U+FFFD.
     """
-    cleaned = F.regexp_replace(_col(c), _NON_BASE64, "")
-    raw = F.try_to_binary(cleaned, F.lit("base64"))
-    return F.make_valid_utf8(raw.cast("string"))
+    return F.make_valid_utf8(base64_bytes(c).cast("string"))
 
 
 def base64_bytes_are_utf8(c: str | Column) -> Column:
@@ -58,9 +61,7 @@ def base64_bytes_are_utf8(c: str | Column) -> Column:
 
     Null when the text does not decode at all.
     """
-    cleaned = F.regexp_replace(_col(c), _NON_BASE64, "")
-    raw = F.try_to_binary(cleaned, F.lit("base64"))
-    return F.is_valid_utf8(raw.cast("string"))
+    return F.is_valid_utf8(base64_bytes(c).cast("string"))
 
 
 def text_length(c: str | Column) -> Column:
