@@ -1,6 +1,5 @@
 """Analyses on the hand-written tables, with answers worked out by hand."""
 
-import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F

@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from review_analytics.functions.text import decode_base64_text, text_length
 from review_analytics.operators import businesses as biz
