@@ -109,13 +109,18 @@ FROM businesses GROUP BY postal_code
 
 
 def city_name_variants(businesses: DataFrame) -> DataFrame:
-    """Spellings of a city that differ only in case or surrounding white space."""
-    keyed = businesses.where(F.col("city").isNotNull()).select(
-        F.lower(strip_white_space("city")).alias("city_key"), "city", "business_id")
-    return keyed.groupBy("city_key").agg(
-        F.count_distinct("city").alias("n_variants"),
-        F.count_distinct("business_id").alias("n_businesses"),
-    )
+    """Spellings of a city that differ only in case or surrounding white space.
+
+    Copies of a listing agree on its city, so each listing belongs to exactly
+    one spelling: distinct listings are counted per spelling first, and the
+    spellings of a key are then counted and their listings summed.  A city
+    holding a large share of listings is spread over (spelling, listing)
+    keys before anything is summed per city.
+    """
+    keyed = distinct_rows(businesses.where(F.col("city").isNotNull()).select("city", "business_id"))
+    per_spelling = keyed.groupBy("city").agg(F.count(F.lit(1)).alias("n"))
+    return (per_spelling.groupBy(F.lower(strip_white_space("city")).alias("city_key"))
+            .agg(F.count(F.lit(1)).alias("n_variants"), F.sum("n").alias("n_businesses")))
 
 
 CITY_NAME_VARIANTS_SQL = f"""
