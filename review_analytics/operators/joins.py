@@ -50,15 +50,33 @@ def _review_facts(reviews: DataFrame, with_length: bool = False) -> DataFrame:
     return distinct_rows(reviews.select(*cols))
 
 
+def _per_listing_reviews(facts: DataFrame) -> DataFrame:
+    """Per business_id: reviews, distinct reviewers, time span and length totals.
+
+    Reviews are first combined per (listing, reviewer), so the distinct
+    reviewer count is a plain count of those rows and no row is duplicated
+    for a distinct aggregate; a listing with many reviews is spread over its
+    reviewers before it is summed.
+    """
+    per_pair = [F.count(F.lit(1)).alias("n"), F.min("review_time").alias("first_review"),
+                F.max("review_time").alias("last_review")]
+    per_listing = [F.sum("n").alias("n_reviews"), F.count("user_id").alias("n_reviewers"),
+                   F.min("first_review").alias("first_review"),
+                   F.max("last_review").alias("last_review")]
+    if "text_length" in facts.columns:
+        per_pair += [F.count("text_length").alias("n_texts"),
+                     F.sum("text_length").alias("total_length")]
+        per_listing += [F.sum("n_texts").alias("n_texts"),
+                        F.sum("total_length").alias("total_length")]
+    pairs = facts.groupBy("business_id", "user_id").agg(*per_pair)
+    return pairs.groupBy("business_id").agg(*per_listing)
+
+
 def business_review_summary(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Per listing: its descriptive columns and the statistics of its reviews."""
-    per_business = _review_facts(reviews, with_length=True).groupBy("business_id").agg(
-        F.count(F.lit(1)).alias("n_reviews"),
-        F.count_distinct("user_id").alias("n_reviewers"),
-        F.min("review_time").alias("first_review"),
-        F.max("review_time").alias("last_review"),
-        F.avg("text_length").alias("avg_length"),
-    )
+    per_business = _per_listing_reviews(_review_facts(reviews, with_length=True)).select(
+        "business_id", "n_reviews", "n_reviewers", "first_review", "last_review",
+        F.try_divide(F.col("total_length"), F.col("n_texts")).alias("avg_length"))
     listings = distinct_rows(businesses.select("business_id", "name", "city", "stars"))
     return (listings.join(per_business, "business_id", "left")
             .fillna({"n_reviews": 0, "n_reviewers": 0})
@@ -185,12 +203,9 @@ FROM u LEFT JOIN o ON o.user_id = u.user_id LEFT JOIN i ON i.user_id = u.user_id
 
 def orphan_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Business ids named by reviews but missing from the listings, with review statistics."""
-    per_business = _review_facts(reviews).groupBy("business_id").agg(
-        F.count(F.lit(1)).alias("n_reviews"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.min("review_time").alias("first_review"),
-        F.max("review_time").alias("last_review"),
-    )
+    per_business = _per_listing_reviews(_review_facts(reviews)).select(
+        "business_id", "n_reviews", F.col("n_reviewers").alias("n_users"),
+        "first_review", "last_review")
     known = businesses.select("business_id")
     return per_business.join(known, "business_id", "left_anti")
 

@@ -144,3 +144,25 @@ def test_profile_summary_matches_separate_analyses(spark, sf001):
     assert s.pearson_r == pytest.approx(rev.activity_length_correlation(r).first()[0], rel=1e-9)
     span = rev.review_time_span(r).first()
     assert (s.first_review, s.last_review) == (span.first_review, span.last_review)
+
+
+def test_listing_summary_matches_a_direct_aggregation(spark, sf001):
+    from review_analytics.functions.text import decode_base64_text, text_length
+    from review_analytics.functions.time import review_time
+    from review_analytics.sources.tables import load_businesses
+
+    r, b = load_reviews(spark, sf001), load_businesses(spark, sf001)
+    facts = r.dropDuplicates(["review_id"]).select(
+        "business_id", "user_id", review_time("review_date").alias("t"),
+        text_length(decode_base64_text("review_text")).alias("n"))
+    direct = facts.groupBy("business_id").agg(
+        F.count("*").alias("n_reviews"), F.count_distinct("user_id").alias("n_reviewers"),
+        F.min("t").alias("first_review"), F.max("t").alias("last_review"), F.avg("n").alias("avg_length"))
+    got = joins.business_review_summary(r, b).where("n_reviews > 0").drop("name", "city", "stars")
+    want = direct.join(b.select("business_id").distinct(), "business_id", "left_semi")
+    assert got.count() == want.count()
+    diff = got.join(want, "business_id").where(
+        (got.n_reviews != want.n_reviews) | (got.n_reviewers != want.n_reviewers)
+        | (got.first_review != want.first_review) | (got.last_review != want.last_review)
+        | (F.abs(got.avg_length - want.avg_length) > 1e-9))
+    assert diff.count() == 0
