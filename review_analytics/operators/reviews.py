@@ -197,11 +197,17 @@ def _dated_distinct_reviews(reviews: DataFrame, *cols: str) -> DataFrame:
 
 
 def monthly_review_counts(reviews: DataFrame) -> DataFrame:
-    """Distinct reviews and active users per UTC year and month."""
+    """Distinct reviews and active users per UTC year and month.
+
+    Reviews are counted per (month, user) first, so the active users are a
+    plain count of those rows and a prolific reviewer is one row per month.
+    """
     dated = _dated_distinct_reviews(reviews, "user_id")
     f = utc_fields(F.col("review_time"))
-    return dated.groupBy(f["year"].alias("year"), f["month"].alias("month")).agg(
-        F.count(F.lit(1)).alias("n_reviews"), F.count_distinct("user_id").alias("n_users"))
+    per_user = dated.groupBy(f["year"].alias("year"), f["month"].alias("month"), "user_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("year", "month").agg(
+        F.sum("n").alias("n_reviews"), F.count("user_id").alias("n_users"))
 
 
 MONTHLY_REVIEW_COUNTS_SQL = f"""
@@ -229,10 +235,16 @@ FROM r GROUP BY 1, 2
 
 
 def reviewer_year_activity(reviews: DataFrame) -> DataFrame:
-    """Distinct reviews and distinct businesses per user and UTC year."""
+    """Distinct reviews and distinct businesses per user and UTC year.
+
+    Reviews are counted per (user, year, listing) first, so the listings are
+    a plain count of those rows rather than a distinct aggregate.
+    """
     dated = _dated_distinct_reviews(reviews, "user_id", "business_id")
-    return dated.groupBy("user_id", utc_fields(F.col("review_time"))["year"].alias("year")).agg(
-        F.count(F.lit(1)).alias("n_reviews"), F.count_distinct("business_id").alias("n_businesses"))
+    year = utc_fields(F.col("review_time"))["year"].alias("year")
+    per_listing = dated.groupBy("user_id", year, "business_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_listing.groupBy("user_id", "year").agg(
+        F.sum("n").alias("n_reviews"), F.count("business_id").alias("n_businesses"))
 
 
 REVIEWER_YEAR_ACTIVITY_SQL = f"""
