@@ -136,11 +136,15 @@ def reviewer_business_reach(reviews: DataFrame, businesses: DataFrame) -> DataFr
     listings = distinct_rows(businesses.select("business_id", "city")).withColumn(
         "known", F.lit(True))
     joined = pairs.join(listings, "business_id", "left")
-    return joined.groupBy("user_id").agg(
+    # Combine per (user, city) first, so the cities are a plain count of rows.
+    per_city = joined.groupBy("user_id", "city").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_b"),
+        F.sum(F.when(F.col("known").isNull(), F.col("n"))).alias("n_unknown"))
+    return per_city.groupBy("user_id").agg(
         F.sum("n").alias("n_reviews"),
-        F.count(F.lit(1)).alias("n_businesses"),
-        F.count_distinct("city").alias("n_cities"),
-        F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("n"))), F.lit(0)).alias("n_unknown"),
+        F.sum("n_b").alias("n_businesses"),
+        F.count("city").alias("n_cities"),
+        F.coalesce(F.sum("n_unknown"), F.lit(0)).cast("long").alias("n_unknown"),
     )
 
 
