@@ -76,33 +76,52 @@ GROUP BY user_id
 """
 
 
-def connected_components(friendships: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Weakly connected components, each node labelled by the smallest id in its component.
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """For each end of the undirected edges (a, b), the smallest node it is connected to.
+
+    Alternates two steps until no edge changes.  Large-star: every node links its larger
+    neighbours to the smallest node it knows.  Small-star: every node links its smaller neighbours,
+    and itself, to the smallest of them.  Both keep what is connected connected, and every
+    component ends as a star around its smallest node after a number of rounds that grows with the
+    logarithm of its size, long chains included.  A node's smallest neighbour is a combined
+    minimum and the rest are joins, so a node with very many neighbours is never one group.
 
-    Each round every node takes the smallest label among itself and its
-    neighbours, then jumps to its label's label (pointer jumping), which
-    roughly halves long chains per round.  The loop ends when no label
-    changes; component sizes come from a keyed count joined back, so a giant
-    component is never gathered into one task.
+    Returns (node, root) for every node of an edge between different nodes.
     """
-    adjacency = _checkpoint(_both_ways(undirected_edges(friendships)))
-    labels = _checkpoint(graph_nodes(friendships).select(
-        F.col("user_id").alias("node"), F.col("user_id").alias("label")))
-    for _ in range(max_rounds):
-        from_neighbours = (adjacency.join(labels.withColumnRenamed("node", "src"), "src")
-                           .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("nbr")))
-        stepped = (labels.join(from_neighbours, "node", "left")
-                   .select("node", F.least("label", "nbr").alias("label")))
-        parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = (stepped.join(parent, "label", "left")
-                  .select("node", F.least("label", "grand").alias("label")))
-        # carry the previous label along so the convergence test is a scan, not a join
-        jumped = _checkpoint(jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                             .withColumn("moved", F.col("label") != F.col("old")).drop("old"))
-        changed = jumped.where("moved").limit(1).count()
-        labels = jumped.drop("moved")
-        if changed == 0:
+    links = _checkpoint(edges.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct())
+
+    def state(of: DataFrame) -> tuple:
+        return tuple(of.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first())
+
+    before = state(links)
+    while before[0]:
+        both = links.select(F.col("node").alias("src"), F.col("root").alias("dst")).unionByName(
+            links.select(F.col("root").alias("src"), F.col("node").alias("dst")))
+        lowest = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("root"))
+        large = (both.where(F.col("dst") > F.col("src")).join(lowest, "src")
+                 .select(F.col("dst").alias("node"), "root").distinct())
+        lowest = large.groupBy("node").agg(F.min("root").alias("low"))
+        small = (large.join(lowest, "node").where(F.col("root") != F.col("low"))
+                 .select(F.col("root").alias("node"), F.col("low").alias("root")))
+        links = _checkpoint(small.unionByName(lowest.select("node", F.col("low").alias("root"))).distinct())
+        now = state(links)
+        if now == before:
             break
+        before = now
+    return links.unionByName(links.select(F.col("root").alias("node"), "root").distinct())
+
+
+def connected_components(friendships: DataFrame) -> DataFrame:
+    """Weakly connected components, each node labelled by the smallest id in its component.
+
+    Runs until the components are complete, however long their chains are
+    (see :func:`smallest_reachable`).  Component sizes come from a keyed count
+    joined back, so a giant component is never gathered into one task.
+    """
+    found = smallest_reachable(undirected_edges(friendships))
+    labels = (graph_nodes(friendships).withColumnRenamed("user_id", "node").join(found, "node", "left")
+              .select("node", F.coalesce("root", "node").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(sizes, "label")
             .select(F.col("node").alias("user_id"), F.col("label").alias("component"),

@@ -72,6 +72,13 @@ def test_components_of_a_chain_and_self_loops(spark):
     assert got["9"] == ("1", 10) and got["x"] == ("x", 1) and got["y"] == ("y", 1)
 
 
+def test_components_of_a_long_path_with_falling_ids(spark):
+    path = [(f"{i:04d}", f"{i + 1:04d}") for i in range(399, 0, -1)]
+    df = spark.createDataFrame(path, "src_user_id string, dst_user_id string")
+    got = {(r.component, r.component_size) for r in ga.connected_components(df).collect()}
+    assert got == {("0001", 400)}
+
+
 def test_pagerank_matches_power_iteration(spark):
     _, _, f = tables(spark)
     raw = [(r.src_user_id, r.dst_user_id) for r in f.collect()]
