@@ -94,9 +94,8 @@ def judge_texts(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_words: int
     replaced.  A null or empty text has no words and isn't kept; repeated rows are judged alike.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    without = lambda expression: F.length(F.regexp_replace(text, expression, "")).cast("long")
     of_words = lambda words: F.struct(
-        F.size(words).cast("long").alias("n_words"),
+        F.size(words).cast("long").alias("n_words"), F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
         _repeated_words(words, window).alias("n_repeat_words"))
     of_lines = lambda lines: F.struct(
@@ -105,8 +104,8 @@ def judge_texts(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_words: int
     parts = F.struct(
         let(F.array_remove(F.split(text, SPACE + "+"), ""), of_words).alias("words"),
         let(F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]")), of_lines).alias("lines"),
-        without(SPACE + "+").alias("word_chars"), without(f"[^{SYMBOLS}]+").alias("n_symbols"))
-    names = {"n_words": "words", "word_chars": None, "n_symbols": None, "n_dup_lines": "lines", "n_repeat_words": "words",
+        F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long").alias("n_symbols"))
+    names = {"n_words": "words", "word_chars": "words", "n_symbols": None, "n_dup_lines": "lines", "n_repeat_words": "words",
              "n_lines": "lines", "n_stop_words": "words"}
     flat = lambda p: F.struct(*[(p[part][name] if part else p[name]).alias(name) for name, part in names.items()])
     failed = lambda m: (m["n_words"] < min_words) | (100 * m["n_repeat_words"] > max_repeated_percent * m["n_words"])
