@@ -27,7 +27,7 @@ def count_words(text: Column) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit("[^" + SPACE[1:] + "+")).cast("long")
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
+def written(df: DataFrame, purpose: str, **options: str) -> DataFrame:
     """``df`` as a Parquet table in a new folder under the shared checkpoint folder.
 
     Later steps read the table instead of running its plan again, and a lost executor costs only
@@ -35,7 +35,7 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = scratch_folder(spark, purpose)
-    df.write.parquet(folder)
+    df.write.parquet(folder, **options)
     return spark.read.schema(df.schema).parquet(folder)
 
 

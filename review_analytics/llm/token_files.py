@@ -14,6 +14,7 @@ from __future__ import annotations
 import functools
 import uuid
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,10 @@ from pyspark.sql import functions as F
 from ..session import scratch_folder
 from . import shared_files
 from .tables import written
-from .words import find_words, text_slices
+from .words import Words, find_words, text_slices
 
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 3_000_000
 #: LENGTHS[c]: the lengths in bytes of the four values that control byte c describes.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 _NO_ID = -(1 << 63)
@@ -58,39 +59,58 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids, self.used = np.zeros(1 << 20, np.uint32), 0
-        self.starts = np.zeros(0, np.int64)
-        self.counts = np.zeros(0, np.int64)
+        self.ids, self.used = np.zeros(1 << 20, np.uint16 if self.size <= 1 << 16 else np.uint32), 0
+        self.starts, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int32)
+        # two sorted tables of word hashes with their entries; the second takes what is new
+        none = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.known = [none, none]
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return (np.fromiter((i for ids in found for i in ids), np.uint32),
-                np.fromiter(map(len, found), np.int64, len(found)))
-
-    def _learn(self, words, hashes: np.ndarray, where: np.ndarray) -> None:
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, counts.sum()), counts
+
+    def _entries(self, hashes: np.ndarray) -> np.ndarray:
+        """The words' entries; -1 for new ones."""
+        out = np.full(len(hashes), -1, np.int64)
+        for names, entries in self.known:
+            if len(names):
+                at = np.minimum(np.searchsorted(names, hashes), len(names) - 1)
+                out = np.where(names[at] == hashes, entries[at], out)
+        return out
+
+    def _learn(self, words: Words, hashes: np.ndarray, where: np.ndarray) -> None:
         ids, counts = self._encode(words.strings(where))
         if self.used + len(ids) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(ids)), np.uint32)])
+            self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids) // 2, len(ids)), self.ids.dtype)])
         self.ids[self.used : self.used + len(ids)] = ids
-        self.known.update(zip(hashes.tolist(), range(len(self.known), len(self.known) + len(hashes))))
+        entries = np.arange(len(self.starts), len(self.starts) + len(hashes), dtype=np.int32)
         self.starts = np.concatenate([self.starts, self.used + np.cumsum(counts) - counts])
-        self.counts = np.concatenate([self.counts, counts])
+        self.counts = np.concatenate([self.counts, counts.astype(np.int32)])
         self.used += len(ids)
+        self.known[1] = self._merged(self.known[1], (hashes, entries))
+        if len(self.known[1][0]) > 100_000 + len(self.known[0][0]) // 4:
+            self.known = [self._merged(*self.known), (hashes[:0], entries[:0])]
+
+    @staticmethod
+    def _merged(*tables: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        names, entries = map(np.concatenate, zip(*tables))
+        order = np.argsort(names, kind="stable")
+        return names[order], entries[order]
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the number of each text's."""
         if not self.by_word:
             ids, counts = self._encode(texts.to_pylist())
         else:
-            if len(self.known) > REMEMBERED_WORDS:
+            if len(self.starts) > REMEMBERED_WORDS:
                 self._forget()
             words = find_words(texts, lower=False)
             hashes, where, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-            new = np.fromiter((h not in self.known for h in hashes.tolist()), bool, len(hashes))
+            new = self._entries(hashes) < 0
             if new.any():
                 self._learn(words, hashes[new], where[new])
-            which = np.fromiter(map(self.known.__getitem__, hashes.tolist()), np.int64, len(hashes))[which]
+            which = self._entries(hashes)[which]
             per_word = self.counts[which]
             to = np.concatenate([[0], np.cumsum(per_word)])
             ids = self.ids[np.repeat(self.starts[which] - to[:-1], per_word) + np.arange(to[-1])]
@@ -103,29 +123,50 @@ def _encoder(path: str, end_id: int, by_word: bool) -> TextEncoder:
     return TextEncoder(path, end_id, by_word)
 
 
-def _count_ids(settings: tuple) -> Callable:
+def _tokenize(settings: tuple) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(*settings)
-        counts = np.zeros(encoder.size, np.int64)
         for batch in batches:
-            for _, texts in text_slices(batch):
-                counts += np.bincount(encoder(texts)[0], minlength=encoder.size)
+            for rows, texts in text_slices(batch):
+                ids, counts = encoder(texts)
+                raw, to = ids.astype(encoder.ids.dtype), np.cumsum(counts)
+                ends = np.concatenate([[0], to]) * raw.itemsize
+                column = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(to), [None, pa.py_buffer(ends), pa.py_buffer(raw)])
+                yield pa.RecordBatch.from_arrays([rows.column(0), column.cast(pa.binary())], ["doc_id", "ids"])
+    return run
+
+
+def _ids(column: pa.Array, dtype: str) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a column in a row, and where each text's begin and end."""
+    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
+    size = np.dtype(dtype).itemsize
+    return np.frombuffer(column.buffers()[2], np.uint8)[ends[0] : ends[-1]].view(dtype), (ends - ends[0]) // size
+
+
+def _count_ids(dtype: str) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(0, np.int64)
+        for batch in batches:
+            if len(batch):
+                more = np.bincount(_ids(batch.column(0), dtype)[0], minlength=len(counts))
+                more[: len(counts)] += counts
+                counts = more
         used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(counts[used], pa.int64())], ["id", "n"])
     return run
 
 
-def _encode_texts(settings: tuple, rank: np.ndarray, bounds: np.ndarray) -> Callable:
+def _encode_texts(rank: np.ndarray, bounds: np.ndarray, dtype: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(*settings)
         for batch in batches:
-            for rows, texts in text_slices(batch):
-                ids, counts = encoder(texts)
-                coded = [encode_values(r) for r in np.split(rank[ids], np.cumsum(counts)[:-1])]
-                doc_ids = rows.column(0).fill_null(_NO_ID)
+            for at in range(0, len(batch), 1000):
+                rows = batch.slice(at, 1000)
+                ids, ends = _ids(rows.column(1), dtype)
+                ranks, doc_ids = rank[ids], rows.column(0).fill_null(_NO_ID)
+                coded = [encode_values(ranks[a:b]) for a, b in zip(ends[:-1], ends[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [doc_ids, pa.array(np.searchsorted(bounds, doc_ids.to_numpy(), "left").astype(np.int32)),
-                     pa.array(counts), pa.array([c for c, _ in coded], pa.binary()),
+                     pa.array(np.diff(ends).astype(np.int64)), pa.array([c for c, _ in coded], pa.binary()),
                      pa.array([d for _, d in coded], pa.binary())], ["doc_id", "file", "n", "control", "data"])
     return run
 
@@ -200,15 +241,18 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
     end id alone.  Rows go by doc_id, null first; rows with the same doc_id keep no order among
     themselves.  An empty table gives no files.  ``by_word``: see TextEncoder.
 
-    The first pass counts ids, one row per id and task.  The second encodes the texts and sends them,
-    already compact, to the file that their doc_id falls in.  The list has file, path, docs, ids.
+    Texts are tokenized once, into a table of plain ids.  From it the ids are counted, one row per id
+    and task, and every text goes, already compact, to the file that its doc_id falls in.
     """
-    spark = docs.sparkSession
-    folder = folder or scratch_folder(spark, "tokens")
-    settings = (tokenizer, end_id, by_word)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    from tokenizers import Tokenizer
+
+    folder = folder or scratch_folder(docs.sparkSession, "tokens")
+    dtype = "<u2" if max(Tokenizer.from_file(tokenizer).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        _tokenize((tokenizer, end_id, by_word)), "doc_id long, ids binary")
+    texts = written(texts, "token-ids", compression="zstd")
     # one row per id of the vocabulary at most
-    counted = texts.mapInArrow(_count_ids(settings), "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counted = texts.select("ids").mapInArrow(_count_ids(dtype), "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     counted = counted.sort_values(["n", "id"], ascending=[False, True])
     id_of = counted["id"].to_numpy("uint32")
     rank = np.zeros(int(id_of.max()) + 1 if len(id_of) else 1, np.uint32)
@@ -218,7 +262,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
     files = 1 + int(counted["n"].sum()) // ids_per_file
     cuts = texts.agg(F.percentile_approx("doc_id", [i / files for i in range(1, files)], 100 * files)).first()[0] if files > 1 else []
     bounds = np.unique(np.array(cuts or [], np.int64))
-    placed = texts.mapInArrow(_encode_texts(settings, rank, bounds), "doc_id long, file int, n long, control binary, data binary")
+    placed = texts.mapInArrow(_encode_texts(rank, bounds, dtype), "doc_id long, file int, n long, control binary, data binary")
     listed = (placed.repartitionById(len(bounds) + 1, F.col("file")).sortWithinPartitions("doc_id")
               .mapInArrow(_write_files(folder), "file long, path string, docs long, ids long"))
     return written(listed, "token-file-list"), folder
