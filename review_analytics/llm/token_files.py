@@ -27,7 +27,9 @@ from .tables import written
 from .words import Words, find_words, text_slices
 
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 3_000_000
+REMEMBERED_WORDS = 1_500_000
+#: Words tokenized in one call; the tokenizer's own results take far more memory than the ids.
+WORDS_AT_ONCE = 5_000
 #: LENGTHS[c]: the lengths in bytes of the four values that control byte c describes.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 _NO_ID = -(1 << 63)
@@ -66,9 +68,13 @@ class TextEncoder:
         self.known = [none, none]
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter(chain.from_iterable(found), np.uint32, counts.sum()), counts
+        ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for at in range(0, len(texts), WORDS_AT_ONCE if self.by_word else 50):
+            part = texts[at : at + (WORDS_AT_ONCE if self.by_word else 50)]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            counts.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, counts[-1].sum()))
+        return np.concatenate(ids), np.concatenate(counts)
 
     def _entries(self, hashes: np.ndarray) -> np.ndarray:
         """The words' entries; -1 for new ones."""
