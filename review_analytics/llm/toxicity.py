@@ -51,7 +51,7 @@ class Automaton:
 
     def __post_init__(self):
         self.children: list[dict[str, int]] = [{}]
-        self.whole: list[bool] = [False]
+        self.whole: list[int] = [0]  # 1: a term ends here, 2: one that may be misspelled
         self.begins: list[bool] = [False]
         self.loose: list[bool] = [False]
         for term in self.terms:
@@ -60,11 +60,11 @@ class Automaton:
                 if letter not in self.children[node]:
                     self.children[node][letter] = len(self.children)
                     self.children.append({})
-                    self.whole.append(False), self.begins.append(False), self.loose.append(False)
+                    self.whole.append(0), self.begins.append(False), self.loose.append(False)
                 node = self.children[node][letter]
                 self.loose[node] |= loose
             self.begins[node] |= term.beginning
-            self.whole[node] |= not term.beginning
+            self.whole[node] = max(self.whole[node], 0 if term.beginning else 1 + loose)
         self.start = self._closed({0: 0})
 
     def __getstate__(self):
@@ -105,7 +105,7 @@ class Automaton:
                 return begun
             if begun is None and any(spent == 0 and self.begins[node] for node, spent in state):
                 begun = 0
-        ends = [spent for node, spent in state if self.whole[node] and (spent == 0 or self.loose[node])]
+        ends = [spent for node, spent in state if self.whole[node] > (spent > 0)]
         return min(ends) if ends and begun is None else begun
 
 
