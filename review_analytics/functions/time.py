@@ -21,15 +21,14 @@ def review_time(c: str | Column = "review_date") -> Column:
 
 
 def wall_clock(ts: Column, zone: str = "UTC") -> Column:
-    """Shift an instant so that the session renders ``zone``'s local clock.
+    """The local date and time that ``zone``'s clock shows at an instant, to the second.
 
-    ``from_utc_timestamp`` adds the zone's offset (daylight saving included);
-    ``to_utc_timestamp`` with the session zone cancels the offset the session
-    adds when it renders calendar fields.  In a UTC session the second step is
-    the identity.
+    The result has no zone, so the session's own zone never comes in, not even at hours that its
+    clock skips.
     """
-    local = F.from_utc_timestamp(ts, F.lit(zone))
-    return F.to_utc_timestamp(local, F.current_timezone())
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    utc = epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(ts).cast("decimal(18,6)"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
 def calendar_year(c: str | Column = "review_date", zone: str = "UTC") -> Column:
@@ -39,7 +38,7 @@ def calendar_year(c: str | Column = "review_date", zone: str = "UTC") -> Column:
 
 def format_time(c: str | Column = "review_date", zone: str = "UTC") -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text of the truncated review time in ``zone``."""
-    return F.date_format(wall_clock(review_time(c), zone), "yyyy-MM-dd HH:mm:ss")
+    return wall_clock(review_time(c), zone).cast("string")
 
 
 def utc_fields(ts: Column) -> dict[str, Column]:

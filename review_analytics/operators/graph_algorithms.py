@@ -147,7 +147,7 @@ SELECT user_id, component, count(*) OVER (PARTITION BY component) AS component_s
 
 
 def user_pagerank(friendships: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
-                  max_rounds: int = 400, rounds_per_check: int = 5) -> DataFrame:
+                  rounds_per_check: int = 5) -> DataFrame:
     """PageRank over distinct directed edges between different users.
 
     The fixed point of rank = (1 - d)/N + d * (M rank + D/N), with D the rank
@@ -207,12 +207,11 @@ def user_pagerank(friendships: DataFrame, damping: float = 0.85, tolerance: floa
     state = _checkpoint(out_deg.select(F.col("src").alias("node"), F.lit(1.0).alias("x"),
                                        F.lit(0.0).alias("delta"), F.lit(0.0).alias("delta_prev")))
     shrink = damping * damping / (1.0 - damping * damping)
-    done, groups = 0, 0
-    while done < max_rounds:
+    groups = 0
+    while True:
         for _ in range(rounds_per_check):
             state = step(state, core_edges)
         state = _checkpoint(state)
-        done += rounds_per_check
         groups += 1
         worst = state.agg(F.max(F.abs(F.col("delta")) / F.col("x"))).first()[0]
         if worst is None or worst <= tolerance:

@@ -24,6 +24,21 @@ def _write_partitions(df: DataFrame, path: str) -> None:
      .partitionBy("file_name").parquet(path))
 
 
+def load_delivered(source_lines: DataFrame, kind: str, out_dir: str) -> DataFrame:
+    """Load one kind of delivered file and return its typed table as written.
+
+    Accepted lines go to ``out_dir``/``kind``, refused ones with their reason to
+    ``out_dir``/quarantine/``kind``.
+    """
+    parsed = PARSERS[kind][1](source_lines).persist()
+    good = accepted(parsed)
+    path = os.path.join(out_dir, kind)
+    good.write.parquet(path)
+    rejected(parsed).write.parquet(os.path.join(out_dir, QUARANTINE, kind))
+    parsed.unpersist()
+    return source_lines.sparkSession.read.schema(good.schema).parquet(path)
+
+
 def ingest_source_files(source_lines: DataFrame, out_dir: str) -> DataFrame:
     """Load all delivered files into typed tables under ``out_dir`` and report per file.
 

@@ -206,11 +206,11 @@ def register_enriched_view(spark: SparkSession, folder: str, name: str = "temp_t
 
 
 def write_enriched_reviews(spark: SparkSession, folder: str, out_dir: str | None = None,
-                           overwrite: bool = False) -> DataFrame:
-    """Write the whole join as headerless CSV part files and return it read back."""
+                           overwrite: bool = False, single_file: bool = False) -> DataFrame:
+    """Write the whole join as headerless CSV part files, or one file, and return it read back."""
     out = out_dir or scratch_folder(spark, "enriched_reviews")
     joined = joins.enriched_reviews(load_reviews(spark, folder), load_businesses(spark, folder))
-    write_csv(joined, out, overwrite=overwrite)
+    write_csv(joined, out, overwrite=overwrite, single_file=single_file)
     return read_csv(spark, out, joined.schema)
 
 
@@ -305,16 +305,22 @@ def read_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     return delivered.read_raw_lines(load_source_lines(spark, folder))
 
 
-def load_businesses_from_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return delivered.load_businesses(load_source_lines(spark, folder))
+def load_businesses_from_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the delivered businesses as a typed table beside a quarantine; return the table."""
+    return ingest.load_delivered(load_source_lines(spark, folder), "businesses",
+                                 out_dir or scratch_folder(spark, "load-businesses"))
 
 
-def load_reviews_from_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return delivered.load_reviews(load_source_lines(spark, folder))
+def load_reviews_from_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the delivered reviews as a typed table beside a quarantine; return the table."""
+    return ingest.load_delivered(load_source_lines(spark, folder), "reviews",
+                                 out_dir or scratch_folder(spark, "load-reviews"))
 
 
-def load_friendships_from_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return delivered.load_friendships(load_source_lines(spark, folder))
+def load_friendships_from_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the delivered friendships as a typed table beside a quarantine; return the table."""
+    return ingest.load_delivered(load_source_lines(spark, folder), "friendships",
+                                 out_dir or scratch_folder(spark, "load-friendships"))
 
 
 def ingest_source_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..operators import businesses as biz
 from ..operators import graph, joins, reviews as rev
 from ..session import checkpoint_root
+from ..functions.time import wall_clock
 from ..sources.sinks import read_lines, result_lines, write_csv, write_lines, write_result
 
 
@@ -71,7 +72,7 @@ def span_lines(summary: DataFrame) -> DataFrame:
     return summary.select(F.inline(F.array(
         F.struct(F.lit(0).alias("i"), F.col("first_review").alias("review_time")),
         F.struct(F.lit(1).alias("i"), F.col("last_review").alias("review_time")),
-    ))).orderBy("i").select(F.date_format("review_time", "yyyy-MM-dd HH:mm:ss").alias("review_time"))
+    ))).orderBy("i").select(wall_clock(F.col("review_time")).cast("string").alias("review_time"))
 
 
 def business_report(businesses: DataFrame, out_dir: str, overwrite: bool = False) -> DataFrame:
@@ -100,7 +101,9 @@ def nested_degree_lines(friendships: DataFrame, k: int = 10,
         "entries",
         lambda e: F.concat(F.coalesce(e["user_id"], F.lit("NULL")), F.lit(","),
                            F.coalesce(e["degree"].cast("string"), F.lit("NULL")))), "\t")
-    return entries.select("direction", line.alias("line"))
+    both = friendships.sparkSession.range(1).select(F.explode(F.array(F.lit("out"), F.lit("in"))).alias("direction"))
+    return both.join(entries.select("direction", line.alias("line")), "direction", "left").select(
+        "direction", F.coalesce("line", F.lit("")).alias("line"))
 
 
 def graph_report(friendships: DataFrame, out_dir: str, overwrite: bool = False) -> DataFrame:

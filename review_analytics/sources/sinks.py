@@ -1,43 +1,20 @@
 """Writers for analysis results and the enriched review table.
 
 Results are exported as one headerless text line per result row, fields
-joined by a tab, nested values joined by a comma and then a semicolon, so a
-person or a line-oriented tool can read them directly.  Large tables are written as CSV part
+joined by a tab, so a person or a line-oriented tool can read them directly.  Large tables are written as CSV part
 files in parallel; a single file is only produced on request.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-NESTED_DELIMITERS = ("\t", ",", ";")
-
-
-def render_nested(c: Column, data_type: T.DataType, depth: int = 0,
-                  delimiters: tuple[str, ...] = NESTED_DELIMITERS) -> Column:
-    """Render a value as text, joining nested parts with a delimiter chosen by depth.
-
-    Depth 0 joins with a tab, depth 1 with a comma, depth 2 with a semicolon,
-    then the cycle repeats.  Nothing is escaped; a null leaf prints as NULL.
-    """
-    delim = delimiters[depth % len(delimiters)]
-    if isinstance(data_type, T.StructType):
-        parts = [render_nested(c[f.name], f.dataType, depth + 1, delimiters)
-                 for f in data_type.fields]
-        return F.concat_ws(delim, *parts)
-    if isinstance(data_type, T.ArrayType):
-        return F.array_join(F.transform(
-            c, lambda x: render_nested(x, data_type.elementType, depth + 1, delimiters)), delim)
-    return F.coalesce(c.cast("string"), F.lit("NULL"))
-
-
 def result_lines(df: DataFrame, separator: str = "\t") -> DataFrame:
-    """One ``line`` per result row: columns joined by ``separator``, nested values by depth."""
-    row = F.struct(*[F.col(c) for c in df.columns])
-    delimiters = (separator,) + NESTED_DELIMITERS[1:]
-    return df.select(render_nested(row, df.schema, 0, delimiters).alias("line"))
+    """One ``line`` per result row: its columns as text, null as NULL, joined by ``separator``."""
+    return df.select(F.concat_ws(separator, *[F.coalesce(F.col(c).cast("string"), F.lit("NULL"))
+                                              for c in df.columns]).alias("line"))
 
 
 def write_lines(lines: DataFrame, path: str, single_file: bool = True,
@@ -72,6 +49,8 @@ CSV_OPTIONS = {
     "timeZone": "UTC",
     "nullValue": "",
     "multiLine": "true",
+    # named, since the reader otherwise takes the first line break it meets, even inside a value
+    "lineSep": "\n",
 }
 
 

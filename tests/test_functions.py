@@ -79,3 +79,18 @@ def test_calendar_fields_ignore_session_zone(spark):
 def test_review_time_is_an_instant(spark):
     df = spark.createDataFrame([(0.5,)], "review_date double")
     assert df.select(F.unix_timestamp(review_time("review_date"))).first()[0] == 0
+
+
+def test_clock_is_the_zones_own_in_any_session(spark):
+    from review_analytics.functions.time import format_time, utc_fields, review_time
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        # 02:30 UTC on the day when Los Angeles has no 02:30
+        df = spark.createDataFrame([(1268533800.7,)], "review_date double")
+        row = df.select(format_time().alias("utc"), format_time(zone="Europe/Oslo").alias("oslo"),
+                        utc_fields(review_time())["hour"].alias("hour")).first()
+        assert tuple(row) == ("2010-03-14 02:30:00", "2010-03-14 03:30:00", 2)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -110,10 +110,31 @@ def test_existing_folder_needs_overwrite(spark, scratch):
     sinks.write_csv(df, path, overwrite=True)
 
 
-def test_nested_rendering(spark):
-    df = spark.createDataFrame([("k", [("a", 1), ("b", 2)])],
-                               "key string, items array<struct<n:string,v:int>>")
-    assert sinks.result_lines(df).first().line == "k\ta;1,b;2"
+def test_result_lines(spark):
+    df = spark.createDataFrame([("k", 1, None)], "key string, n int, other string")
+    assert sinks.result_lines(df).first().line == "k\t1\tNULL"
+
+
+def test_line_breaks_survive_csv(spark, scratch):
+    df = spark.createDataFrame([("a\rb\r\nc\nd", " x "), ("", None)], "text string, other string").coalesce(1)
+    path = os.path.join(scratch, "breaks")
+    sinks.write_csv(df, path, single_file=True)
+    assert sorted(map(tuple, sinks.read_csv(spark, path, df.schema).collect())) == [("", None), ("a\rb\r\nc\nd", " x ")]
+
+
+def test_degree_lines_without_destinations(spark):
+    f = spark.createDataFrame([("a", None)], "src_user_id string, dst_user_id string")
+    assert sorted(map(tuple, reports.nested_degree_lines(f).collect())) == [("in", ""), ("out", "a,1")]
+
+
+def test_loading_writes_table_and_quarantine(spark, sf001, scratch):
+    from review_analytics.plans import jobs
+
+    loaded = jobs.load_businesses_from_lines(spark, sf001, scratch)
+    written = spark.read.parquet(os.path.join(scratch, "businesses"))
+    assert sorted(map(str, loaded.collect())) == sorted(map(str, written.collect())) and loaded.count() > 0
+    refused = spark.read.parquet(os.path.join(scratch, "quarantine", "businesses"))
+    assert refused.count() > 0 and refused.where("reason is null").count() == 0
 
 
 def test_nested_degree_lines(spark):
