@@ -12,6 +12,7 @@ all control bytes, then all data bytes.  The ranks' ids are in the file "ranks"
 from __future__ import annotations
 
 import functools
+import string
 import uuid
 from collections.abc import Callable, Iterator
 from itertools import chain
@@ -27,7 +28,7 @@ from .tables import written
 from .words import Words, find_words, text_slices
 
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 3_000_000
 #: Words tokenized in one call; the tokenizer's own results take far more memory than the ids.
 WORDS_AT_ONCE = 5_000
 #: LENGTHS[c]: the lengths in bytes of the four values that control byte c describes.
@@ -58,6 +59,10 @@ class TextEncoder:
 
         self.tokenizer, self.end_id, self.by_word = Tokenizer.from_file(path), end_id, by_word
         self.size = max(self.tokenizer.get_vocab_size(), end_id + 1)
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.ignores_case = all(ids(c) == ids(c.lower()) for c in string.ascii_uppercase)
+        # these are found as they are written, before letters are made lower case
+        self.added = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -111,7 +116,10 @@ class TextEncoder:
         else:
             if len(self.starts) > REMEMBERED_WORDS:
                 self._forget()
-            words = find_words(texts, lower=False)
+            words = find_words(texts, self.ignores_case)
+            raw = words.data.tobytes()
+            if self.ignores_case and any(token in raw for token in self.added):
+                words = find_words(texts, lower=False)
             hashes, where, which = np.unique(words.hashes, return_index=True, return_inverse=True)
             new = self._entries(hashes) < 0
             if new.any():
