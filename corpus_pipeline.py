@@ -41,7 +41,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token files of all documents; returns what they hold."""
-    return jobs.token_digest(docs)
+    # the workers still hold memory from the stages before
+    return jobs.token_digest(docs, remembered_words=1_500_000)
 
 
 STAGES = [

@@ -64,10 +64,10 @@ def token_table(spark: SparkSession, folder: str, tokenizer: str | None = None,
     return token_digest(_table(spark, folder, "documents"), tokenizer, end_id)
 
 
-def token_digest(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
+def token_digest(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2, **options) -> DataFrame:
     """doc_id, start, n_tokens and a checksum of the ids, read back from newly written token files."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    files, place = token_files.write_token_files(docs, tokenizer, end_id)
+    files, place = token_files.write_token_files(docs, tokenizer, end_id, **options)
     return token_files.read_token_files(docs.sparkSession, files, place).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -27,8 +27,6 @@ from . import shared_files
 from .tables import written
 from .words import Words, find_words, text_slices
 
-#: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 3_000_000
 #: Words tokenized in one call; the tokenizer's own results take far more memory than the ids.
 WORDS_AT_ONCE = 5_000
 #: LENGTHS[c]: the lengths in bytes of the four values that control byte c describes.
@@ -54,10 +52,11 @@ class TextEncoder:
     for tokenizers that drop white space, since none of their tokens reaches across it.
     """
 
-    def __init__(self, path: str, end_id: int, by_word: bool):
+    def __init__(self, path: str, end_id: int, by_word: bool, remembered_words: int):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.end_id, self.by_word = Tokenizer.from_file(path), end_id, by_word
+        self.tokenizer, self.end_id = Tokenizer.from_file(path), end_id
+        self.by_word, self.remembered_words = by_word, remembered_words
         self.size = max(self.tokenizer.get_vocab_size(), end_id + 1)
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.ignores_case = all(ids(c) == ids(c.lower()) for c in string.ascii_uppercase)
@@ -114,7 +113,7 @@ class TextEncoder:
         if not self.by_word:
             ids, counts = self._encode(texts.to_pylist())
         else:
-            if len(self.starts) > REMEMBERED_WORDS:
+            if len(self.starts) > self.remembered_words:
                 self._forget()
             words = find_words(texts, self.ignores_case)
             raw = words.data.tobytes()
@@ -133,8 +132,8 @@ class TextEncoder:
 
 
 @functools.lru_cache(1)
-def _encoder(path: str, end_id: int, by_word: bool) -> TextEncoder:
-    return TextEncoder(path, end_id, by_word)
+def _encoder(*settings) -> TextEncoder:
+    return TextEncoder(*settings)
 
 
 def _tokenize(settings: tuple) -> Callable:
@@ -248,12 +247,14 @@ def _read_files(ranks: str) -> Callable:
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str | None = None,
-                      by_word: bool = True, ids_per_file: int = 4_000_000) -> tuple[DataFrame, str]:
+                      by_word: bool = True, ids_per_file: int = 4_000_000,
+                      remembered_words: int = 3_000_000) -> tuple[DataFrame, str]:
     """Write the token ids of all texts; returns the list of files and their folder.
 
     ``docs`` has an integer doc_id and text; other columns are ignored.  A null or empty text is the
     end id alone.  Rows go by doc_id, null first; rows with the same doc_id keep no order among
-    themselves.  An empty table gives no files.  ``by_word``: see TextEncoder.
+    themselves.  An empty table gives no files.  ``by_word``: see TextEncoder; a
+    worker starts afresh after ``remembered_words`` words, about 40 bytes each.
 
     Texts are tokenized once, into a table of plain ids.  From it the ids are counted, one row per id
     and task, and every text goes, already compact, to the file that its doc_id falls in.
@@ -263,7 +264,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
     folder = folder or scratch_folder(docs.sparkSession, "tokens")
     dtype = "<u2" if max(Tokenizer.from_file(tokenizer).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _tokenize((tokenizer, end_id, by_word)), "doc_id long, ids binary")
+        _tokenize((tokenizer, end_id, by_word, remembered_words)), "doc_id long, ids binary")
     texts = written(texts, "token-ids", compression="zstd")
     # one row per id of the vocabulary at most
     counted = texts.select("ids").mapInArrow(_count_ids(dtype), "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
