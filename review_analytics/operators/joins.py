@@ -328,3 +328,64 @@ SELECT u.user_id, coalesce(c.n_friends, 0) AS n_friends,
 FROM u LEFT JOIN c ON c.user_id = u.user_id
 """
 
+
+
+def reviewer_sessions(reviews: DataFrame, gap_seconds: int = 86_400) -> DataFrame:
+    """Bursts of reviews by one reviewer: each follows the one before by at most ``gap_seconds``.
+
+    Counts distinct dated reviews.  Spark's session windows group them, so no
+    reviewer's whole history is one window.
+    """
+    dated = (reviews.where(F.col("review_date").isNotNull()).select("review_id", "user_id", "business_id", "review_date")
+             .distinct().select("user_id", "business_id", review_time().alias("at")))
+    # a window ends just before its last time plus the gap, and times are whole seconds
+    burst = F.session_window("at", f"{gap_seconds + 1} seconds").alias("burst")
+    found = dated.groupBy("user_id", burst).agg(
+        F.min("at").alias("session_start"), F.max("at").alias("session_end"), F.count(F.lit(1)).alias("n_reviews"),
+        F.size(F.collect_set("business_id")).cast("long").alias("n_businesses"))
+    return found.select("user_id", "session_start", "session_end",
+                        (F.unix_seconds("session_end") - F.unix_seconds("session_start")).alias("duration_seconds"),
+                        "n_reviews", "n_businesses")
+
+
+REVIEWER_SESSIONS_SQL = """
+WITH r AS (SELECT DISTINCT review_id, user_id, business_id, CAST(trunc(review_date) AS BIGINT) AS s
+           FROM reviews WHERE review_date IS NOT NULL),
+g AS (SELECT *, CASE WHEN s - lag(s) OVER (PARTITION BY user_id ORDER BY s, review_id) <= 86400 THEN 0 ELSE 1 END AS new
+      FROM r),
+n AS (SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY s, review_id ROWS UNBOUNDED PRECEDING) AS k FROM g)
+SELECT user_id, make_timestamp(min(s) * 1000000) AS session_start, make_timestamp(max(s) * 1000000) AS session_end,
+       max(s) - min(s) AS duration_seconds, count(*) AS n_reviews, count(DISTINCT business_id) AS n_businesses
+FROM n GROUP BY user_id, k
+"""
+
+
+def city_friend_density(friendships: DataFrame, reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Per city, the share of friendship edges whose two users both reviewed listings there.
+
+    Reviewers are reduced to distinct (user, city) rows before they meet the
+    edges; an edge then only looks up the cities of its first user.
+    """
+    cities = businesses.where(F.col("city").isNotNull()).select("business_id", "city").distinct()
+    there = (reviews.select("user_id", "business_id").distinct().join(cities, "business_id")
+             .select("user_id", "city").distinct())
+    edges = (friendships.where(F.col("src_user_id") != F.col("dst_user_id")).select("src_user_id", "dst_user_id").distinct())
+    shared = (edges.join(there.withColumnRenamed("user_id", "src_user_id"), "src_user_id")
+              .join(there.withColumnRenamed("user_id", "dst_user_id"), ["dst_user_id", "city"], "left_semi")
+              .groupBy("city").agg(F.count(F.lit(1)).alias("n_edges")))
+    total = edges.agg(F.count(F.lit(1))).scalar()
+    return (there.groupBy("city").agg(F.count(F.lit(1)).alias("n_reviewers")).join(shared, "city", "left")
+            .select("city", "n_reviewers", F.coalesce("n_edges", F.lit(0).cast("long")).alias("n_edges"))
+            .withColumn("edge_share", F.try_divide("n_edges", total)))
+
+
+CITY_FRIEND_DENSITY_SQL = """
+WITH u AS (SELECT DISTINCT r.user_id, b.city FROM reviews r JOIN businesses b USING (business_id)
+           WHERE b.city IS NOT NULL AND r.user_id IS NOT NULL),
+e AS (SELECT DISTINCT src_user_id AS s, dst_user_id AS d FROM friendships WHERE src_user_id <> dst_user_id),
+c AS (SELECT a.city, count(*) AS n FROM e JOIN u a ON a.user_id = e.s JOIN u b ON b.user_id = e.d AND b.city = a.city
+      GROUP BY a.city)
+SELECT u.city, count(*) AS n_reviewers, coalesce(max(c.n), 0) AS n_edges,
+       coalesce(max(c.n), 0) / nullif((SELECT count(*) FROM e), 0) AS edge_share
+FROM u LEFT JOIN c ON c.city = u.city GROUP BY u.city
+"""

@@ -199,6 +199,15 @@ def reviewer_friend_activity(spark: SparkSession, folder: str) -> DataFrame:
     return joins.reviewer_friend_activity(load_reviews(spark, folder), load_friendships(spark, folder))
 
 
+def reviewer_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return joins.reviewer_sessions(load_reviews(spark, folder))
+
+
+def city_friend_density(spark: SparkSession, folder: str) -> DataFrame:
+    return joins.city_friend_density(load_friendships(spark, folder), load_reviews(spark, folder),
+                                     load_businesses(spark, folder))
+
+
 def register_enriched_view(spark: SparkSession, folder: str, name: str = "temp_table") -> DataFrame:
     report, _, _ = reports.register_enriched_view(
         load_reviews(spark, folder), load_businesses(spark, folder), name)
