@@ -2,9 +2,50 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
+#: Slices that the rows of one key are spread over where a join on it multiplies rows.
+SLICES = 8
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    The rows are cached while they are written, so the plan that produces
+    them runs once rather than once for the count and again for the write.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    written = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return written
+
+
+def slice_of(*columns: str) -> Column:
+    """The slice that a row falls into, by a hash of ``columns``."""
+    return F.pmod(F.xxhash64(*columns), F.lit(SLICES)).cast("int")
+
+
+def every_slice() -> Column:
+    """One row for each slice, to meet the rows of all of them."""
+    return F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1)))
+
+
+def with_group_size(df: DataFrame, group: str, member: str, name: str) -> DataFrame:
+    """Adds the number of rows that share a row's ``group``.
+
+    The sizes are joined on (group, slice of ``member``), so a group that holds nearly all rows is
+    still spread over tasks.  Groups of one row need no partner in the join.
+    """
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) > 1)
+    return (df.withColumn("_slice", slice_of(member))
+            .join(sizes.withColumn("_slice", every_slice()), [group, "_slice"], "left")
+            .select(*df.columns, F.coalesce(name, F.lit(1).cast("long")).alias(name)))
+
 
 def count_by(df: DataFrame, key: str, count_name: str) -> DataFrame:
     """Rows per exact key value (a null key is one group).

@@ -9,11 +9,10 @@ long.  Convergence is tested with one small aggregate per round.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from .common import checkpointed, with_group_size
 from .graph import directed_edges, graph_nodes, undirected_edges
 
 
@@ -23,19 +22,6 @@ def _both_ways(undirected: DataFrame) -> DataFrame:
             .unionByName(undirected.select(F.col("b").alias("src"), F.col("a").alias("dst"))))
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
-
-    The rows are cached while they are written, so the round that produced
-    them runs once rather than once for the count and again for the write.
-    """
-    checkpoint_root(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    written = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return written
-
-
 def triangle_count(friendships: DataFrame) -> DataFrame:
     """Triangles per node in the undirected simple graph.
 
@@ -88,7 +74,7 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
 
     Returns (node, root) for every node of an edge between different nodes.
     """
-    links = _checkpoint(edges.where(F.col("a") != F.col("b")).select(
+    links = checkpointed(edges.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct())
 
     def state(of: DataFrame) -> tuple:
@@ -104,7 +90,7 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
         lowest = large.groupBy("node").agg(F.min("root").alias("low"))
         small = (large.join(lowest, "node").where(F.col("root") != F.col("low"))
                  .select(F.col("root").alias("node"), F.col("low").alias("root")))
-        links = _checkpoint(small.unionByName(lowest.select("node", F.col("low").alias("root"))).distinct())
+        links = checkpointed(small.unionByName(lowest.select("node", F.col("low").alias("root"))).distinct())
         now = state(links)
         if now == before:
             break
@@ -116,16 +102,14 @@ def connected_components(friendships: DataFrame) -> DataFrame:
     """Weakly connected components, each node labelled by the smallest id in its component.
 
     Runs until the components are complete, however long their chains are
-    (see :func:`smallest_reachable`).  Component sizes come from a keyed count
-    joined back, so a giant component is never gathered into one task.
+    (see :func:`smallest_reachable`).  Component sizes are joined back in
+    slices, so a giant component is never gathered into one task.
     """
     found = smallest_reachable(undirected_edges(friendships))
     labels = (graph_nodes(friendships).withColumnRenamed("user_id", "node").join(found, "node", "left")
               .select("node", F.coalesce("root", "node").alias("label")))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (labels.join(sizes, "label")
-            .select(F.col("node").alias("user_id"), F.col("label").alias("component"),
-                    "component_size"))
+    return with_group_size(labels, "label", "node", "component_size").select(
+        F.col("node").alias("user_id"), F.col("label").alias("component"), "component_size")
 
 
 CONNECTED_COMPONENTS_SQL = """
@@ -186,8 +170,8 @@ def user_pagerank(friendships: DataFrame, damping: float = 0.85, tolerance: floa
                 .join(out_deg, "src")
                 .select("src", "dst", (F.lit(damping) / F.col("outdeg")).alias("w"),
                         F.lit(False).alias("own")))
-    all_edges = _checkpoint(weighted.unionByName(self_edges))
-    core_edges = _checkpoint(weighted.join(out_deg.select(F.col("src").alias("dst")), "dst", "left_semi")
+    all_edges = checkpointed(weighted.unionByName(self_edges))
+    core_edges = checkpointed(weighted.join(out_deg.select(F.col("src").alias("dst")), "dst", "left_semi")
                              .unionByName(self_edges))
 
     def step(state: DataFrame, over: DataFrame) -> DataFrame:
@@ -204,14 +188,14 @@ def user_pagerank(friendships: DataFrame, damping: float = 0.85, tolerance: floa
             F.coalesce("last", F.lit(0.0)).alias("delta_prev"))
 
     # Sources start at x = 1, the value of every node with no in-edges.
-    state = _checkpoint(out_deg.select(F.col("src").alias("node"), F.lit(1.0).alias("x"),
+    state = checkpointed(out_deg.select(F.col("src").alias("node"), F.lit(1.0).alias("x"),
                                        F.lit(0.0).alias("delta"), F.lit(0.0).alias("delta_prev")))
     shrink = damping * damping / (1.0 - damping * damping)
     groups = 0
     while True:
         for _ in range(rounds_per_check):
             state = step(state, core_edges)
-        state = _checkpoint(state)
+        state = checkpointed(state)
         groups += 1
         worst = state.agg(F.max(F.abs(F.col("delta")) / F.col("x"))).first()[0]
         if worst is None or worst <= tolerance:
@@ -227,44 +211,48 @@ def user_pagerank(friendships: DataFrame, damping: float = 0.85, tolerance: floa
     return x_all.select(F.col("node").alias("user_id"), (F.col("x") / total.scalar()).alias("pagerank"))
 
 
-def label_propagation_communities(friendships: DataFrame, max_rounds: int = 10) -> DataFrame:
-    """Communities by synchronous label propagation on the undirected simple graph.
+def label_propagation_communities(friendships: DataFrame) -> DataFrame:
+    """Communities by label propagation on the undirected simple graph.
 
-    Every node starts with its own id; each round it adopts the label with the
-    largest vote among its neighbours, where a neighbour's vote weighs
-    1 / its degree, so a hub befriending thousands of users does not pull all
-    of them into one label.  A node keeps its current label when that label
-    ties for the best vote; other ties go to the smallest label.  Votes are a
-    keyed sum over (node, label) pairs, combined inside the map tasks, so a
-    hub's neighbourhood costs one row per task.  Rounds stop when no label
-    changes or after ``max_rounds``.  Nodes without neighbours keep their id.
+    Every node starts with its own id and moves to the label with the largest
+    vote among its neighbours, where a neighbour's vote weighs 1 / its degree,
+    so a hub befriending thousands of users does not pull all of them into one
+    label.  A node moves only for a strictly larger vote; other ties go to the
+    smallest label.  Nodes without neighbours keep their id.
+
+    Of two neighbours that both want to move in a round only one does, the one
+    with the higher hash for that round.  So every move raises the total
+    weight of the edges inside communities (votes are whole numbers, so it
+    rises exactly), no labelling comes back, and the rounds end by themselves
+    when no node wants to move.
+
+    Votes are a keyed sum over (node, label) pairs, combined inside the map
+    tasks, so a hub's neighbourhood costs one row per task.
     """
     adjacency = _both_ways(undirected_edges(friendships))
-    degree = adjacency.groupBy("src").agg((1.0 / F.count(F.lit(1))).alias("vote"))
-    weighted = _checkpoint(adjacency.join(degree, "src"))
-    labels = _checkpoint(graph_nodes(friendships).select(
+    degree = adjacency.groupBy("src").agg(
+        F.greatest(F.lit(1), F.floor((1 << 32) / F.count(F.lit(1)))).cast("long").alias("vote"))
+    weighted = checkpointed(adjacency.join(degree, "src"))
+    labels = checkpointed(graph_nodes(friendships).select(
         F.col("user_id").alias("node"), F.col("user_id").alias("label")))
-    for _ in range(max_rounds):
-        # Every node also casts a zero-weight vote for its own label: it marks the
-        # current label for the tie rule and keeps nodes without neighbours.
+    turn = 0
+    while True:
+        # Every node also casts an empty vote for its own label, so that label is among the choices.
         from_neighbours = (weighted.join(labels.withColumnRenamed("node", "src"), "src")
-                           .select(F.col("dst").alias("node"), "label", "vote",
-                                   F.lit(False).alias("own")))
-        own = labels.select("node", "label", F.lit(0.0).alias("vote"), F.lit(True).alias("own"))
+                           .select(F.col("dst").alias("node"), "label", "vote", F.lit(False).alias("own")))
+        own = labels.select("node", "label", F.lit(0).cast("long").alias("vote"), F.lit(True).alias("own"))
         votes = from_neighbours.unionByName(own).groupBy("node", "label").agg(
             F.sum("vote").alias("w"), F.max("own").alias("own"))
-        # Smallest (-vote, not current, label) wins; votes are rounded so that
-        # the order of floating-point additions cannot break a tie differently.
-        choice = F.struct((-F.round("w", 12)).alias("neg_w"), (~F.col("own")).alias("moves"),
-                          F.col("label").alias("label"))
-        best = votes.groupBy("node").agg(F.min(choice).alias("c"))
-        new = _checkpoint(best.select("node", F.col("c.label").alias("label"),
-                                      F.col("c.moves").alias("moved")))
-        changed = new.where("moved").limit(1).count()
-        labels = new.drop("moved")
-        if changed == 0:
+        choice = F.struct((-F.col("w")).alias("least"), (~F.col("own")).alias("moves"), "label")
+        wishes = checkpointed(votes.groupBy("node").agg(F.min(choice).alias("c")).where("c.moves").select(
+            "node", F.col("c.label").alias("to"), F.struct(F.xxhash64("node", F.lit(turn)), "node").alias("priority")))
+        if not wishes.take(1):
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
-    return (labels.join(sizes, "label")
-            .select(F.col("node").alias("user_id"), F.col("label").alias("community"),
-                    "community_size"))
+        rivals = (weighted.join(wishes.select(F.col("node").alias("src"), "priority"), "src")
+                  .groupBy(F.col("dst").alias("node")).agg(F.max("priority").alias("rival")))
+        moves = (wishes.join(rivals, "node", "left")
+                 .where(F.col("rival").isNull() | (F.col("priority") > F.col("rival"))).select("node", "to"))
+        labels = checkpointed(labels.join(moves, "node", "left").select("node", F.coalesce("to", "label").alias("label")))
+        turn += 1
+    return with_group_size(labels, "label", "node", "community_size").select(
+        F.col("node").alias("user_id"), F.col("label").alias("community"), "community_size")

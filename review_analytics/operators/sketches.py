@@ -2,7 +2,7 @@
 
 Each one trades exactness for a summary of fixed size: HyperLogLog++ for
 distinct counts, Greenwald-Khanna summaries (``percentile_approx``) for
-quantiles, a count-min sketch for token frequencies, Misra-Gries summaries
+quantiles, a count-min sketch for token frequencies, frequent-items summaries
 for heavy hitters, a hash-based sample, and MinHash signatures with banding
 for set similarity.  All summaries merge across tasks, so they scale with the
 cluster rather than with the largest key.
@@ -10,14 +10,13 @@ cluster rather than with the largest key.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import category_tokens, decode_base64_text, text_length
-from .common import pair_overlap
+from .common import checkpointed, every_slice, pair_overlap, slice_of
 from .graph import node_degrees
 
 
@@ -58,9 +57,7 @@ def approx_category_counts(businesses: DataFrame, epsilon: float = 0.001, depth:
     The sketch is ``depth`` rows of ``width`` counters (default the next power
     of two above 64 / ``epsilon``), filled by one keyed count over
     (row, column) cells, so its size is fixed whatever the data size.  Each
-    token's estimate is the smallest of its ``depth`` cells.  The sketch is
-    broadcast for the lookup: its row count is at most depth * width by
-    construction.  With width >= 64/epsilon a cell exceeds the truth by more
+    token's estimate is the smallest of its ``depth`` cells.  With width >= 64/epsilon a cell exceeds the truth by more
     than epsilon * T with probability below 1/64, and all ``depth`` cells do
     so with probability below 64**-depth.
     """
@@ -77,54 +74,26 @@ def approx_category_counts(businesses: DataFrame, epsilon: float = 0.001, depth:
 
     sketch = cells(tokens).groupBy("row", "col").agg(F.count(F.lit(1)).alias("n"))
     distinct_tokens = tokens.distinct()
-    probes = cells(distinct_tokens).join(F.broadcast(sketch), ["row", "col"])
+    probes = cells(distinct_tokens).join(sketch, ["row", "col"])
     return probes.groupBy("category").agg(F.min("n").alias("n_estimate"))
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of one partition, at most ``capacity`` counters at any time.
-
-    Each Arrow batch is counted, merged into the counters, and if more than
-    ``capacity`` remain, the (capacity+1)-th largest count is subtracted from
-    all of them and the non-positive ones dropped.  Every count is then an
-    underestimate by at most (rows seen) / (capacity + 1).  A final row with a
-    null user carries the partition's row count.
-    """
-    counters = pd.Series(dtype="int64")
-    seen = 0
-    for batch in batches:
-        seen += len(batch)
-        ids = batch["user_id"]
-        counts = ids.value_counts(dropna=False)
-        counters = counters.add(counts, fill_value=0).astype("int64")
-        if len(counters) > capacity:
-            cut = counters.nlargest(capacity + 1).iloc[-1]
-            counters = counters - cut
-            counters = counters[counters > 0]
-    out = pd.DataFrame({"user_id": counters.index.astype(object), "n": counters.values.astype("int64"),
-                        "is_total": False})
-    out["user_id"] = out["user_id"].where(out["user_id"].notna(), None)
-    total = pd.DataFrame({"user_id": [None], "n": [seen], "is_total": [True]})
-    yield pd.concat([out, total], ignore_index=True)
-
-
 def heavy_hitter_reviewers(reviews: DataFrame, phi: float = 0.01, epsilon: float = 0.0005) -> DataFrame:
-    """Users with at least ``phi`` of all review rows, from mergeable Misra-Gries summaries.
+    """Users with at least ``phi`` of all review rows, from Spark's frequent-items summary.
 
-    Each task summarises its rows with about 1/``epsilon`` counters; the
-    summaries are summed per user (their errors add up to at most epsilon * N)
-    and users whose summed estimate reaches (phi - epsilon) * N are returned.
-    So everyone at phi * N or above appears, nobody below (phi - epsilon) * N
-    does, and every estimate is within epsilon * N below the truth.
+    One pass: every task summarises its rows in a bounded number of counters and the summaries are
+    merged.  With m counters an estimate is never below the true count and at most 3.5 / m of all
+    rows above it, so 3.5 / ``epsilon`` counters keep it within ``epsilon``.  Everyone at phi * N or
+    above appears and nobody below (phi - epsilon) * N does.  At most 1 / (phi - epsilon) users can
+    qualify, and missing user ids count as one more.
     """
-    capacity = int(1 / epsilon)
-    summaries = reviews.select("user_id").mapInPandas(
-        lambda it: _misra_gries(it, capacity), "user_id string, n long, is_total boolean")
-    totals = summaries.where("is_total").agg(F.sum("n"))
-    merged = (summaries.where(~F.col("is_total") & F.col("user_id").isNotNull())
-              .groupBy("user_id").agg(F.sum("n").alias("n_estimate")))
-    threshold = (F.lit(phi) - F.lit(epsilon)) * totals.scalar()
-    return merged.where(F.col("n_estimate") >= threshold)
+    most = int(1 / (phi - epsilon)) + 1
+    found = reviews.agg(
+        F.expr(f"approx_top_k(user_id, {most}, {max(most, math.ceil(3.5 / epsilon))})").alias("top"),
+        F.count(F.lit(1)).alias("n"))
+    return (found.select("n", F.inline("top"))
+            .where(F.col("item").isNotNull() & (F.col("count") >= F.lit(phi) * F.col("n")))
+            .select(F.col("item").alias("user_id"), F.col("count").alias("n_estimate")))
 
 
 def sample_reviews(reviews: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
@@ -147,43 +116,45 @@ def sampled_review_length(reviews: DataFrame, fraction: float = 0.01, seed: int
 
 
 def similar_reviewers(reviews: DataFrame, threshold: float = 0.5, min_listings: int = 5,
-                      bands: int = 40, seed: int = 7) -> DataFrame:
+                      bands: int = 70, seed: int = 7) -> DataFrame:
     """Reviewer pairs whose listing sets have Jaccard similarity of at least ``threshold``.
 
-    Candidates come from MinHash banding.  Each user gets, for 2 * bands hash
-    functions, the listing with the smallest hash (``min_by``, combined in
-    the map tasks, so no user is exploded by hash function), and two users
-    are candidates when both listings of some band agree.  Bands whose two
-    listings coincide are skipped: such a band only says "this one listing
-    comes first", which a very popular listing says for a large share of
-    users with small sets, and pairing all of those would be quadratic.  A
-    usable band therefore needs two users to share two distinct listings.
-
-    A pair with similarity J agrees on a band with probability about J**2 and
-    the band is usable with probability at least 1 - 1/5 for sets of five or
-    more, so a pair at J >= threshold + 0.1 is missed with probability below
-    (1 - 0.8 * 0.36)**40, about 1e-6.  Candidates are then checked exactly:
-    every returned similarity is exact and no pair below ``threshold`` is
-    returned.
+    Candidates come from MinHash banding: 3 * ``bands`` minima per user, combined in the map tasks,
+    and two users are candidates when all three minima of some band agree.  The low bits of a
+    minimum name its listing.  Bands in which one listing has all three minima are skipped: they
+    only say "this listing comes first", which a very popular listing says for many small sets.
+
+    A pair with similarity J agrees on a band with probability about J**3, so a pair at
+    J >= threshold + 0.1 is missed with probability below (1 - 0.96 * 0.216)**70, about 1e-7, while
+    one at 0.1 becomes a candidate in 7 % of cases.  Users of a bucket meet in slices, so one large
+    bucket is spread over tasks.  Candidates are then checked exactly: every returned similarity is
+    exact and no pair below ``threshold`` is returned.
     """
     memberships = reviews.select("user_id", "business_id").where(
         F.col("user_id").isNotNull() & F.col("business_id").isNotNull()).distinct()
     sizes = memberships.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_b"))
     eligible = sizes.where(F.col("n_b") >= min_listings)
     kept = memberships.join(eligible.select("user_id"), "user_id", "left_semi")
-    signature = kept.groupBy("user_id").agg(*[
-        F.min_by("business_id", F.xxhash64(F.lit(seed + i), F.col("business_id"))).alias(f"m{i}")
-        for i in range(2 * bands)])
-    band_keys = F.array(*[
-        F.struct(F.lit(b).alias("band"), F.col(f"m{2 * b}").alias("first"),
-                 F.col(f"m{2 * b + 1}").alias("second"))
-        for b in range(bands)])
-    buckets = (signature.select("user_id", F.inline(band_keys))
-               .where(F.col("first") != F.col("second")))
-    candidates = (buckets.alias("x").join(buckets.alias("y"), ["band", "first", "second"])
-                  .where(F.col("x.user_id") < F.col("y.user_id"))
-                  .select(F.col("x.user_id").alias("user_a"), F.col("y.user_id").alias("user_b"))
-                  .distinct())
+    name_bits = F.lit((1 << 24) - 1)
+    minimum = lambda i: F.min(F.xxhash64(F.lit(seed + i), F.col("listing")).bitwiseAND(F.bitwise_not(name_bits.cast("long")))
+                              .bitwiseOR(F.col("listing").bitwiseAND(name_bits)))
+    signature = kept.withColumn("listing", F.xxhash64("business_id")).groupBy("user_id").agg(
+        *[minimum(i).alias(f"m{i}") for i in range(3 * bands)])
+
+    def band(b: int) -> F.Column:
+        three = [F.col(f"m{3 * b + i}") for i in range(3)]
+        names = [m.bitwiseAND(name_bits) for m in three]
+        several = (names[0] != names[1]) | (names[0] != names[2])
+        return F.when(several, F.xxhash64(F.lit(b), *three))
+
+    keys = signature.select("user_id", F.explode(F.array(*[band(b) for b in range(bands)])).alias("bucket")).where(
+        F.col("bucket").isNotNull())
+    shared = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("users")).where(F.col("users") > 1)
+    buckets = checkpointed(keys.join(shared.select("bucket"), "bucket", "left_semi"))
+    candidates = (buckets.select("bucket", F.col("user_id").alias("user_a"), every_slice().alias("slice"))
+                  .join(buckets.select("bucket", F.col("user_id").alias("user_b"), slice_of("user_id").alias("slice")),
+                        ["bucket", "slice"])
+                  .where(F.col("user_a") < F.col("user_b")).select("user_a", "user_b").distinct())
     common = pair_overlap(candidates, "user_a", "user_b", kept, "user_id", "business_id")
     scored = (common
               .join(eligible.select(F.col("user_id").alias("user_a"), F.col("n_b").alias("na")), "user_a")
@@ -192,17 +163,3 @@ def similar_reviewers(reviews: DataFrame, threshold: float = 0.5, min_listings:
                       (F.col("n_common") / (F.col("na") + F.col("nb") - F.col("n_common")))
                       .alias("jaccard_estimate")))
     return scored.where(F.col("jaccard_estimate") >= threshold)
-
-
-SIMILAR_REVIEWERS_SQL = """
-WITH ub AS (SELECT DISTINCT user_id, business_id FROM reviews
-            WHERE user_id IS NOT NULL AND business_id IS NOT NULL),
-s AS (SELECT user_id, count(*) AS n FROM ub GROUP BY user_id HAVING count(*) >= 5),
-i AS (SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) AS c
-      FROM ub a JOIN ub b ON a.business_id = b.business_id AND a.user_id < b.user_id
-      JOIN s sa ON sa.user_id = a.user_id JOIN s sb ON sb.user_id = b.user_id
-      GROUP BY 1, 2)
-SELECT user_a, user_b, c / (sa.n + sb.n - c) AS jaccard_estimate
-FROM i JOIN s sa ON sa.user_id = i.user_a JOIN s sb ON sb.user_id = i.user_b
-WHERE c / (sa.n + sb.n - c) >= 0.5
-"""

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ..functions.time import calendar_year, review_time
-from ..operators.common import top_k
+from ..operators.common import checkpointed, distinct_by, top_k
 from ..operators.joins import ENRICHED_COLUMNS
 from ..sources.delivered import accepted, parse_review_lines, rejected
 
@@ -40,14 +40,6 @@ def _run(writer, checkpoint: str) -> StreamingQuery:
     return query
 
 
-def _snapshot_writer(out_dir: str, shape=None):
-    """foreachBatch sink that replaces the result table with the batch's full result."""
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        result = shape(batch) if shape else batch
-        result.write.mode("overwrite").parquet(out_dir)
-    return write
-
-
 def reviews_per_year_stream(reviews: DataFrame) -> DataFrame:
     """Running review counts per UTC year (null dates form one group)."""
     return reviews.groupBy(calendar_year("review_date").alias("year")).agg(
@@ -55,9 +47,12 @@ def reviews_per_year_stream(reviews: DataFrame) -> DataFrame:
 
 
 def run_reviews_per_year(reviews: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
-    """Keep the per-year count table at ``out_dir`` current after every micro-batch."""
+    """Keep the per-year counts current: every micro-batch commits them as a new version.
+
+    Readers take :func:`latest_version`, so they never meet a half-written table.
+    """
     writer = (reviews_per_year_stream(reviews).writeStream.outputMode("complete")
-              .foreachBatch(_snapshot_writer(out_dir)))
+              .foreachBatch(_batch_writer(out_dir, "version")))
     return _run(writer, checkpoint)
 
 
@@ -101,11 +96,14 @@ def run_top_businesses(reviews: DataFrame, out_dir: str, checkpoint: str, k: int
     rewrites its own, so the result is the same.
     """
     order = [F.col("n_reviews").desc(), F.col("business_id").asc()]
+    written: list[int] = []
 
     def write(updated: DataFrame, batch_id: int) -> None:
         spark = updated.sparkSession
-        earlier = [v for v in _versions(spark, out_dir) if v < batch_id]
-        changed = updated.select("business_id", "n_reviews")
+        # only the first batch after a start has to look for what earlier runs left
+        earlier = written or [v for v in _versions(spark, out_dir) if v < batch_id]
+        # used twice below; without this the stateful part of the query would run twice
+        changed = updated.select("business_id", "n_reviews").persist()
         candidates = changed
         if earlier:
             previous = spark.read.parquet(os.path.join(out_dir, f"version={earlier[-1]}"))
@@ -114,6 +112,8 @@ def run_top_businesses(reviews: DataFrame, out_dir: str, checkpoint: str, k: int
             candidates = changed.unionByName(kept)
         top_k(candidates, order, k).write.mode("overwrite").parquet(
             os.path.join(out_dir, f"version={batch_id}"))
+        changed.unpersist()
+        written[:] = [batch_id]
 
     writer = business_counts_stream(reviews).writeStream.outputMode("update").foreachBatch(write)
     return _run(writer, checkpoint)
@@ -141,10 +141,10 @@ def run_node_degrees(friendships: DataFrame, out_dir: str, checkpoint: str) -> S
     return _run(writer, checkpoint)
 
 
-def _batch_writer(out_dir: str):
-    """foreachBatch sink writing the batch to ``batch=<id>``; a replay overwrites the same folder."""
+def _batch_writer(out_dir: str, name: str = "batch"):
+    """foreachBatch sink writing the batch to ``<name>=<id>``; a replay overwrites the same folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
+        batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"{name}={batch_id}"))
     return write
 
 
@@ -161,22 +161,25 @@ def latest_by_key(spark: SparkSession, out_dir: str, keys: list[str], values: li
 
 
 def enriched_append_stream(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
-    """New reviews (first delivery of each review_id) joined to the distinct listings.
+    """New reviews (first delivery of each review_id) joined to ``businesses``, one row per listing.
 
     De-duplication keeps the seen review ids as streaming state, so a
     re-delivery is dropped in any later batch and after a restart.
     """
-    listings = businesses.dropDuplicates(["business_id"])
     fresh = reviews.dropDuplicates(["review_id"]).select(
         "business_id", "review_id", "user_id", "review_text",
         review_time("review_date").alias("review_time"))
-    return fresh.join(listings, "business_id", "inner").select(*ENRICHED_COLUMNS)
+    return fresh.join(businesses, "business_id", "inner").select(*ENRICHED_COLUMNS)
 
 
 def run_enriched_append(reviews: DataFrame, businesses: DataFrame, out_dir: str,
                         checkpoint: str) -> StreamingQuery:
-    """Append enriched new reviews to the Parquet table at ``out_dir``, exactly once."""
-    writer = (enriched_append_stream(reviews, businesses).writeStream.outputMode("append")
+    """Append enriched new reviews to the Parquet table at ``out_dir``, exactly once.
+
+    Repeated listings are dropped once, before the stream starts.
+    """
+    listings = checkpointed(distinct_by(businesses, "business_id"))
+    writer = (enriched_append_stream(reviews, listings).writeStream.outputMode("append")
               .format("parquet").option("path", out_dir))
     return _run(writer, checkpoint)
 
@@ -199,13 +202,13 @@ def run_review_ingest(lines: DataFrame, out_dir: str, quarantine_dir: str,
 
 
 def late_review_counts_stream(reviews: DataFrame, lateness: str = "7 days") -> DataFrame:
-    """Daily review counts in event time; reviews older than the watermark are dropped."""
+    """Review counts per UTC day in event time; reviews older than the watermark are dropped."""
     timed = reviews.where(F.col("review_date").isNotNull()).select(
         review_time("review_date").alias("review_time"))
     return (timed.withWatermark("review_time", lateness)
             .groupBy(F.window("review_time", "1 day").alias("day"))
             .agg(F.count(F.lit(1)).alias("n_reviews"))
-            .select(F.to_date(F.col("day.start")).alias("day"), "n_reviews"))
+            .select(F.date_from_unix_date(F.floor(F.unix_seconds("day.start") / 86400).cast("int")).alias("day"), "n_reviews"))
 
 
 def run_late_review_counts(reviews: DataFrame, out_dir: str, checkpoint: str,

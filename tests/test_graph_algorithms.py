@@ -5,6 +5,7 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
+from review_analytics.operators import graph
 from review_analytics.operators import graph_algorithms as ga
 from review_analytics.sources.tables import load_friendships
 
@@ -106,3 +107,26 @@ def test_label_propagation_separates_two_cliques_joined_by_one_edge(spark):
     assert len({got[f"a{i}"] for i in range(1, 6)}) == 1
     assert len({got[f"b{i}"] for i in range(1, 6)}) == 1
     assert got["a2"] != got["b2"]
+
+
+def test_label_propagation_ends_where_no_user_prefers_another_label(edges):
+    f, raw = edges
+    label = {r.user_id: r.community for r in ga.label_propagation_communities(f).collect()}
+    friends = {}
+    for a, b in _simple(raw):
+        friends.setdefault(a, set()).add(b)
+        friends.setdefault(b, set()).add(a)
+    for user, near in friends.items():
+        votes = {label[user]: 0}
+        for other in near:
+            votes[label[other]] = votes.get(label[other], 0) + max(1, (1 << 32) // len(friends[other]))
+        assert votes[label[user]] == max(votes.values())
+
+
+def test_paths_through_a_hub_meet_in_slices(spark):
+    hub = [(f"a{i}", "hub") for i in range(60)] + [("hub", f"b{i}") for i in range(50)] + [("a0", "b0")]
+    df = spark.createDataFrame(hub, "src_user_id string, dst_user_id string")
+    reach = graph.two_hop_reach(df)
+    got = {r.user_id: (r.n_direct, r.n_two_hop) for r in reach.collect()}
+    assert got == {f"a{i}": (1, 50) for i in range(1, 60)} | {"a0": (2, 49), "hub": (50, 0)}
+    assert "slice" in reach._jdf.queryExecution().executedPlan().toString()

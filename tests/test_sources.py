@@ -87,6 +87,23 @@ def test_ingest_is_idempotent(spark, scratch):
     assert table.count() == 2
 
 
+def test_a_corrected_file_leaves_nothing_behind(spark, scratch):
+    def deliver(name, *lines):
+        text = ["src_user_id,dst_user_id", *lines]
+        df = spark.createDataFrame([(name, i + 1, line) for i, line in enumerate(text)], SOURCE_LINE_SCHEMA)
+        return [tuple(r)[2:] for r in ingest.ingest_source_files(df, scratch).collect()]
+
+    name = delivered.FRIENDSHIP_PREFIX + " 1+2%.csv"
+    assert deliver(delivered.FRIENDSHIP_PREFIX + "other.csv", "x,y,z") == [(1, 0, 1)]
+    assert deliver(name, "a,b", "a,b,c") == [(2, 1, 1)]
+    assert deliver(name, "a,b", "a,c") == [(2, 2, 0)]
+    assert deliver(name, "a") == [(1, 0, 1)]
+    assert deliver(name) == [(0, 0, 0)]
+    assert deliver(name, "a,b") == [(1, 1, 0)]
+    left = spark.read.parquet(os.path.join(scratch, ingest.QUARANTINE, "friendships"))
+    assert [r.line for r in left.collect()] == ["x,y,z"]
+
+
 def test_csv_round_trip_keeps_text_and_nulls(spark, scratch):
     r, b, _ = tables(spark)
     joined = joins.enriched_reviews(r, b).withColumn(

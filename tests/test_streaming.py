@@ -1,5 +1,6 @@
 """Streaming jobs equal their batch counterparts, also across a restart."""
 
+import datetime
 import os
 import shutil
 
@@ -53,12 +54,12 @@ def test_restart_resumes_without_loss_or_double_count(spark, sf001, scratch):
     ckpt, out = scratch + "/ckpt", scratch + "/out"
     stream = queries.file_stream(spark, landing, REVIEW_SCHEMA)
     queries.run_reviews_per_year(stream, out, ckpt)
-    partial = sum(x.n_reviews for x in spark.read.parquet(out).collect())
+    partial = sum(x.n_reviews for x in queries.latest_version(spark, out).collect())
     assert 0 < partial < r.count()
     for f in files[half:]:
         shutil.copy(os.path.join(chunks, f), landing)
     queries.run_reviews_per_year(queries.file_stream(spark, landing, REVIEW_SCHEMA), out, ckpt)
-    assert rows(spark.read.parquet(out)) == rows(rev.reviews_per_year(r))
+    assert rows(queries.latest_version(spark, out)) == rows(rev.reviews_per_year(r))
 
 
 def test_enriched_append_drops_redeliveries(spark, sf001, scratch):
@@ -78,15 +79,30 @@ def test_enriched_append_drops_redeliveries(spark, sf001, scratch):
     assert rows(out) == rows(want)
 
 
-def test_late_counts_drop_only_late_rows(spark, sf001, scratch):
-    r = load_reviews(spark, sf001)
+def test_late_counts_drop_only_late_rows(spark, scratch):
+    """Made-up reviews, one batch a file: a batch is held against the watermark that the batch before it had."""
+    day = 86_400.0
     landing = scratch + "/landing"
-    _chunks(spark, r, landing, 8)
-    out = jobs.stream_late_review_counts(spark, landing, lateness="7 days",
-                                         out_dir=scratch + "/l", checkpoint=scratch + "/lc")
-    counted = sum(x.n_reviews for x in out.collect())
-    dated = r.where(F.col("review_date").isNotNull()).count()
-    assert 0.5 * dated < counted <= dated
+    os.makedirs(landing)
+    files = [[100.9, 100.1], [120.5, 99.5], [113.2, 112.1, 120.9, None], [121.0, 60.0, 111.5, 112.9, 113.9]]
+    for i, days in enumerate(files):
+        rows_ = [(f"r{i}-{j}", "u", "b", "", None if d is None else d * day) for j, d in enumerate(days)]
+        staged = f"{scratch}/staged-{i}"
+        spark.createDataFrame(rows_, REVIEW_SCHEMA).coalesce(1).write.parquet(staged)
+        part = next(f for f in os.listdir(staged) if f.endswith(".parquet"))
+        shutil.copy(os.path.join(staged, part), f"{landing}/{i}.parquet")
+        os.utime(f"{landing}/{i}.parquet", (1_000_000_000 + 10 * i,) * 2)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        out = jobs.stream_late_review_counts(spark, landing, lateness="7 days",
+                                             out_dir=scratch + "/l", checkpoint=scratch + "/lc")
+        got = {(x.day - datetime.date(1970, 1, 1)).days: x.n_reviews for x in out.collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    # day 120.5 closes all days before 113.5, which the batch after the next one is held against:
+    # 112.1 still counts; 60.0, 111.5 and 112.9 come too late
+    assert got == {99: 1, 100: 2, 112: 1, 113: 2, 120: 2, 121: 1}
 
 
 def test_incremental_top_k_over_many_batches(spark, sf001, scratch):
