@@ -4,10 +4,11 @@ Tokens are the words of a text, A-Z in lower case, and one end after the last.
 token after the word before it is the discounted share of that pair plus what the discounts leave
 over times the token's continuation probability: in how many different company it was seen.
 
-Counts move as blocks of sorted arrays, cut by the leading bits of the first word's hash, and so does
-the model: per cut one file of pair hashes with their counts and one of words with their totals.
-Workers map these files and look tokens up by binary search, so the model can be larger than their
-memory.
+Counts move as blocks of sorted arrays, cut by the leading bits of the pair's hash, so the pairs of a
+very frequent word are spread over all cuts.  Each cut then sends on one sum per word, and these are
+cut by the word's hash.  The model is kept the same way: files of pair hashes with their counts, and
+of words with their sums.  Workers map these files and look tokens up by binary search, so the model
+can be larger than their memory.
 """
 
 from __future__ import annotations
@@ -28,13 +29,13 @@ from .words import find_words, mix, text_slices
 _START, _END = np.uint64(0x5354415254), np.uint64(0x454E44)
 #: Pairs that a task gathers before it sorts them and adds up equal ones.
 GATHERED_PAIRS = 4_000_000
-#: The first word's leading bits make up the top of a pair's hash, so pairs stay sorted with words.
-_TOP = np.uint64(24)
+#: Sums kept for each word: how often it is first in a pair; how many different pairs that are seen
+#: once, twice and more often it begins; and how many different pairs it ends.
+_SUMS = 5
 
 
 def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    low = mix(first * np.uint64(0x9E3779B97F4A7C15) + second) >> _TOP
-    return (first >> (np.uint64(64) - _TOP) << (np.uint64(64) - _TOP)) | low
+    return mix(first * np.uint64(0x9E3779B97F4A7C15) + second)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,6 +59,16 @@ def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[begins], order[begins], np.add.reduceat(counts[order], begins) if len(keys) else counts[:0]
 
 
+def _packed(counts: np.ndarray) -> np.ndarray:
+    """The counts in 4 bytes each, or in 8 where they need it."""
+    return counts.astype("<u4" if counts.max(initial=0) < 1 << 32 else "<u8")
+
+
+def _unpacked(raw: np.ndarray, rows: int, width: int) -> np.ndarray:
+    """Packed counts as a table of ``rows`` x ``width``."""
+    return raw.view(f"<u{len(raw) // (rows * width)}").reshape(rows, width)
+
+
 def _parts(cuts: np.ndarray, *columns: np.ndarray) -> Iterator[dict]:
     """One row per cut, with that part of each column as bytes; the cuts are ascending."""
     edges = np.flatnonzero(np.concatenate([[True], cuts[1:] != cuts[:-1], [True]])) if len(cuts) else []
@@ -71,10 +82,9 @@ _PAIRS = pa.schema([("cut", pa.int64()), ("c0", pa.binary()), ("c1", pa.binary()
 def _count_pairs(bits: int) -> Callable:
     def added(gathered: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         first, second = map(np.concatenate, zip(*gathered))
-        _, index, counts = _add_up(pair_hashes(first, second), np.ones(len(first), np.int64))
-        first = first[index]
+        pairs, index, counts = _add_up(pair_hashes(first, second), np.ones(len(first), np.int64))
         return pa.RecordBatch.from_pylist(
-            list(_parts(_cut(first, bits), first, second[index], counts.astype(np.uint32))), _PAIRS)
+            list(_parts(_cut(pairs, bits), first[index], second[index], counts.astype(np.uint32))), _PAIRS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, size = [], 0
@@ -101,22 +111,28 @@ def _how_many(counts: np.ndarray) -> list[int]:
     return [int((counts == n).sum()) for n in (1, 2, 3, 4)] + [len(counts), int(counts.sum())]
 
 
+def _write(folder: str, cut: int, **columns: np.ndarray) -> None:
+    for name, content in columns.items():
+        with shared_files.create(f"{folder}/{name}-{cut}") as file:
+            file.write(np.ascontiguousarray(content).tobytes())
+
+
 def _write_pairs(folder: str, bits: int) -> Callable:
-    """Writes a cut's pairs and first words; returns in how many of its pairs each word is second."""
+    """Writes a cut's pairs; returns the sums of their words."""
     def run(table: pa.Table) -> pa.Table:
         cut = table["cut"][0].as_py()
         first, second = _column(table, "c0", np.uint64), _column(table, "c1", np.uint64)
         pairs, index, counts = _add_up(pair_hashes(first, second), _column(table, "c2", np.uint32).astype(np.int64))
-        first, second = first[index], second[index]
-        words, _, totals = _add_up(first, counts)
-        kinds = [_add_up(first, (counts == n).astype(np.int64))[2] for n in (1, 2)]
-        kinds.append(_add_up(first, (counts > 2).astype(np.int64))[2])
-        for name, content in (("pairs", pairs), ("counts", counts.astype(np.uint32)), ("firsts", words),
-                              ("totals", np.stack([totals, *kinds], 1).astype(np.int64))):
-            with shared_files.create(f"{folder}/{name}-{cut}") as file:
-                file.write(np.ascontiguousarray(content).tobytes())
-        seconds, _, company = _add_up(second, np.ones(len(second), np.int64))
-        rows = [row | {"stats": None} for row in _parts(_cut(seconds, bits), seconds, company.astype(np.uint32))]
+        _write(folder, cut, pairs=pairs, counts=_packed(counts))
+        sums = np.zeros((2 * len(pairs), _SUMS), np.int64)
+        sums[: len(pairs), 0] = counts
+        sums[np.arange(len(pairs)), np.minimum(counts, 3)] = 1
+        sums[len(pairs) :, 4] = 1
+        words, _, sums = _add_up(np.concatenate([first[index], second[index]]), sums)
+        rows = []
+        for row in _parts(_cut(words, bits), words, np.arange(len(words))):
+            inside = np.frombuffer(row["c1"], np.int64)
+            rows.append(row | {"c1": _packed(sums[inside[0] : inside[-1] + 1]).tobytes(), "stats": None})
         return pa.Table.from_pylist(rows + [{"cut": -1, "c0": b"", "c1": b"", "stats": [cut, *_how_many(counts)]}], _WORDS)
     return run
 
@@ -127,12 +143,13 @@ _WORDS_SQL = "cut long, c0 binary, c1 binary, stats array<long>"
 
 def _write_words(folder: str) -> Callable:
     def run(table: pa.Table) -> pa.Table:
-        words, _, company = _add_up(_column(table, "c0", np.uint64), _column(table, "c1", np.uint32).astype(np.int64))
+        parts = [_unpacked(np.frombuffer(sums, np.uint8), len(words) // 8, _SUMS).astype(np.int64)
+                 for words, sums in zip(table["c0"].to_pylist(), table["c1"].to_pylist())]
+        words, _, sums = _add_up(_column(table, "c0", np.uint64), np.concatenate(parts))
         cut = table["cut"][0].as_py()
-        for name, content in ("seconds", words), ("company", company):
-            with shared_files.create(f"{folder}/{name}-{cut}") as file:
-                file.write(content.tobytes())
-        return pa.table({"stats": pa.array([[cut, *_how_many(company)]], pa.list_(pa.int64()))})
+        _write(folder, cut, words=words, sums=_packed(sums))
+        # the start of a text is no token: it ends no pair
+        return pa.table({"stats": pa.array([[cut, *_how_many(sums[sums[:, 4] > 0, 4])]], pa.list_(pa.int64()))})
     return run
 
 
@@ -167,18 +184,18 @@ class PairModel:
             self._files[name, cut] = shared_files.memory_map(f"{self.folder}/{name}-{cut}", dtype)
         return self._files[name, cut]
 
-    def _look_up(self, keys: np.ndarray, names: tuple[str, str], dtype, width: int) -> np.ndarray:
+    def _look_up(self, keys: np.ndarray, names: tuple[str, str], there: set[int], width: int) -> np.ndarray:
         """What the files hold for ascending keys; 0 for unknown ones."""
         out = np.zeros((len(keys), width), np.int64)
         cuts = _cut(keys, self.bits)
         edges = np.flatnonzero(np.concatenate([[True], cuts[1:] != cuts[:-1], [True]])) if len(keys) else []
         for a, b in zip(edges[:-1], edges[1:]):
             cut = int(cuts[a])
-            if cut not in (self.word_cuts if names[0] == "seconds" else self.cuts):
+            if cut not in there:
                 continue
             known = self._file(names[0], cut, np.uint64)
             at = np.minimum(np.searchsorted(known, keys[a:b]), len(known) - 1)
-            values = self._file(names[1], cut, dtype).reshape(-1, width)[at]
+            values = _unpacked(self._file(names[1], cut, np.uint8), len(known), width)[at]
             out[a:b] = np.where((known[at] == keys[a:b])[:, None], values, 0)
         return out
 
@@ -186,9 +203,10 @@ class PairModel:
         """Per text: tokens, known tokens, log10 of its probability with each token alone, and with pairs."""
         row, begin = _tokens(texts)
         names, which = np.unique(row, return_inverse=True)
-        totals = self._look_up(names, ("firsts", "totals"), np.int64, 4)
-        company = self._look_up(names, ("seconds", "company"), np.int64, 1)[:, 0]
-        seen = np.where(names == _END, self._look_up(np.array([_START]), ("firsts", "totals"), np.int64, 4)[0, 0], totals[:, 0])
+        sums = self._look_up(names, ("words", "sums"), self.word_cuts, _SUMS)
+        totals, company = sums[:, :4], sums[:, 4]
+        # an end is never first in a pair, but there are as many as starts
+        seen = np.where(names == _END, self._look_up(np.array([_START]), ("words", "sums"), self.word_cuts, _SUMS)[0, 0], totals[:, 0])
         tokens, kinds = self.pairs[5], self.words[4]
         alone = np.log10((seen + 0.5) / (tokens + 0.5 * (kinds + 1)))
         # continuation, with an even share for words never seen
@@ -203,7 +221,7 @@ class PairModel:
         keys = pair_hashes(row[:-1], row[1:])
         order = np.argsort(keys)
         counts = np.empty(len(keys), np.int64)
-        counts[order] = self._look_up(keys[order], ("pairs", "counts"), np.uint32, 1)[:, 0]
+        counts[order] = self._look_up(keys[order], ("pairs", "counts"), self.cuts, 1)[:, 0]
         pair = (np.maximum(counts - off[np.minimum(counts, 3)], 0) / np.maximum(totals[first, 0], 1)
                 + spare[first] * single[second])
         is_token = row[1:] != _START

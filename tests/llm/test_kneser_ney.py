@@ -68,3 +68,11 @@ def test_empty_training_table(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     row = kn.score_texts(docs, kn.train(docs.limit(0))).first()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0) and math.isfinite(row.score)
+
+
+def test_pairs_of_a_frequent_word_are_spread_over_the_cuts(spark):
+    """Made-up texts in which every other word is the same."""
+    docs = spark.createDataFrame([(i, " ".join(f"the w{i}x{j}" for j in range(40))) for i in range(100)], "doc_id long, text string")
+    model = kn.train(docs, pairs_per_cut=500)
+    sizes = [len(model._file("pairs", cut, "u8")) for cut in model.cuts]
+    assert len(sizes) >= 8 and max(sizes) < 2 * sum(sizes) / len(sizes)
