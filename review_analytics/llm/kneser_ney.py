@@ -4,9 +4,9 @@ Tokens are the words of a text, A-Z in lower case, and one end after the last.
 token after the word before it is the discounted share of that pair plus what the discounts leave
 over times the token's continuation probability: in how many different company it was seen.
 
-Counts move as blocks of sorted arrays, cut by the leading bits of the pair's hash, so the pairs of a
-very frequent word are spread over all cuts.  Each cut then sends on one sum per word, and these are
-cut by the word's hash.  The model is kept the same way: files of pair hashes with their counts, and
+Counts move as blocks of sorted arrays.  The cuts form a grid, with rows by the first word's hash and
+columns by the second's, so the pairs of a very frequent word are spread over a whole row and yet a
+word is in few cuts.  Each cut then sends on one sum per word, and these are cut by the word's hash.  The model is kept the same way: files of pair hashes with their counts, and
 of words with their sums.  Workers map these files and look tokens up by binary search, so the model
 can be larger than their memory.
 """
@@ -32,10 +32,18 @@ GATHERED_PAIRS = 4_000_000
 #: Sums kept for each word: how often it is first in a pair; how many different pairs that are seen
 #: once, twice and more often it begins; and how many different pairs it ends.
 _SUMS = 5
+#: The numbers of 10 bits with a 0 put before each bit.
+_EVERY_OTHER = np.array([int(f"{n:b}", 4) for n in range(1 << 10)], np.uint64)
 
 
 def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix(first * np.uint64(0x9E3779B97F4A7C15) + second)
+    """Hashes whose leading bits are the words' own in turn, so any number of them cuts a grid.
+
+    The first word's next bits follow, which keeps its pairs together within a cut.
+    """
+    grid = _EVERY_OTHER[first >> np.uint64(54)] << np.uint64(1) | _EVERY_OTHER[second >> np.uint64(54)]
+    near = first << np.uint64(10) >> np.uint64(50) << np.uint64(30)
+    return grid << np.uint64(44) | near | mix(first * np.uint64(0x9E3779B97F4A7C15) + second) >> np.uint64(34)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -124,11 +132,16 @@ def _write_pairs(folder: str, bits: int) -> Callable:
         first, second = _column(table, "c0", np.uint64), _column(table, "c1", np.uint64)
         pairs, index, counts = _add_up(pair_hashes(first, second), _column(table, "c2", np.uint32).astype(np.int64))
         _write(folder, cut, pairs=pairs, counts=_packed(counts))
-        sums = np.zeros((2 * len(pairs), _SUMS), np.int64)
-        sums[: len(pairs), 0] = counts
-        sums[np.arange(len(pairs)), np.minimum(counts, 3)] = 1
-        sums[len(pairs) :, 4] = 1
-        words, _, sums = _add_up(np.concatenate([first[index], second[index]]), sums)
+        first, second = first[index], second[index]
+        begins, _, totals = _add_up(first, counts)
+        ends, _, company = _add_up(second, np.ones(len(second), np.int64))
+        words = np.union1d(begins, ends)
+        sums = np.zeros((len(words), _SUMS), np.int64)
+        sums[np.searchsorted(words, ends), 4] = company
+        at = np.searchsorted(words, begins)
+        sums[at, 0] = totals
+        for kind, chosen in (1, counts == 1), (2, counts == 2), (3, counts > 2):
+            sums[at, kind] = _add_up(first, chosen.astype(np.int64))[2]
         rows = []
         for row in _parts(_cut(words, bits), words, np.arange(len(words))):
             inside = np.frombuffer(row["c1"], np.int64)
