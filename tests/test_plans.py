@@ -28,10 +28,12 @@ def test_no_python_in_core_analyses(t):
 
 def test_top_k_has_no_global_sort(t):
     r, _, f = t
-    for df in [rev.top_businesses(r), graph.top_nodes_by_degree(f)]:
-        p = plan(df)
-        assert "TakeOrderedAndProject" in p
-        assert "rangepartitioning" not in p
+    p = plan(rev.top_businesses(r))
+    assert "TakeOrderedAndProject" in p and "rangepartitioning" not in p
+    p = plan(graph.top_nodes_by_degree(f))
+    # every task keeps its k best of each direction before they meet, and the edges are read once
+    assert "Partial" in p and "WindowGroupLimit" in p and "rangepartitioning" not in p
+    assert p.count("FileScan") == 1
 
 
 def test_scans_read_only_needed_columns(t):
