@@ -79,7 +79,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The log probability of every document under a word-pair model of those that aren't held out."""
+    """The log probability of every document under a three-word model of those that aren't held out."""
     docs = _table(spark, folder, "documents")
     scores = kneser_ney.score_texts(docs, kneser_ney.train(docs.where(~_held_out(1))))
     return scores.select("doc_id", _held_out(1).alias("held_out"), "n_tokens", "n_known", "train_tokens",

@@ -1,4 +1,4 @@
-"""The word-pair model against a plain-Python one built from dictionaries."""
+"""The model of three words against a plain-Python one built from dictionaries."""
 
 import math
 import random
@@ -15,17 +15,21 @@ def tokens(text):
 
 
 def plain_model(texts):
-    pairs, seen = Counter(), Counter()
+    triples, seen = Counter(), Counter()
     for text in texts:
         row = tokens(text)
         seen.update(row)
-        pairs.update(zip(["<start>", *row], row))
+        triples.update(zip([None, "<start>", *row], ["<start>", *row], row))
+    pairs = Counter()
+    for (_, v, w), c in triples.items():
+        pairs[v, w] += c if v == "<start>" else 1
+    triples = {t: c for t, c in triples.items() if t[1] != "<start>"}
     company = Counter(w for _, w in pairs)
     many = lambda counts: [sum(c == n for c in counts) for n in (1, 2, 3, 4)]
-    pair_off, word_off = kn.discounts(many(pairs.values())), kn.discounts(many(company.values()))
+    triple_off, pair_off, word_off = (kn.discounts(many(x.values())) for x in (triples, pairs, company))
     follows = defaultdict(list)
-    for (v, _), c in pairs.items():
-        follows[v].append(c)
+    for (*before, _), c in [*pairs.items(), *triples.items()]:
+        follows[tuple(before)].append(c)
     total, kinds = sum(company.values()), len(company)
     left = sum(word_off[min(c, 3)] for c in company.values()) / total
 
@@ -33,11 +37,15 @@ def plain_model(texts):
         c = company[w]
         return max(c - word_off[min(c, 3)], 0) / total + left / (kinds + 1)
 
-    def after(v, w):
-        if v not in follows:
-            return single(w)
-        c, all_of = pairs[v, w], sum(follows[v])
-        return max(c - pair_off[min(c, 3)], 0) / all_of + sum(pair_off[min(x, 3)] for x in follows[v]) / all_of * single(w)
+    def share(before, c, off, shorter):
+        if before not in follows:
+            return shorter
+        all_of = sum(follows[before])
+        return max(c - off[min(c, 3)], 0) / all_of + sum(off[min(x, 3)] for x in follows[before]) / all_of * shorter
+
+    def after(u, v, w):
+        pair = share((v,), pairs[v, w], pair_off, single(w))
+        return pair if v == "<start>" else share((u, v), triples.get((u, v, w), 0), triple_off, pair)
 
     n = sum(seen.values())
     alone = lambda w: (seen[w] + 0.5) / (n + 0.5 * (len(seen) + 1))
@@ -59,9 +67,18 @@ def test_scores_match_plain_model(spark, pairs_per_cut):
         row = tokens(text)
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(row), sum(seen[w] > 0 for w in row), n)
         assert got[i].base_score == pytest.approx(sum(math.log10(alone(w)) for w in row))
-        assert got[i].score == pytest.approx(sum(math.log10(after(v, w)) for v, w in zip(["<start>", *row], row)))
+        assert got[i].score == pytest.approx(sum(
+            math.log10(after(*t)) for t in zip([None, "<start>", *row], ["<start>", *row], row)))
     vocabulary = [*seen, "never seen"]
-    assert sum(after("cat", w) for w in vocabulary) == pytest.approx(1)
+    assert sum(after("the", "cat", w) for w in vocabulary) == pytest.approx(1)
+
+
+def test_the_word_before_the_last_counts(spark):
+    """Made-up texts in which only the first of two words tells what follows the second."""
+    docs = spark.createDataFrame([(i, "red box apple" if i % 2 else "blue box plum") for i in range(40)], "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "red box apple"), (2, "red box plum")], "doc_id long, text string")
+    likely, unlikely = (r.score for r in kn.score_texts(asked, kn.train(docs)).orderBy("doc_id").collect())
+    assert likely > unlikely + 1
 
 
 def test_empty_training_table(spark):
