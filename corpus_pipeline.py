@@ -13,6 +13,15 @@ from review_analytics.llm import decontamination, jaccard_join, jobs, quality_ru
 from review_analytics.llm.tables import written
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    """``docs`` with an ``_id``: the doc_id or, for a row without one, a very high number made from its text.
+
+    Rows without a doc_id share a number only if their texts are equal, and then all is decided alike.
+    """
+    made = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    return docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), made))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
     return quality_rules.judge_texts(docs).where("kept").select(*docs.columns)
@@ -20,16 +29,19 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest doc_id."""
-    groups = jaccard_join.jaccard_components(docs)
-    others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    named = _identified(docs)
+    groups = jaccard_join.jaccard_components(named.select(F.col("_id").alias("doc_id"), "text"))
+    others = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_id"))
+    return named.join(others, "_id", "left_anti").dropDuplicates(["_id", "text"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that don't hold half of any benchmark item."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    leaks = written(decontamination.find_test_items(docs, items).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    named = _identified(docs)
+    found = decontamination.find_test_items(named.select(F.col("_id").alias("doc_id"), "text"), items)
+    leaks = written(found.select(F.col("doc_id").alias("_id")).distinct(), "leaks")
+    return named.join(leaks, "_id", "left_anti").select(*docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -195,3 +195,17 @@ def test_pipeline_stages_keep_their_promises(spark, real):
             assert kept.count() <= docs.count()
         docs = kept
     assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).count() == docs.count()
+
+
+def test_rows_without_an_id_are_judged_too(spark):
+    """Made-up rows without a doc_id: a near copy, a benchmark item, and a text of its own."""
+    import corpus_pipeline
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    item = max((r.text for r in spark.read.parquet(f"{folder}/benchmark.parquet").collect()), key=len)
+    words = lambda name: " ".join(f"{name}{i}" for i in range(200))
+    docs = spark.createDataFrame([(1, words("a")), (None, words("a") + " more"), (None, item), (None, words("b"))],
+                                 "doc_id long, text string")
+    texts = lambda stage: {r.text for r in stage(spark, docs, folder).collect()}
+    assert texts(corpus_pipeline.keep_one_of_each_group) == {words("a"), item, words("b")}
+    assert texts(corpus_pipeline.drop_benchmark_leaks) == {words("a"), words("a") + " more", words("b")}
