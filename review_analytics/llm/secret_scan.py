@@ -23,19 +23,23 @@ FORMS = (
 ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_-="
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 #: Character classes from narrow to wide: name, expression, least entropy in bits of a window of 20.
+#: Long words reach about 3.7 bits, and joined ones and names in camel case 3.8.
 CLASSES = (
     ("digits", r"^[0-9_=-]+$", None),
     ("hexadecimal", r"^[0-9a-f]+$|^[0-9A-F]+$", 3.0),
-    ("letters", r"^[a-z+/_=-]+$|^[A-Z+/_=-]+$|^([A-Z]?[a-z]+[+/_=-]*)+$", None),
+    ("letters", r"^[a-z]+$|^[A-Z]+$", 3.75),
+    ("names", r"^[a-z+/_=-]+$|^[A-Z+/_=-]+$|^([A-Z]?[a-z]++[+/_=-]*+)+$", 3.9),
     ("mixed", r"", 3.6),
 )
-#: Random-looking strings that are no secrets: identifiers, checksums with their name, samples.
+#: A part of a path: words, numbers and what joins them, or one letter.
+_PART = r"(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]++|[_=-]++)++|[A-Za-z])"
+#: Random-looking strings that are no secrets: identifiers, checksums with their name, samples, paths.
 ALLOWED = (
     r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",
     r"(?i)^(sha(1|256|384|512)|md5)[-_=]",
     r"(?i)example|sample|placeholder|dummy|your[-_]?(key|token|secret)|(.)\2{7}",
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    r"^/?([A-Za-z_=-]+[0-9]{0,4}/)+[A-Za-z0-9_=-]*$",
+    rf"^/?(?:{_PART}/)+{_PART}?$",
 )
 
 
