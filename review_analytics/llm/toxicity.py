@@ -41,7 +41,8 @@ class Term:
 class Automaton:
     """Accepts words within ``edits`` insertions, deletions or substitutions of a term.
 
-    Terms under ``least`` letters, and terms that are beginnings, must match exactly.
+    Terms under ``least`` letters must match exactly.  In a term that is a beginning the edits lie
+    before its last letter, since any letter may follow a beginning that lacks it.
     """
 
     terms: list[Term]
@@ -52,19 +53,19 @@ class Automaton:
     def __post_init__(self):
         self.children: list[dict[str, int]] = [{}]
         self.whole: list[int] = [0]  # 1: a term ends here, 2: one that may be misspelled
-        self.begins: list[bool] = [False]
+        self.begins: list[int] = [0]  # the same for beginnings
         self.loose: list[bool] = [False]
         for term in self.terms:
-            node, loose = 0, not term.beginning and len(term.text) >= self.least
+            node, loose = 0, len(term.text) >= self.least
             for letter in term.text:
                 if letter not in self.children[node]:
                     self.children[node][letter] = len(self.children)
                     self.children.append({})
-                    self.whole.append(0), self.begins.append(False), self.loose.append(False)
+                    self.whole.append(0), self.begins.append(0), self.loose.append(False)
                 node = self.children[node][letter]
                 self.loose[node] |= loose
-            self.begins[node] |= term.beginning
-            self.whole[node] = max(self.whole[node], 0 if term.beginning else 1 + loose)
+            ends = self.begins if term.beginning else self.whole
+            ends[node] = max(ends[node], 1 + loose)
         self.start = self._closed({0: 0})
 
     def __getstate__(self):
@@ -81,8 +82,10 @@ class Automaton:
                     queue.append(child)
         return tuple(sorted(reach.items()))
 
-    def _next(self, state: tuple, letter: str) -> tuple:
+    def _next(self, state: tuple, letter: str) -> tuple[tuple, int | None]:
+        """The state after a letter, and the edits of the nearest beginning that the letter ends."""
         reach: dict[int, int] = {}
+        begun = [spent for node, spent in state if self.begins[self.children[node].get(letter, 0)] > (spent > 0)]
         for node, spent in state:
             options = [(self.children[node][letter], spent)] if letter in self.children[node] else []
             if spent < self.edits:
@@ -91,22 +94,22 @@ class Automaton:
             for to, cost in options:
                 if reach.get(to, 99) > cost:
                     reach[to] = cost
-        return self._closed(reach)
+        return self._closed(reach), min(begun, default=None)
 
     def distance(self, word: str) -> int | None:
         """The edits between the word and the nearest term, or None beyond the limit."""
-        state, begun = self.start, None
+        state, found = self.start, []
         for letter in word:
             key = (state, letter)
-            state = self._moves.get(key)
-            if state is None:
-                state = self._moves[key] = self._next(*key)
+            move = self._moves.get(key)
+            if move is None:
+                move = self._moves[key] = self._next(*key)
+            state, begun = move
+            if begun is not None:
+                found.append(begun)
             if not state:
-                return begun
-            if begun is None and any(spent == 0 and self.begins[node] for node, spent in state):
-                begun = 0
-        ends = [spent for node, spent in state if self.whole[node] > (spent > 0)]
-        return min(ends) if ends and begun is None else begun
+                break
+        return min(found + [spent for node, spent in state if self.whole[node] > (spent > 0)], default=None)
 
 
 @dataclass
