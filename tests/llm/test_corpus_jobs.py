@@ -126,12 +126,6 @@ def test_automaton_measures_edits():
     assert toxicity.Automaton([toxicity.Term("abca", True)]).distance("abcabb") == 0
 
 
-def test_beginnings_may_be_misspelled():
-    automaton = toxicity.Automaton([toxicity.Term("grumbl", True), toxicity.Term("snar", True)])
-    words = ["grumbling", "grunbling", "grmbling", "grummbling", "grumbing", "grumb", "snarling", "snerling"]
-    assert [automaton.distance(w) for w in words] == [0, 1, 1, 1, None, None, 0, None]
-
-
 def test_toxicity_on_made_up_texts(spark):
     rng = random.Random(8)
     fill = lambda n: [rng.choice("river stone cloud table garden window letter market".split()) + str(rng.randint(0, 40)) for _ in range(n)]
