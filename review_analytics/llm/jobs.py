@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import (decontamination, jaccard_join, kneser_ney, language_id, personal_data, quality_rules, secret_scan,
-               source_mixing, token_files, toxicity)
+               source_mixing, token_files, tokenizer_alignment, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -103,3 +103,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of every document: those that share 85 % of their four-word n-grams, directly or in steps."""
     return jaccard_join.jaccard_components(_table(spark, folder, "documents"), k=4, percent=85)
+
+
+def tokenizer_correspondence(spark: SparkSession, folder: str, first: str | None = None, second: str | None = None) -> DataFrame:
+    """How every document's tokens under two tokenizers correspond, with a checksum of the groups."""
+    first = first or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    second = second or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = tokenizer_alignment.align_tokenizers(_table(spark, folder, "documents"), first, second)
+    return found.select("doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links",
+                        "n_best", "count_sum",
+                        F.when(F.col("n_first") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))
