@@ -16,7 +16,6 @@ import functools
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +27,15 @@ from . import shared_files
 from .tables import written
 from .words import text_slices
 
-#: Characters tokenized in one piece; the tokenizers' own results take far more memory than the ids.
-PIECE = 20_000
+#: Words tokenized in one call; the tokenizers' own results take far more memory than the ids.
+WORDS_AT_ONCE = 2_000
+#: Words whose ids a worker remembers before it starts anew, and the longest of them in characters.
+REMEMBERED_WORDS, LONGEST_WORD = 500_000, 100
 #: Links that a task gathers before it adds up equal ones.
 GATHERED_LINKS = 4_000_000
 #: Files that the counts are cut into, by the second tokenizer's id.
 CUTS = 64
-_SPLIT = re.compile(r"(?<=\w) (?=\w)")
+_SPLIT = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
 
 
 def _byte_characters() -> dict[str, int]:
@@ -83,35 +84,56 @@ def _tokenizer(path: str) -> ByteTokenizer | PieceTokenizer:
     return (ByteTokenizer if path.endswith(".json") else PieceTokenizer)(path)
 
 
-def pieces_of(text: str) -> list[str]:
-    """The text cut at single spaces between words, about every PIECE characters.
+class WordIds:
+    """Both tokenizers' ids of whole texts; each distinct word is tokenized once and remembered.
 
-    No token of either tokenizer reaches from a word over the space behind it, and both put a space
-    before what they get, so the pieces have the tokens of the whole text.
+    A text is cut at every space that follows another character.  No token of either tokenizer reaches
+    from a word over the space behind it, and both put a space before what they get, so the words
+    have the tokens of the whole text.
     """
-    pieces, at = [], 0
-    while len(text) - at > PIECE and (cut := _SPLIT.search(text, at + PIECE)):
-        pieces.append(text[at : cut.start()])
-        at = cut.end()
-    return [*pieces, text[at:]]
+
+    def __init__(self, paths: tuple[str, str]):
+        self.tokenizers = [_tokenizer(p) for p in paths]
+        self.types = [_id_type(t) for t in self.tokenizers]
+        self.known: list[dict[str, bytes | None]] = [{}, {}]
+
+    def _learn(self, words: list[str]) -> None:
+        for tokenizer, dtype, known in zip(self.tokenizers, self.types, self.known):
+            for a in range(0, len(words), WORDS_AT_ONCE):
+                part = words[a : a + WORDS_AT_ONCE]
+                for word, ids in zip(part, tokenizer(part)):
+                    spelled = b"".join(map(tokenizer.tokens.__getitem__, ids)) == b" " + word.encode()
+                    known[word] = np.array(ids, dtype).tobytes() if spelled else None
+
+    def __call__(self, text: str) -> tuple[bytes, bytes]:
+        """The ids as bytes; none if either tokenizer's tokens don't spell the text."""
+        if not text:
+            return b"", b""
+        words = _SPLIT.split(text)
+        new = [w for w in set(words) if w not in self.known[1]]
+        if len(self.known[1]) + len(new) > REMEMBERED_WORDS:
+            self.known, new = [{}, {}], list(set(words))
+        self._learn(new)
+        ids = [list(map(known.__getitem__, words)) for known in self.known]
+        for word in new:
+            if len(word) > LONGEST_WORD:
+                for known in self.known:
+                    del known[word]
+        return (b"", b"") if any(None in own for own in ids) else tuple(map(b"".join, ids))
+
+
+@functools.lru_cache(1)
+def _word_ids(paths: tuple[str, str]) -> WordIds:
+    return WordIds(paths)
 
 
 def _encode(paths: tuple[str, str]) -> Callable:
-    """Both tokenizers' ids of each text as bytes; none if either's tokens don't spell the text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = [_tokenizer(p) for p in paths]
         for batch in batches:
             for rows, texts in text_slices(batch):
-                out = []
-                for text in texts.to_pylist():
-                    pieces = pieces_of(text)
-                    whole = b" " + text.encode("utf-8", "surrogatepass")
-                    ids = [list(chain.from_iterable(t(pieces[a : a + 50]) for a in range(0, len(pieces), 50))) for t in both]
-                    ids = [np.fromiter(chain.from_iterable(i), np.uint32) for i in ids]
-                    same = text and all(b"".join(map(t.tokens.__getitem__, i.tolist())) == whole for t, i in zip(both, ids))
-                    out.append([i.astype(_id_type(t)).tobytes() if same else b"" for t, i in zip(both, ids)])
+                ids = map(_word_ids(paths), texts.to_pylist())
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), *[pa.array(column, pa.binary()) for column in zip(*out)]], ["doc_id", "first", "second"])
+                    [rows.column(0), *[pa.array(column, pa.binary()) for column in zip(*ids)]], ["doc_id", "first", "second"])
     return run
 
 
