@@ -11,17 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (decontamination, jaccard_join, kneser_ney, language_id, personal_data, quality_rules, secret_scan,
-               source_mixing, token_files, tokenizer_alignment, toxicity)
+from . import (decontamination, jaccard_join, kneser_ney, language_id, personal_data, quality_model, quality_rules,
+               secret_scan, source_mixing, token_files, tokenizer_alignment, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _held_out(remainder: int) -> Column:
-    """One document in five, the same ones in every run."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == remainder, F.lit(False))
+def _held_out(remainder: int, parts: int = 5) -> Column:
+    """One document in five, or another number of parts; the same ones in every run."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == remainder, F.lit(False))
 
 
 def _span_columns(spans: str, base: tuple[str, ...]) -> list[Column]:
@@ -105,6 +105,15 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_join.jaccard_components(_table(spark, folder, "documents"), k=4, percent=85)
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How good every document is likely to be, learned from the labelled ones that aren't held out."""
+    docs, held_out = _table(spark, folder, "documents"), _held_out(2, parts=4)
+    model = quality_model.train(docs, _table(spark, folder, "labels").where(~held_out))
+    return quality_model.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
+        "n_passages", "first_word")
+
+
 def tokenizer_correspondence(spark: SparkSession, folder: str, first: str | None = None, second: str | None = None) -> DataFrame:
     """How every document's tokens under two tokenizers correspond, with a checksum of the groups."""
     first = first or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
