@@ -153,7 +153,9 @@ def train(docs: DataFrame, labels: DataFrame, texts_per_label: int = 3000, passa
     chance = F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1 << 30)) / (1 << 30)
     part = F.element_at(F.create_map(*[F.lit(x) for r in counts or [{"label": 0, "count": 1}]
                                        for x in (r["label"], texts_per_label / r["count"])]), F.col("label"))
-    sample = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(labels.where(chance < part), "doc_id")
+    # the limit is never reached; it proves that the picked rows are few enough to be sent to every task
+    picked = F.broadcast(labels.where(chance < part).limit(4 * texts_per_label))
+    sample = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(picked, "doc_id")
     rows = sorted(sample.select("doc_id", "label", "text").mapInArrow(
         _describe(passages_per_text), "doc_id long, label int, passages binary").collect())
     bags = [np.frombuffer(r.passages, np.float32).reshape(-1, FEATURES) for r in rows]

@@ -16,6 +16,7 @@ import functools
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,7 @@ GATHERED_LINKS = 4_000_000
 #: Files that the counts are cut into, by the second tokenizer's id.
 CUTS = 64
 _SPLIT = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
+_IN_WHITE_SPACE = re.compile(r"\s \s")
 
 
 def _byte_characters() -> dict[str, int]:
@@ -84,13 +86,19 @@ def _tokenizer(path: str) -> ByteTokenizer | PieceTokenizer:
     return (ByteTokenizer if path.endswith(".json") else PieceTokenizer)(path)
 
 
-class WordIds:
-    """Both tokenizers' ids of whole texts; each distinct word is tokenized once and remembered.
+def split_words(text: str) -> list[str]:
+    """The text cut at spaces, so that the words have the tokens of the whole text.
 
-    A text is cut at every space that follows another character.  No token of either tokenizer reaches
-    from a word over the space behind it, and both put a space before what they get, so the words
-    have the tokens of the whole text.
+    No token of either tokenizer reaches from a word over the space behind it, and both put a space
+    before what they get.  Spaces that follow white space may be part of a token with it.
     """
+    if "  " in text or text[:1] == " " or text[-1:] == " " or _IN_WHITE_SPACE.search(text):
+        return _SPLIT.split(text)
+    return text.split(" ")
+
+
+class WordIds:
+    """Both tokenizers' ids of whole texts; each distinct word is tokenized once and remembered."""
 
     def __init__(self, paths: tuple[str, str]):
         self.tokenizers = [_tokenizer(p) for p in paths]
@@ -101,25 +109,32 @@ class WordIds:
         for tokenizer, dtype, known in zip(self.tokenizers, self.types, self.known):
             for a in range(0, len(words), WORDS_AT_ONCE):
                 part = words[a : a + WORDS_AT_ONCE]
-                for word, ids in zip(part, tokenizer(part)):
-                    spelled = b"".join(map(tokenizer.tokens.__getitem__, ids)) == b" " + word.encode()
-                    known[word] = np.array(ids, dtype).tobytes() if spelled else None
-
-    def __call__(self, text: str) -> tuple[bytes, bytes]:
-        """The ids as bytes; none if either tokenizer's tokens don't spell the text."""
-        if not text:
-            return b"", b""
-        words = _SPLIT.split(text)
-        new = [w for w in set(words) if w not in self.known[1]]
+                found = tokenizer(part)
+                ids = np.fromiter(chain.from_iterable(found), dtype).tobytes()
+                at = 0
+                for word, own in zip(part, found):
+                    spelled = b"".join(map(tokenizer.tokens.__getitem__, own)) == b" " + word.encode()
+                    end = at + len(own) * dtype.itemsize
+                    known[word] = ids[at:end] if spelled else None
+                    at = end
+
+    def __call__(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
+        """Each text's ids as bytes; none if either tokenizer's tokens don't spell the text."""
+        texts = [split_words(t) if t else [] for t in texts]
+        words = set().union(*texts)
+        new = [w for w in words if w not in self.known[1]]
         if len(self.known[1]) + len(new) > REMEMBERED_WORDS:
-            self.known, new = [{}, {}], list(set(words))
+            self.known, new = [{}, {}], list(words)
         self._learn(new)
-        ids = [list(map(known.__getitem__, words)) for known in self.known]
+        out = []
+        for text in texts:
+            ids = [list(map(known.__getitem__, text)) for known in self.known]
+            out.append((b"", b"") if any(None in own for own in ids) else tuple(map(b"".join, ids)))
         for word in new:
             if len(word) > LONGEST_WORD:
                 for known in self.known:
                     del known[word]
-        return (b"", b"") if any(None in own for own in ids) else tuple(map(b"".join, ids))
+        return out
 
 
 @functools.lru_cache(1)
@@ -131,14 +146,14 @@ def _encode(paths: tuple[str, str]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in text_slices(batch):
-                ids = map(_word_ids(paths), texts.to_pylist())
+                ids = _word_ids(paths)(texts.to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), *[pa.array(column, pa.binary()) for column in zip(*ids)]], ["doc_id", "first", "second"])
     return run
 
 
-def _id_type(tokenizer: ByteTokenizer | PieceTokenizer) -> type:
-    return np.uint16 if len(tokenizer.tokens) <= 1 << 16 else np.uint32
+def _id_type(tokenizer: ByteTokenizer | PieceTokenizer) -> np.dtype:
+    return np.dtype(np.uint16 if len(tokenizer.tokens) <= 1 << 16 else np.uint32)
 
 
 def gallop(sought: np.ndarray, among: np.ndarray, guess: np.ndarray) -> np.ndarray:
@@ -224,7 +239,7 @@ def write_groups(ids: tuple[np.ndarray, np.ndarray], vocabularies: tuple[int, in
 
 def _aligned(batches: Iterator[pa.RecordBatch], paths: tuple[str, str]) -> Iterator[tuple]:
     """Slices of rows with both lists of ids and their alignment."""
-    types = [np.dtype(_id_type(_tokenizer(p))) for p in paths]
+    types = [_id_type(_tokenizer(p)) for p in paths]
     sizes = [np.array([len(t) for t in _tokenizer(p).tokens]) for p in paths]
     for batch in batches:
         for rows, _ in text_slices(batch, "first"):

@@ -57,20 +57,20 @@ def test_an_empty_table_gives_no_rows(spark, tokenizers):
     assert alignment.align_tokenizers(docs, *tokenizers).count() == 0
 
 
-@settings(max_examples=200, deadline=None)
+@settings(max_examples=1000, deadline=None)
 @given(text=st.text(st.sampled_from("ab'sé1,日🙂 \n\t\u00a0\u2003\u001c "), min_size=1, max_size=40))
 def test_words_have_the_tokens_of_the_whole_text(tokenizers, text):
-    ids = alignment._word_ids(tokenizers)(text)
+    [ids] = alignment._word_ids(tokenizers)([text])
     for own, path in zip(ids, tokenizers):
         assert np.frombuffer(own, np.uint16).tolist() == alignment._tokenizer(path)([text])[0]
 
 
 def test_forgetting_words_changes_nothing(tokenizers, monkeypatch):
     texts = ["one two three", "four " + "x" * 500, "one four  two", "five six seven eight"]
-    before = [alignment.WordIds(tokenizers)(t) for t in texts]
+    before = alignment.WordIds(tokenizers)(texts)
     monkeypatch.setattr(alignment, "REMEMBERED_WORDS", 4)
     encoder = alignment.WordIds(tokenizers)
-    assert [encoder(t) for t in texts] == before
+    assert [encoder([t])[0] for t in texts] == before
 
 
 @settings(max_examples=200, deadline=None)
