@@ -35,6 +35,24 @@ def every_slice() -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1)))
 
 
+def spread_join(left: DataFrame, right: DataFrame, key: str, member: str, rows_per_slice: int = 1_000_000) -> DataFrame:
+    """``left`` joined to ``right`` on ``key``, with the pairs of one key spread over several tasks.
+
+    A key with many rows on both sides makes as many pairs as their numbers multiplied.  Its rows of
+    ``right`` are cut by ``member`` into slices of about ``rows_per_slice`` pairs, and its rows of
+    ``left`` go to each slice.  Other keys are joined as usual.
+    """
+    count = F.count(F.lit(1))
+    pairs = F.col("_left") * F.col("_right")
+    slices = (left.groupBy(key).agg(count.alias("_left")).join(right.groupBy(key).agg(count.alias("_right")), key)
+              .where(pairs > rows_per_slice)
+              .select(key, F.least(F.ceil(pairs / rows_per_slice), F.col("_right")).alias("_slices")))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("_slices", F.lit(1)) - 1))
+    one = F.pmod(F.xxhash64(member), F.coalesce("_slices", F.lit(1)))
+    return (left.join(slices, key, "left").withColumn("_slice", every).drop("_slices")
+            .join(right.join(slices, key, "left").withColumn("_slice", one).drop("_slices"), [key, "_slice"]).drop("_slice"))
+
+
 def with_group_size(df: DataFrame, group: str, member: str, name: str) -> DataFrame:
     """Adds the number of rows that share a row's ``group``.
 

@@ -338,8 +338,8 @@ def reviewer_sessions(reviews: DataFrame, gap_seconds: int = 86_400) -> DataFram
     """
     dated = (reviews.where(F.col("review_date").isNotNull()).select("review_id", "user_id", "business_id", "review_date")
              .distinct().select("user_id", "business_id", review_time().alias("at")))
-    # a window ends just before its last time plus the gap, and times are whole seconds
-    burst = F.session_window("at", f"{gap_seconds + 1} seconds").alias("burst")
+    # windows that only touch are joined too
+    burst = F.session_window("at", f"{gap_seconds} seconds").alias("burst")
     found = dated.groupBy("user_id", burst).agg(
         F.min("at").alias("session_start"), F.max("at").alias("session_end"), F.count(F.lit(1)).alias("n_reviews"),
         F.size(F.collect_set("business_id")).cast("long").alias("n_businesses"))

@@ -316,3 +316,28 @@ SELECT business_id, count(*) AS n_reviewers, count(*) FILTER (WHERE n > 1) AS n_
 FROM p GROUP BY business_id
 """
 
+
+
+def reviewer_retention(reviews: DataFrame) -> DataFrame:
+    """Of the reviewers who started in a UTC year, how many reviewed in it and in each later year.
+
+    Each reviewer is reduced to the set of their years first; the smallest is their cohort.  Undated
+    reviews are left out.  Returns cohort_year, year, n_cohort, n_active and active_share.
+    """
+    years = (reviews.where(F.col("review_date").isNotNull()).groupBy("user_id")
+             .agg(F.collect_set(calendar_year()).alias("years")))
+    active = (years.select(F.array_min("years").alias("cohort_year"), F.explode("years").alias("year"))
+              .groupBy("cohort_year", "year").agg(F.count(F.lit(1)).alias("n_active")))
+    # the window is over one row per year
+    cohort = F.first("n_active").over(Window.partitionBy("cohort_year").orderBy("year"))
+    return active.select("cohort_year", "year", cohort.alias("n_cohort"), "n_active").withColumn(
+        "active_share", F.col("n_active") / F.col("n_cohort"))
+
+
+REVIEWER_RETENTION_SQL = f"""
+WITH y AS (SELECT DISTINCT user_id, year({_SQL_TIME}) AS year FROM reviews WHERE review_date IS NOT NULL),
+c AS (SELECT user_id, min(year) AS cohort_year FROM y GROUP BY 1),
+n AS (SELECT cohort_year, count(*) AS n_cohort FROM c GROUP BY 1)
+SELECT cohort_year, year, any_value(n_cohort) AS n_cohort, count(*) AS n_active, count(*) / any_value(n_cohort) AS active_share
+FROM y JOIN c USING (user_id) JOIN n USING (cohort_year) GROUP BY 1, 2
+"""

@@ -7,15 +7,18 @@ checkpoint root (``spark.checkpoint.dir``) and return what they read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import businesses as biz
-from ..operators import graph, graph_algorithms, joins, learning, sketches, validation
+from ..operators import (competitors, friends, graph, graph_algorithms, joins, learning, ratings, recommendations,
+                         sketches, validation)
 from ..operators import reviews as rev
 from ..session import scratch_folder
 from ..sources import delivered
 from ..sources.sinks import read_csv, read_lines, write_csv, write_lines, result_lines
-from ..sources.tables import (load_businesses, load_friendships, load_reviews,
+from ..sources.tables import (load_businesses, load_friendships, load_rated_reviews, load_reviews,
                               load_source_lines)
 from . import ingest, preview, reports
 
@@ -399,6 +402,55 @@ def business_stars_from_reviews(spark: SparkSession, folder: str) -> DataFrame:
                                                 load_businesses(spark, folder))
 
 
+def review_stars_from_text(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.review_stars_from_text(load_rated_reviews(spark, folder))
+
+
+def recommend_businesses(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each user's recommendations, and how well the same method predicts later ratings.
+
+    The tables ``recommendations``, ``later_ratings`` and ``errors`` go to a new folder; the first is
+    returned, and the errors are logged.
+    """
+    rated = load_rated_reviews(spark, folder)
+    place = scratch_folder(spark, "recommend-businesses")
+    checked = recommendations.check_on_later_ratings(rated)
+    checked.write.parquet(f"{place}/later_ratings")
+    recommendations.prediction_errors(spark.read.schema(checked.schema).parquet(f"{place}/later_ratings")).write.parquet(f"{place}/errors")
+    errors = spark.read.parquet(f"{place}/errors").first()
+    logging.getLogger(__name__).info("%s later ratings: root-mean-square error %s, of the mean %s; tables in %s",
+                                     errors.n_ratings, errors.error, errors.error_of_mean, place)
+    best = recommendations.recommend_businesses(rated, load_businesses(spark, folder))
+    best.write.parquet(f"{place}/recommendations")
+    return spark.read.schema(best.schema).parquet(f"{place}/recommendations")
+
+
+# Ratings, friends and places -------------------------------------------------------
+
+def reviewer_rating_bias(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.reviewer_rating_bias(load_rated_reviews(spark, folder))
+
+
+def business_rating_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.business_rating_trends(load_rated_reviews(spark, folder))
+
+
+def reviewer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return rev.reviewer_retention(load_reviews(spark, folder))
+
+
+def friend_suggestions(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return friends.friend_suggestions(load_friendships(spark, folder), k)
+
+
+def friend_led_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return friends.friend_led_reviews(load_reviews(spark, folder), load_friendships(spark, folder))
+
+
+def nearby_competitors(spark: SparkSession, folder: str, km: float = 1.0) -> DataFrame:
+    return competitors.nearby_competitors(load_businesses(spark, folder), km)
+
+
 def business_location_clusters(spark: SparkSession, folder: str, k: int = 30) -> DataFrame:
     return learning.business_location_clusters(load_businesses(spark, folder), k)
 

@@ -36,6 +36,8 @@ REVIEW_SCHEMA = T.StructType([
     T.StructField("review_date", T.DoubleType()),
 ])
 
+RATED_REVIEW_SCHEMA = T.StructType([*REVIEW_SCHEMA.fields, T.StructField("stars", T.IntegerType())])
+
 FRIENDSHIP_SCHEMA = T.StructType([
     T.StructField("src_user_id", T.StringType()),
     T.StructField("dst_user_id", T.StringType()),
@@ -50,6 +52,7 @@ SOURCE_LINE_SCHEMA = T.StructType([
 SCHEMAS = {
     "businesses": BUSINESS_SCHEMA,
     "reviews": REVIEW_SCHEMA,
+    "rated_reviews": RATED_REVIEW_SCHEMA,
     "friendships": FRIENDSHIP_SCHEMA,
     "source_lines": SOURCE_LINE_SCHEMA,
 }
@@ -72,6 +75,10 @@ def load_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "reviews")
 
 
+def load_rated_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return load_table(spark, folder, "rated_reviews")
+
+
 def load_friendships(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "friendships")
 

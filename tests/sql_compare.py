@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["businesses", "reviews", "friendships", "source_lines"]
+TABLES = ["businesses", "reviews", "friendships", "source_lines", "rated_reviews"]
 
 
 def duckdb_rows(folder: str, sql: str) -> pd.DataFrame:
