@@ -150,12 +150,19 @@ def _how_many(counts: np.ndarray) -> list[int]:
     return [int((counts == n).sum()) for n in (1, 2, 3, 4)] + [len(counts), int(counts.sum())]
 
 
+def _once(width: int) -> np.ndarray:
+    """What most keys hold: they occur once, and as a context one thing follows, once."""
+    return np.array([1, 1, 0, 0, 1, 1][:width])
+
+
 def _write(folder: str, cut: int, name: str, keys: np.ndarray, values: np.ndarray) -> None:
-    """Keys and their values: in files of one byte a value, and for rows that need more, of eight."""
+    """Keys and their values: files of keys alone for what occurs once, else of one byte a value, or of eight."""
     values = values.reshape(len(keys), -1)
+    once = (values == _once(values.shape[1])).all(axis=1)
     large = (values > 255).any(axis=1)
-    for kind, rows, dtype in ("", ~large, np.uint8), ("-large", large, np.int64):
-        for part, content in (f"{name}{kind}", keys[rows]), (f"{name}{kind}-counts", values[rows].astype(dtype)):
+    for kind, rows, dtype in ("-once", once, None), ("", ~large & ~once, np.uint8), ("-large", large, np.int64):
+        parts = [(f"{name}{kind}", keys[rows])] + ([(f"{name}{kind}-counts", values[rows].astype(dtype))] if dtype else [])
+        for part, content in parts:
             with shared_files.create(f"{folder}/{part}-{cut}") as file:
                 file.write(content.tobytes())
 
@@ -260,12 +267,15 @@ class WordModel:
             cut = int(cuts[a])
             if cut not in there:
                 continue
-            for kind, dtype in ("", np.uint8), ("-large", np.int64):
+            left = np.arange(a, b)
+            for kind, dtype in ("-once", None), ("", np.uint8), ("-large", np.int64):
                 known = self._file(f"{name}{kind}", cut, np.uint64)
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, keys[a:b]), len(known) - 1)
-                    found = np.flatnonzero(known[at] == keys[a:b])
-                    out[a + found] = self._file(f"{name}{kind}-counts", cut, dtype).reshape(-1, width)[at[found]]
+                if len(known) and len(left):
+                    at = np.minimum(np.searchsorted(known, keys[left]), len(known) - 1)
+                    hit = known[at] == keys[left]
+                    out[left[hit]] = (self._file(f"{name}{kind}-counts", cut, dtype).reshape(-1, width)[at[hit]] if dtype
+                                      else _once(width))
+                    left = left[~hit]
         return out
 
     def _context_sums(self, contexts: np.ndarray) -> np.ndarray:
@@ -349,7 +359,7 @@ def train(docs: DataFrame, folder: str | None = None, pairs_per_cut: int = 1_000
                      *({r.stats[0] for r in rows} for rows in (triples, pairs, words)))
 
 
-def score_texts(docs: DataFrame, model: PairModel) -> DataFrame:
+def score_texts(docs: DataFrame, model: WordModel) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score and score of every text.
 
     base_score takes each token by itself, with half a count added; score is the model's log10

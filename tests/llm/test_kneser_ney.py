@@ -91,6 +91,6 @@ def test_pairs_of_a_frequent_word_are_spread_over_the_cuts(spark):
     """Made-up texts in which every other word is the same: it begins half of the pairs and ends the others."""
     docs = spark.createDataFrame([(i, " ".join(f"the w{i}x{j}" for j in range(40))) for i in range(100)], "doc_id long, text string")
     model = kn.train(docs, pairs_per_cut=500)
-    sizes = [len(model._file("pairs", cut, "u8")) for cut in model.cuts]
+    sizes = [sum(len(model._file(f"pairs{kind}", cut, "u8")) for kind in ("-once", "", "-large")) for cut in model.cuts]
     # 16 cuts are 4 rows and 4 columns; where the word's row and column cross, a quarter of both meets
     assert model.bits == 4 and max(sizes) < 0.3 * sum(sizes)
