@@ -71,7 +71,8 @@ def exact_forms(text: str) -> list[tuple[int, int, int]]:
             found.append((start, 0, end))
         at = text.find("@", max(at + 1, end))
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        parts = [p.lstrip("0") or "0" for p in m[0].split(".")]
+        if all(len(p) <= 3 and int(p) <= 255 for p in parts):
             found.append((m.start(), 1, m.end()))
     for m in _CARD.finditer(text):
         digits = _digits(m[0])
