@@ -1,8 +1,8 @@
 """Find texts that contain test items, by greedy string tiling.
 
-Seeds are runs of ``seed_words`` words, compared by rolling hash.  Where a text and an item share
-seeds, the longest match is marked, then the longest of what is left, and so on.  The marked share
-of the item is its coverage.  Since every part is matched by itself, an item whose sentences were
+Seeds are runs of ``seed_words`` words, compared by rolling hash.  Where the seeds that a text and an
+item share could cover enough of the item, the longest match is marked, then the longest of what is
+left, and so on.  The marked share of the item is its coverage.  Since every part is matched by itself, an item whose sentences were
 put in another order is found as well.
 """
 
@@ -16,29 +16,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .tables import count_words
-from .words import find_words, text_slices
+from .words import find_words, rolling_hashes, text_slices
 
 SCHEMA = "doc_id long, item_id long, coverage double, tiles array<struct<text_at:long,item_at:long,words:long>>"
 
 
-def tile(item_at: np.ndarray, text_at: np.ndarray, seed: int) -> list[tuple[int, int, int]]:
+def tile(text: np.ndarray, item: np.ndarray, seed: int) -> list[tuple[int, int, int]]:
     """Longest matches first, none overlapping another: (place in text, place in item, words).
 
-    The arrays hold the places of equal seeds.  Seeds that follow each other in both make one match;
-    of equally long ones the first in the text is taken.
+    The arrays hold the words' hashes, with 0 where a match can't go on.  Each longest match is found by
+    Karp-Rabin: runs of one length are compared by rolling hash, and the length is searched for by
+    halves.  So texts that repeat themselves take no more memory than others.  Of equally long matches
+    the first in the text is taken, and of its places in the item the last.
     """
-    order = np.lexsort((text_at, text_at - item_at))
-    item_at, text_at = item_at[order], text_at[order]
-    tiles = []
-    while len(text_at):
-        begins = np.flatnonzero(np.concatenate([[True], (np.diff(text_at) != 1) | (np.diff(item_at) != 1)]))
-        lengths = np.diff(np.append(begins, len(text_at))) + seed - 1
-        longest = np.flatnonzero(lengths == lengths.max())
-        best = longest[np.argmin(text_at[begins[longest]])]
-        i, t, n = int(item_at[begins[best]]), int(text_at[begins[best]]), int(lengths[best])
-        tiles.append((t, i, n))
-        free = ((text_at + seed <= t) | (text_at >= t + n)) & ((item_at + seed <= i) | (item_at >= i + n))
-        item_at, text_at = item_at[free], text_at[free]
+    sides = [(hashes, hashes != 0) for hashes in (text, item)]
+    longest, tiles = min(len(text), len(item)), []
+
+    def match(n: int) -> tuple[int, int] | None:
+        (text_runs, text_at), (item_runs, item_at) = (rolling_hashes(hashes, free, n) for hashes, free in sides)
+        hits = np.flatnonzero(np.isin(text_runs, item_runs))
+        return (int(text_at[hits[0]]), int(item_at[item_runs == text_runs[hits[0]]][-1])) if len(hits) else None
+
+    while longest >= seed and (best := match(seed)):
+        low, high = seed, longest
+        while low < high:
+            middle = (low + high + 1) // 2
+            if found := match(middle):
+                low, best = middle, found
+            else:
+                high = middle - 1
+        longest = low
+        tiles.append((*best, low))
+        for (_, free), at in zip(sides, best):
+            free[at : at + low] = False
     return tiles
 
 
@@ -53,23 +63,40 @@ class ItemIndex:
         self.seed, self.ids, self.sizes = seed, np.array(item_ids, np.int64), np.diff(words.first)
         self.runs, self.item = runs[where], words.text_index[where]
         self.at = where - words.first[self.item]
+        self.words = np.split(words.hashes, words.first[1:-1])
 
-    def pairs(self, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """Texts and items with equal seeds, with the seeds' places in the item and in the text."""
+    def shared_seeds(self, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Texts and items with seeds in common: the seeds' places in the item, and the text's words.
+
+        A seed that a text repeats counts once.  Of the text only the words of such seeds are given; 0
+        stands for what lies between them.
+        """
         words = find_words(texts)
         runs, whole = words.runs(self.seed)
         low = np.searchsorted(self.runs, runs)
         hit = np.flatnonzero(whole & (self.runs[np.minimum(low, len(self.runs) - 1)] == runs)) if len(self.runs) else low[:0]
-        n = np.searchsorted(self.runs, runs[hit], "right") - low[hit]
-        seeds = np.repeat(low[hit] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        place = np.repeat(hit, n)
-        text, item = words.text_index[place], self.item[seeds]
+        near = np.zeros(len(words.start) + 1, np.int64)
+        np.add.at(near, hit, 1)
+        np.subtract.at(near, hit + self.seed, 1)
+        near = np.cumsum(near[:-1]) > 0
+        # one entry for each text and seed
+        own = np.unique(np.stack([words.text_index[hit], low[hit]]), axis=1)
+        n = np.searchsorted(self.runs, self.runs[own[1]], "right") - own[1]
+        seeds = np.repeat(own[1] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        text, item = np.repeat(own[0], n), self.item[seeds]
         order = np.lexsort((item, text))
-        place, text, item, at = place[order], text[order], item[order], self.at[seeds[order]]
+        text, item, at = text[order], item[order], self.at[seeds[order]]
         cuts = np.flatnonzero((np.diff(text) != 0) | (np.diff(item) != 0)) + 1
         for a, b in zip([0, *cuts], [*cuts, len(text)]):
             if b > a:
-                yield int(text[a]), int(item[a]), at[a:b], place[a:b] - words.first[text[a]]
+                inside = slice(words.first[text[a]], words.first[text[a] + 1])
+                yield int(text[a]), int(item[a]), at[a:b], np.where(near[inside], words.hashes[inside], 0)
+
+
+def compact(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes with one 0 in place of several in a row, and the places of all that are left."""
+    kept = np.flatnonzero((hashes != 0) | np.append(hashes[1:] != 0, False))
+    return hashes[kept], kept
 
 
 def _match(index: ItemIndex, coverage: float) -> Callable:
@@ -77,15 +104,16 @@ def _match(index: ItemIndex, coverage: float) -> Callable:
         for batch in batches:
             for rows, texts in text_slices(batch):
                 found = []
-                for text, item, item_at, text_at in index.pairs(texts):
+                for text, item, item_at, hashes in index.shared_seeds(texts):
                     need = coverage * index.sizes[item]
                     # tiles consist of seeds, so they can't cover more of the item than the seeds do
                     reach = np.zeros(index.sizes[item] + 1, np.int64)
-                    np.add.at(reach, np.unique(item_at), 1)
-                    np.subtract.at(reach, np.unique(item_at) + index.seed, 1)
+                    np.add.at(reach, item_at, 1)
+                    np.subtract.at(reach, item_at + index.seed, 1)
                     if np.count_nonzero(np.cumsum(reach[:-1])) < need:
                         continue
-                    tiles = tile(item_at, text_at, index.seed)
+                    hashes, place = compact(hashes)
+                    tiles = [(int(place[t]), i, n) for t, i, n in tile(hashes, index.words[item], index.seed)]
                     marked = sum(n for _, _, n in tiles)
                     if marked >= need:
                         found.append((rows.column(0)[text].as_py(), int(index.ids[item]), marked / int(index.sizes[item]),

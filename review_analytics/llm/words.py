@@ -47,6 +47,16 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
+def rolling_hashes(hashes: np.ndarray, free: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every ``n`` words in a row that are all free, and where each begins."""
+    if n > len(hashes):
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    used = np.concatenate([[0], np.cumsum(~free)])
+    at = np.flatnonzero(used[n:] == used[:-n])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers(_BASE, len(hashes))[: len(hashes)], dtype=np.uint64)])
+    return mix((sums[at + n] - sums[at]) * powers(_INVERSE, len(hashes) + 1)[at]), at
+
+
 @dataclass
 class Words:
     """The words of some texts: text i has words first[i] to first[i + 1]."""
