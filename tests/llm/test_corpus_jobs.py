@@ -87,8 +87,8 @@ def test_token_files_hold_the_tokenizers_ids(spark, real, by_word):
 def test_tiles_are_longest_first_and_apart():
     # item 0..9; the text has its second half before its first
     item, text = list(range(10)), [5, 6, 7, 8, 9, 99, 0, 1, 2, 3, 4, 5]
-    pairs = [(i, t) for i in range(8) for t in range(10) if item[i:i + 3] == text[t:t + 3]]
-    tiles = decontamination.tile(*map(np.array, zip(*pairs)), 3)
+    hashes = lambda words: np.array(words, np.uint64) + np.uint64(1)  # 0 stands for a gap
+    tiles = decontamination.tile(hashes(text), hashes(item), 3)
     assert tiles == [(6, 0, 6), (1, 6, 4)]
 
 
@@ -209,3 +209,27 @@ def test_rows_without_an_id_are_judged_too(spark):
     texts = lambda stage: {r.text for r in stage(spark, docs, folder).collect()}
     assert texts(corpus_pipeline.keep_one_of_each_group) == {words("a"), item, words("b")}
     assert texts(corpus_pipeline.drop_benchmark_leaks) == {words("a"), words("a") + " more", words("b")}
+
+
+def test_columns_named_like_the_measures_keep_their_values(spark):
+    """Made-up documents with columns that the quality rules use for their own results."""
+    import corpus_pipeline
+
+    words = "the of and to in is that for was river stone people bread walk morning house under garden water light".split()
+    text = " ".join(np.random.default_rng(1).choice(words, 300)) + "."
+    docs = spark.createDataFrame([(1, text, "src", "mine", -5), (2, "x", "src", "mine", -6)],
+                                 "doc_id long, text string, source string, kept string, n_words int")
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folder).cache()
+        assert {tuple(r) for r in docs.collect()} == {(1, text, "src", "mine", -5)}
+
+
+def test_rows_without_an_id_are_mixed_apart(spark):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(None, f"w{i} " * (1 + i % 7), "a") for i in range(300)], "doc_id long, text string, source string")
+    taken = corpus_pipeline.mix_by_source(spark, docs, "")
+    counts = {r.text: r["count"] for r in taken.groupBy("text").count().collect()}
+    # one source of all words shares 1.5 times as many
+    assert set(counts.values()) == {1, 2} and 0.4 < sum(n == 2 for n in counts.values()) / 300 < 0.6
