@@ -24,7 +24,9 @@ def _identified(docs: DataFrame) -> DataFrame:
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality_rules.judge_texts(docs).where("kept").select(*docs.columns)
+    # the documents' own columns stay apart from the measures, which may have the same names
+    whole = docs.select("text", F.struct(*docs.columns).alias("document"))
+    return quality_rules.judge_texts(whole).where("kept").select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,8 +48,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    copies = source_mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    taken = docs.join(copies.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id")))
+    named = _identified(docs)
+    sized = named.select(F.col("_id").alias("doc_id"), "text", "source")
+    copies = source_mixing.mix_sources(sized).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
+    taken = named.join(copies.where("_copies > 0"), "_id")
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)
 
 
