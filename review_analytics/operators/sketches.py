@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import category_tokens, decode_base64_text, text_length
-from .common import checkpointed, every_slice, pair_overlap, slice_of
+from .common import checkpointed, pair_overlap, spread_join
 from .graph import node_degrees
 
 
@@ -151,9 +151,8 @@ def similar_reviewers(reviews: DataFrame, threshold: float = 0.5, min_listings:
         F.col("bucket").isNotNull())
     shared = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("users")).where(F.col("users") > 1)
     buckets = checkpointed(keys.join(shared.select("bucket"), "bucket", "left_semi"))
-    candidates = (buckets.select("bucket", F.col("user_id").alias("user_a"), every_slice().alias("slice"))
-                  .join(buckets.select("bucket", F.col("user_id").alias("user_b"), slice_of("user_id").alias("slice")),
-                        ["bucket", "slice"])
+    candidates = (spread_join(buckets.select("bucket", F.col("user_id").alias("user_a")),
+                              buckets.select("bucket", F.col("user_id").alias("user_b")), "bucket", "user_b")
                   .where(F.col("user_a") < F.col("user_b")).select("user_a", "user_b").distinct())
     common = pair_overlap(candidates, "user_a", "user_b", kept, "user_id", "business_id")
     scored = (common

@@ -17,13 +17,19 @@ def result_lines(df: DataFrame, separator: str = "\t") -> DataFrame:
                                               for c in df.columns]).alias("line"))
 
 
+def _in_one_partition(df: DataFrame) -> DataFrame:
+    """All rows in one partition and in the same order; what makes them still runs in many tasks."""
+    return (df.withColumn("_place", F.monotonically_increasing_id()).repartition(1)
+            .sortWithinPartitions("_place").drop("_place"))
+
+
 def write_lines(lines: DataFrame, path: str, single_file: bool = True,
                 overwrite: bool = False) -> None:
     """Write a one-column text DataFrame; one part file unless told otherwise.
 
     An existing folder is an error unless ``overwrite`` is set.
     """
-    out = lines.coalesce(1) if single_file else lines
+    out = _in_one_partition(lines) if single_file else lines
     out.write.mode("overwrite" if overwrite else "errorifexists").text(path)
 
 
@@ -57,7 +63,7 @@ CSV_OPTIONS = {
 def write_csv(df: DataFrame, path: str, overwrite: bool = False, single_file: bool = False,
               header: bool = False) -> None:
     """Write a table as comma-separated part files, in parallel unless one file is asked for."""
-    out = df.coalesce(1) if single_file else df
+    out = _in_one_partition(df) if single_file else df
     (out.write.mode("overwrite" if overwrite else "errorifexists")
      .options(**CSV_OPTIONS).option("header", str(header).lower()).csv(path))
 

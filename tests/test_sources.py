@@ -185,3 +185,14 @@ def test_export_with_comma_separator_and_graph_report_lines(spark, scratch):
     part = [p for p in os.listdir(folder) if p.startswith("part-")][0]
     with open(os.path.join(folder, part)) as fh:
         assert fh.read().splitlines() == ["2.5\t2.0", "2.5\t2.0"]
+
+
+def test_one_file_keeps_the_order_and_the_tasks_before_it(spark, scratch):
+    ordered = spark.range(5000).selectExpr("id", "hash(id) h").orderBy("h")
+    want = [f"{r.id}\t{r.h}" for r in ordered.collect()]
+    path = os.path.join(scratch, "ordered")
+    sinks.write_result(ordered, path)
+    files = [f for f in os.listdir(path) if f.startswith("part-")]
+    assert len(files) == 1
+    with open(os.path.join(path, files[0])) as file:
+        assert file.read().splitlines() == want
