@@ -28,10 +28,11 @@ from . import shared_files
 from .tables import written
 from .words import text_slices
 
-#: Words tokenized in one call; the tokenizers' own results take far more memory than the ids.
-WORDS_AT_ONCE = 2_000
-#: Words whose ids a worker remembers before it starts anew, and the longest of them in characters.
-REMEMBERED_WORDS, LONGEST_WORD = 500_000, 100
+#: Words given to a tokenizer as one text, which costs half as much as each on its own, and such texts
+#: in one call; the tokenizers' own results take far more memory than the ids.
+WORDS_JOINED, GROUPS_AT_ONCE = 32, 64
+#: Words whose ids a worker remembers before it starts anew, and how many ids they may have.
+REMEMBERED_WORDS, REMEMBERED_IDS = 500_000, 4_000_000
 #: Links that a task gathers before it adds up equal ones.
 GATHERED_LINKS = 4_000_000
 #: Files that the counts are cut into, by the second tokenizer's id.
@@ -102,39 +103,75 @@ class WordIds:
 
     def __init__(self, paths: tuple[str, str]):
         self.tokenizers = [_tokenizer(p) for p in paths]
-        self.types = [_id_type(t) for t in self.tokenizers]
-        self.known: list[dict[str, bytes | None]] = [{}, {}]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.place: dict[str, int] = {}
+        self.spelled = np.zeros(0, bool)
+        # for each tokenizer the ids of all words in a row, and where each word's begin
+        self.ids = [np.zeros(0, _id_type(t)) for t in self.tokenizers]
+        self.first = [np.zeros(1, np.int64) for _ in self.tokenizers]
 
     def _learn(self, words: list[str]) -> None:
-        for tokenizer, dtype, known in zip(self.tokenizers, self.types, self.known):
-            for a in range(0, len(words), WORDS_AT_ONCE):
-                part = words[a : a + WORDS_AT_ONCE]
-                found = tokenizer(part)
-                ids = np.fromiter(chain.from_iterable(found), dtype).tobytes()
-                at = 0
-                for word, own in zip(part, found):
-                    spelled = b"".join(map(tokenizer.tokens.__getitem__, own)) == b" " + word.encode()
-                    end = at + len(own) * dtype.itemsize
-                    known[word] = ids[at:end] if spelled else None
-                    at = end
+        # a word that ends in white space may have other tokens when another word follows
+        alone = [w for w in words if not w or w[-1].isspace()]
+        apart = set(alone)
+        words = [w for w in words if w not in apart]
+        groups = [words[a : a + WORDS_JOINED] for a in range(0, len(words), WORDS_JOINED)] + [[w] for w in alone]
+        spelled = np.ones(len(words) + len(alone), bool)
+        for side, tokenizer in enumerate(self.tokenizers):
+            parts = []
+            for a in range(0, len(groups), GROUPS_AT_ONCE):
+                some = groups[a : a + GROUPS_AT_ONCE]
+                parts.append(_take_apart(tokenizer, some, tokenizer([" ".join(g) for g in some])))
+            counts, ids = map(np.concatenate, zip(*parts))
+            spelled &= counts > 0
+            self.ids[side] = np.concatenate([self.ids[side], ids])
+            self.first[side] = np.concatenate([self.first[side], self.first[side][-1] + np.cumsum(counts)])
+        self.place.update(zip(chain(words, alone), range(len(self.place), len(self.place) + len(spelled))))
+        self.spelled = np.concatenate([self.spelled, spelled])
 
     def __call__(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
         """Each text's ids as bytes; none if either tokenizer's tokens don't spell the text."""
         texts = [split_words(t) if t else [] for t in texts]
         words = set().union(*texts)
-        new = [w for w in words if w not in self.known[1]]
-        if len(self.known[1]) + len(new) > REMEMBERED_WORDS:
-            self.known, new = [{}, {}], list(words)
-        self._learn(new)
+        new = words.difference(self.place)
+        if len(self.place) + len(new) > REMEMBERED_WORDS or len(self.ids[0]) > REMEMBERED_IDS:
+            self._forget()
+            new = words
+        if new:
+            self._learn(list(new))
+        ends = np.cumsum([0, *map(len, texts)])
+        which = np.fromiter(map(self.place.__getitem__, chain.from_iterable(texts)), np.int64, ends[-1])
+        wrong = np.concatenate([[0], np.cumsum(~self.spelled[which])])[ends]
+        wrong = wrong[1:] > wrong[:-1]
         out = []
-        for text in texts:
-            ids = [list(map(known.__getitem__, text)) for known in self.known]
-            out.append((b"", b"") if any(None in own for own in ids) else tuple(map(b"".join, ids)))
-        for word in new:
-            if len(word) > LONGEST_WORD:
-                for known in self.known:
-                    del known[word]
-        return out
+        for ids, first in zip(self.ids, self.first):
+            begin, count = first[which], first[which + 1] - first[which]
+            to = np.concatenate([[0], np.cumsum(count)])
+            held = ids[np.repeat(begin - to[:-1], count) + np.arange(to[-1])].tobytes()
+            cuts = (to[ends] * ids.itemsize).tolist()
+            out.append([b"" if w else held[a:b] for w, a, b in zip(wrong, cuts, cuts[1:])])
+        return list(zip(*out))
+
+
+def _take_apart(tokenizer: ByteTokenizer | PieceTokenizer, groups: list[list[str]],
+                found: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """How many ids each word has, 0 if they don't spell it, and all ids; ``found`` has those of each group."""
+    words = list(chain.from_iterable(groups))
+    spelling = list(map(tokenizer.tokens.__getitem__, chain.from_iterable(found)))
+    if b"".join(spelling) == b" " + " ".join(words).encode():
+        ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        token_ends = np.cumsum(list(map(len, spelling)))
+        last = np.searchsorted(token_ends, ends)
+        if np.array_equal(token_ends[last], ends):
+            return np.diff(last, prepend=-1), np.fromiter(chain.from_iterable(found), _id_type(tokenizer))
+    if len(words) == 1:
+        return np.zeros(1, np.int64), np.zeros(0, _id_type(tokenizer))
+    if len(groups) == 1:
+        groups, found = [[w] for w in words], tokenizer(words)
+    parts = [_take_apart(tokenizer, [g], [f]) for g, f in zip(groups, found)]
+    return tuple(map(np.concatenate, zip(*parts)))
 
 
 @functools.lru_cache(1)
