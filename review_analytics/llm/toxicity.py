@@ -179,8 +179,9 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, most_te
     """Learn the lexicon and the scale of scores from the texts that ``labels`` marks.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1; null is left out).  At most
-    ``sample_rows`` labelled rows are used, picked by a hash of doc_id.  Without toxic texts every
-    score is low.
+    ``sample_rows`` labelled rows are used, picked by a hash of doc_id.  The lexicon's terms come from
+    the ``most_terms`` word beginnings that most toxic texts have, and the model knows up to ten times
+    as many harmless words that are spelled like a term.  Without toxic texts every score is low.
     """
     sample = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
     sample = F.broadcast(sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))

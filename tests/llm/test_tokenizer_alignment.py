@@ -65,6 +65,14 @@ def test_words_have_the_tokens_of_the_whole_text(tokenizers, text):
         assert np.frombuffer(own, np.uint16).tolist() == alignment._tokenizer(path)([text])[0]
 
 
+def test_a_word_that_cannot_be_spelled_leaves_its_neighbours_alone(tokenizers):
+    # all words are new and tokenized together; the second tokenizer takes U+2581 for a space
+    with_sign, plain, blank = alignment.WordIds(tokenizers)(["some \u2581fine words", "other words\n", ""])
+    assert with_sign == blank == (b"", b"")
+    for own, path in zip(plain, tokenizers):
+        assert np.frombuffer(own, np.uint16).tolist() == alignment._tokenizer(path)(["other words\n"])[0]
+
+
 def test_forgetting_words_changes_nothing(tokenizers, monkeypatch):
     texts = ["one two three", "four " + "x" * 500, "one four  two", "five six seven eight"]
     before = alignment.WordIds(tokenizers)(texts)
