@@ -4,11 +4,11 @@ Each text is the set of its distinct n-grams.  Two texts link when
 100 * |intersection| >= percent * |union|, and the result is the components of those links.
 
 1. Texts with the same set form one class; from here on a class is one set.
-2. Two linked sets share one of their rarest n-grams.  A set can miss at most ``_may_miss`` n-grams
-   of a partner, so of its ``_probed`` smallest n-grams by hash at least ``_surplus`` lie in the
-   partner too.  Of those, the rarest ones are enough to meet on: common passages don't count.
-   Sets that share such an n-gram, directly or through others, form a block, and every link lies
-   inside a block.  Most texts share none and are done.
+2. The n-grams of a set are dealt by hash into more parts than two linked sets can have differences,
+   so linked sets have a part in common.  Sets with an equal part, directly or through others, form a
+   block, and every link lies inside a block.  A part mixes a few n-grams from all over the text: a
+   passage that many texts share doesn't bring them together unless it is most of what they hold.
+   Most texts have no part in common with others and are done.
 3. Each block's sets go into one prefix tree, most frequent n-grams first.  A set walks down the
    tree once, adding up the overlap that all sets below a node have in common, and leaves out
    subtrees whose remaining length can't reach the threshold.  What is found joins the component
@@ -22,10 +22,11 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph_algorithms import smallest_reachable
@@ -33,28 +34,49 @@ from .tables import has_rows, written
 from .words import Words, find_words, mix, text_slices
 
 
-def _may_miss(n, percent: int):
-    """The most n-grams of a set of n that a linked set can lack: n - ceil(percent * n / 100)."""
-    return n - (percent * n + 99) // 100
+def _most_differences(a: int, b: int, percent: int) -> int:
+    """The most n-grams that only one of two linked sets of a and b n-grams can have."""
+    return (a + b) * (100 - percent) // (100 + percent)
 
 
-def _surplus(n):
-    return 1 + n // 10
+@cache
+def _size_levels(percent: int) -> tuple[np.ndarray, list[int]]:
+    """The largest set of each level of sizes, and into how many parts the level deals its sets.
 
-
-def _probed(n, percent: int):
-    """How many of its smallest n-grams a set of n looks for partners with; never more than n."""
-    return min(n, _may_miss(n, percent) + _surplus(n))
+    Two sets are compared at the level of the larger one.
+    """
+    largest = [4]
+    while largest[-1] < 1 << 40:
+        largest.append(largest[-1] * 3 // 2)
+    return np.array(largest), [2 + _most_differences(n, n, percent) * 5 // 4 for n in largest]
 
 
-def _left_out(n: Column, percent: int) -> Column:
-    """How many of the shared probed n-grams, the most frequent, a set of n needn't meet on.
+def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a set, given as sorted hashes, of which it has one in common with every set it links with.
 
-    It is one less than what the probed n-grams of a set and of its smallest possible partner
-    must have in common.
+    Of a level's parts at most ``differ`` are unequal in two linked sets.  So a set can leave out its
+    smallest parts, which say least, as long as ``differ`` + 1 stay, not counting parts without an n-gram:
+    the largest part that both have is among what stays.  Only where empty parts may be all that is equal
+    do they count as a key too.  Equal sets need no key.
     """
-    smallest = F.floor((n * percent + 99) / 100)
-    return F.least(F.floor(smallest / 10), smallest - 1)
+    n = len(grams)
+    largest, parts_at = _size_levels(percent)
+    most = n * 100 // percent
+    keys = [np.zeros(0, np.uint64)]
+    for level in range(int(np.searchsorted(largest, n)), int(np.searchsorted(largest, most)) + 1):
+        differ = _most_differences(n, min(most, int(largest[level])), percent)
+        if n == 0 or differ == 0:
+            continue
+        parts = parts_at[level]
+        part = ((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+        first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+        spare = len(first) - differ - 1
+        name = np.uint64(level << 40)
+        by_size = np.argsort(np.diff(first, append=n), kind="stable")
+        keys.append(mix(np.add.reduceat(mix(grams), first) + mix(part[first] + name))[by_size[max(spare, 0):]])
+        if spare < 0:
+            keys.append(mix(np.array([level + 1], np.uint64)))
+    return np.concatenate(keys)
 
 
 def ngram_sets(words: Words, k: int) -> list[np.ndarray]:
@@ -87,7 +109,7 @@ def _signatures(k: int, percent: int):
                 for key, grams in zip(keys, sets):
                     new = len(grams) > 0 and key not in seen
                     seen.add(key)
-                    probes.append(grams[: _probed(len(grams), percent)].view(np.int64) if new else None)
+                    probes.append(part_keys(grams, percent).view(np.int64) if new else None)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.int64()),
                      pa.array(probes, pa.list_(pa.int64()))], ["doc_id", "n", "set_key", "probes"])
@@ -229,21 +251,13 @@ def _search(k: int, percent: int):
 
 # The join ----------------------------------------------------------------------------
 
-def _blocks(sets: DataFrame, percent: int) -> DataFrame:
+def _blocks(sets: DataFrame) -> DataFrame:
     """(set_key, block) of the sets that may have a partner."""
-    probes = (sets.where(F.col("probes").isNotNull()).dropDuplicates(["set_key"])
-              .select("set_key", "n", F.explode("probes").alias("gram")))
-    shared = probes.groupBy("gram").agg(F.count(F.lit(1)).alias("sets")).where(F.col("sets") > 1)
-    rarest = (probes.join(shared, "gram").groupBy("set_key", "n")
-              .agg(F.sort_array(F.collect_list(F.struct("sets", "gram"))).alias("grams"))
-              .withColumn("keep", F.size("grams") - _left_out(F.col("n"), percent)).where(F.col("keep") > 0)
-              .select("set_key", F.explode(F.slice("grams", F.lit(1), F.col("keep").cast("int"))).alias("g"))
-              .select("set_key", F.col("g.gram").alias("gram")))
-    rarest = written(rarest, "rarest-ngrams")
-    first = rarest.groupBy("gram").agg(F.min("set_key").alias("b"), F.count(F.lit(1)).alias("sets"))
-    meet = rarest.join(first.where(F.col("sets") > 1), "gram")
-    return smallest_reachable(meet.select(F.col("set_key").alias("a"), "b").distinct()).select(
-        F.col("node").alias("set_key"), F.col("root").alias("block"))
+    probes = sets.select("set_key", F.explode("probes").alias("part"))
+    first = (probes.groupBy("part").agg(F.min("set_key").alias("b"), F.max("set_key").alias("last"))
+             .where(F.col("b") < F.col("last")).drop("last"))
+    meet = probes.join(first, "part").select(F.col("set_key").alias("a"), "b").distinct()
+    return smallest_reachable(meet).select(F.col("node").alias("set_key"), F.col("root").alias("block"))
 
 
 def jaccard_components(docs: DataFrame, k: int = 5, percent: int = 80, block_sets: int = 4000) -> DataFrame:
@@ -259,7 +273,7 @@ def jaccard_components(docs: DataFrame, k: int = 5, percent: int = 80, block_set
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = written(texts.mapInArrow(
         _signatures(k, percent), "doc_id long, n long, set_key long, probes array<long>"), "ngram-sets")
-    blocks = written(_blocks(sets, percent), "ngram-blocks")
+    blocks = written(_blocks(sets), "ngram-blocks")
     keys = sets.select("doc_id", "n", "set_key")
     places = (blocks.join(keys.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")), "set_key")
               .join(blocks.groupBy("block").agg(F.count(F.lit(1)).alias("size")), "block")

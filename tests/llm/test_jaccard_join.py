@@ -73,3 +73,29 @@ def test_tree_finds_every_linked_set():
         for j, b in enumerate(as_sets[:i]):
             if 100 * len(a & b) >= 60 * len(a | b):
                 assert label[i] == label[j]
+
+
+@pytest.mark.parametrize("percent", [30, 60, 80, 85])
+def test_linked_sets_have_a_key_in_common(percent):
+    rng = np.random.default_rng(percent)
+    numbers = lambda n: rng.integers(0, 1 << 64, n, np.uint64)
+    linked = 0
+    for _ in range(4000):
+        one = np.unique(numbers(rng.choice([2, 5, 7, 9, 14, 40, 90, 300])))
+        lost = rng.integers(0, len(one) * (100 - percent) // 100 + 1)
+        other = np.unique(np.concatenate([rng.permutation(one)[lost:], numbers(rng.integers(0, lost + 2))]))
+        common = len(np.intersect1d(one, other))
+        union = len(one) + len(other) - common
+        if common < union and 100 * common >= percent * union:
+            linked += 1
+            assert len(np.intersect1d(jj.part_keys(one, percent), jj.part_keys(other, percent)))
+    assert linked > 500
+
+
+def test_a_shared_passage_brings_no_texts_together():
+    rng = np.random.default_rng(1)
+    passage = rng.integers(0, 1 << 64, 30, np.uint64)
+    keys = [jj.part_keys(np.unique(np.concatenate([passage, rng.integers(0, 1 << 64, 120, np.uint64)])), 85)
+            for _ in range(200)]
+    _, texts = np.unique(np.concatenate([np.unique(k) for k in keys]), return_counts=True)
+    assert (texts > 1).sum() < 20
