@@ -5,7 +5,7 @@ A rating is a distinct review_id with 1 to 5 stars; rows with other stars or non
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import calendar_year
@@ -64,3 +64,50 @@ WITH r AS (SELECT DISTINCT review_id, business_id, stars, year(make_timestamp(CA
 y AS (SELECT business_id, year, count(*) AS n_ratings, avg(stars) AS mean_stars FROM r GROUP BY 1, 2)
 SELECT *, mean_stars - lag(mean_stars) OVER (PARTITION BY business_id ORDER BY year) AS change FROM y
 """
+
+
+def _earlier_ratings(dated: DataFrame, key: str, name: str) -> DataFrame:
+    """Per ``key`` and second with a rating: number and mean stars of the key's ratings before that second.
+
+    Seconds are summed up within their day and days within their key.  So one task puts in order the
+    seconds of one day or the days of one key, however many ratings the key has.
+    """
+    seconds = (dated.groupBy(key, "second").agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("total"))
+               .withColumn("day", F.floor(F.col("second") / 86400)))
+    days = seconds.groupBy(key, "day").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+
+    def before(column: str, order: str, *keys: str) -> Column:
+        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(column).over(earlier), F.lit(0))
+
+    days = days.select(key, "day", before("n", "day", key).alias("n_days"), before("total", "day", key).alias("total_days"))
+    summed = seconds.select(key, "second", "day", before("n", "second", key, "day").alias("n"),
+                            before("total", "second", key, "day").alias("total")).join(days, [key, "day"])
+    n = F.col("n") + F.col("n_days")
+    return summed.select(key, "second", n.alias(f"{name}_ratings"),
+                         F.when(n > 0, (F.col("total") + F.col("total_days")) / n).alias(f"{name}_stars"))
+
+
+def ratings_with_history(rated_reviews: DataFrame) -> DataFrame:
+    """Each dated rating with what was known just before it, to study or predict ratings without looking ahead.
+
+    Returns review_id, stars, and the number and mean stars of all ratings at earlier seconds: of the same
+    listing (business_ratings, business_stars) and by the same reviewer (user_ratings, user_stars).
+    Without any, the number is 0 and the mean null.
+    """
+    dated = (ratings(rated_reviews.where(F.col("review_date").isNotNull()), "business_id", "user_id", "review_date")
+             .withColumn("second", F.col("review_date").cast("long")))
+    return (dated.join(_earlier_ratings(dated, "business_id", "business"), ["business_id", "second"])
+            .join(_earlier_ratings(dated, "user_id", "user"), ["user_id", "second"])
+            .select("review_id", "stars", "business_ratings", "business_stars", "user_ratings", "user_stars"))
+
+
+RATINGS_WITH_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT review_id, user_id, business_id, stars, CAST(trunc(review_date) AS BIGINT) AS t
+           FROM rated_reviews WHERE stars BETWEEN 1 AND 5 AND review_date IS NOT NULL)
+SELECT review_id, stars, count(*) OVER b AS business_ratings, avg(stars) OVER b AS business_stars,
+       count(*) OVER u AS user_ratings, avg(stars) OVER u AS user_stars
+FROM r
+WINDOW b AS (PARTITION BY business_id ORDER BY t RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       u AS (PARTITION BY user_id ORDER BY t RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""

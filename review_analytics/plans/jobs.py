@@ -435,6 +435,10 @@ def business_rating_trends(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.business_rating_trends(load_rated_reviews(spark, folder))
 
 
+def ratings_with_history(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.ratings_with_history(load_rated_reviews(spark, folder))
+
+
 def reviewer_retention(spark: SparkSession, folder: str) -> DataFrame:
     return rev.reviewer_retention(load_reviews(spark, folder))
 
