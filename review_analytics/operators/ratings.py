@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.time import calendar_year
+from ..functions.time import calendar_year, review_time
 from .common import distinct_rows
 
 
@@ -96,7 +96,7 @@ def ratings_with_history(rated_reviews: DataFrame) -> DataFrame:
     Without any, the number is 0 and the mean null.
     """
     dated = (ratings(rated_reviews.where(F.col("review_date").isNotNull()), "business_id", "user_id", "review_date")
-             .withColumn("second", F.col("review_date").cast("long")))
+             .withColumn("second", F.unix_seconds(review_time())))
     return (dated.join(_earlier_ratings(dated, "business_id", "business"), ["business_id", "second"])
             .join(_earlier_ratings(dated, "user_id", "user"), ["user_id", "second"])
             .select("review_id", "stars", "business_ratings", "business_stars", "user_ratings", "user_stars"))
