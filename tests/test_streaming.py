@@ -41,6 +41,19 @@ def test_stream_counts_equal_batch(spark, sf001, scratch):
     assert rows(deg) == rows(graph.node_degrees(load_friendships(spark, sf001)))
 
 
+def _in_parts(df, folder, name):
+    """Write a table as a folder of several part files (the test's own input)."""
+    df.repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_stream_enriches_tables_in_parts(spark, sf001, scratch):
+    r, b = load_reviews(spark, sf001), load_businesses(spark, sf001)
+    folder = _in_parts(b, _in_parts(r, scratch, "reviews"), "businesses")
+    want = joins.enriched_reviews(r.dropDuplicates(["review_id"]), b.dropDuplicates(["business_id"]))
+    assert rows(jobs.stream_enriched_append(spark, folder)) == rows(want)
+
+
 def test_restart_resumes_without_loss_or_double_count(spark, sf001, scratch):
     r = load_reviews(spark, sf001)
     chunks = scratch + "/all"
