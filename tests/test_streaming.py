@@ -64,6 +64,11 @@ def test_stream_counts_years_of_a_table_in_parts(spark, sf001, scratch):
     assert rows(jobs.stream_reviews_per_year(spark, _in_parts(r, scratch, "reviews"))) == rows(rev.reviews_per_year(r))
 
 
+def test_stream_ranks_listings_of_a_table_in_parts(spark, sf001, scratch):
+    r = load_reviews(spark, sf001)
+    assert rows(jobs.stream_top_businesses(spark, _in_parts(r, scratch, "reviews"))) == rows(rev.top_businesses(r))
+
+
 def test_restart_resumes_without_loss_or_double_count(spark, sf001, scratch):
     r = load_reviews(spark, sf001)
     chunks = scratch + "/all"
