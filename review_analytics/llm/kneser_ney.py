@@ -156,15 +156,26 @@ def _once(width: int) -> np.ndarray:
 
 
 def _write(folder: str, cut: int, name: str, keys: np.ndarray, values: np.ndarray) -> None:
-    """Keys and their values: files of keys alone for what occurs once, else of one byte a value, or of eight."""
-    values = values.reshape(len(keys), -1)
+    """Keys and their values in one file: keys alone for what occurs once, else with values of one byte, or of eight."""
+    values = values if values.ndim == 2 else values[:, None]
     once = (values == _once(values.shape[1])).all(axis=1)
     large = (values > 255).any(axis=1)
-    for kind, rows, dtype in ("-once", once, None), ("", ~large & ~once, np.uint8), ("-large", large, np.int64):
-        parts = [(f"{name}{kind}", keys[rows])] + ([(f"{name}{kind}-counts", values[rows].astype(dtype))] if dtype else [])
-        for part, content in parts:
-            with shared_files.create(f"{folder}/{part}-{cut}") as file:
-                file.write(content.tobytes())
+    small = ~large & ~once
+    parts = [keys[once], keys[small], keys[large], values[large].astype(np.int64), values[small].astype(np.uint8)]
+    with shared_files.create(f"{folder}/{name}-{cut}") as file:
+        file.write(np.array([part.nbytes for part in parts], np.int64).tobytes())
+        for part in parts:
+            file.write(part.tobytes())
+
+
+#: The parts of a file, in their order; single bytes come last, so that the others are aligned.
+_PARTS = ["once", "", "large", "large-counts", "counts"]
+
+
+def _read(path: str) -> dict[str, np.ndarray]:
+    raw = shared_files.memory_map(path, np.uint8)
+    head = 8 * len(_PARTS)
+    return dict(zip(_PARTS, np.split(raw[head:], np.cumsum(raw[:head].view(np.int64))[:-1])))
 
 
 def _write_triples(folder: str, bits: int) -> Callable:
@@ -254,9 +265,10 @@ class WordModel:
         return self.__dict__ | {"_files": {}}
 
     def _file(self, name: str, cut: int, dtype) -> np.ndarray:
+        name, _, part = name.partition("-")
         if (name, cut) not in self._files:
-            self._files[name, cut] = shared_files.memory_map(f"{self.folder}/{name}-{cut}", dtype)
-        return self._files[name, cut]
+            self._files[name, cut] = _read(f"{self.folder}/{name}-{cut}")
+        return self._files[name, cut][part].view(dtype)
 
     def _look_up(self, keys: np.ndarray, name: str, there: set[int], width: int = 1, cuts: np.ndarray | None = None) -> np.ndarray:
         """What the files hold for ascending keys; 0 for unknown ones."""

@@ -1,10 +1,12 @@
 """The model of three words against a plain-Python one built from dictionaries."""
 
 import math
+import os
 import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from review_analytics.llm import kneser_ney as kn
@@ -94,3 +96,12 @@ def test_pairs_of_a_frequent_word_are_spread_over_the_cuts(spark):
     sizes = [sum(len(model._file(f"pairs{kind}", cut, "u8")) for kind in ("-once", "", "-large")) for cut in model.cuts]
     # 16 cuts are 4 rows and 4 columns; where the word's row and column cross, a quarter of both meets
     assert model.bits == 4 and max(sizes) < 0.3 * sum(sizes)
+
+
+def test_a_model_of_many_cuts_keeps_no_files_open(spark, scratch):
+    texts = [f"w{i} w{i * 7 % 50} w{i * 3 % 20} the end" for i in range(400)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    model = kn.train(docs, scratch, pairs_per_cut=40)
+    before = len(os.listdir("/dev/fd"))
+    model.score(pa.array(texts))
+    assert len(model.cuts) > 20 and len(os.listdir("/dev/fd")) == before
