@@ -8,7 +8,9 @@ Each text is the set of its distinct n-grams.  Two texts link when
    so linked sets have a part in common.  Sets with an equal part, directly or through others, form a
    block, and every link lies inside a block.  A part mixes a few n-grams from all over the text: a
    passage that many texts share doesn't bring them together unless it is most of what they hold.
-   Most texts have no part in common with others and are done.
+   Most texts have no part in common with others and are done.  In a large corpus, short passages
+   that many texts share still chain sets into wide blocks.  The sets of such a block are brought
+   together anew, by two parts at a time, which leaves blocks of texts that are really alike.
 3. Each block's sets go into one prefix tree, most frequent n-grams first.  A set walks down the
    tree once, adding up the overlap that all sets below a node have in common, and leaves out
    subtrees whose remaining length can't reach the threshold.  What is found joins the component
@@ -79,6 +81,50 @@ def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
+@cache
+def _close_levels(percent: int) -> tuple[np.ndarray, list[int]]:
+    """Like :func:`_size_levels`, in smaller steps and with more parts, for :func:`pair_keys`."""
+    largest = [4]
+    while largest[-1] < 1 << 40:
+        largest.append(max(largest[-1] + 1, largest[-1] * 6 // 5))
+    return np.array(largest), [2 + _most_differences(n, n, percent) * 3 // 2 for n in largest]
+
+
+def pair_keys(grams: np.ndarray, percent: int, row: int = 8) -> np.ndarray:
+    """Keys like those of :func:`part_keys`, each made of two parts, so that far fewer sets share one by chance.
+
+    The parts are laid out in rows.  Where two linked sets have more equal parts than there are rows, one
+    row holds two of them, and that pair is a key of both.  So a set needs its largest ``differ`` + rows + 1
+    parts.  One that has fewer pairs all it has, and its single parts are keys too.
+    """
+    n = len(grams)
+    largest, parts_at = _close_levels(percent)
+    most = n * 100 // percent
+    one, other = np.triu_indices(row, 1)
+    keys = [np.zeros(0, np.uint64)]
+    for level in range(int(np.searchsorted(largest, n)), int(np.searchsorted(largest, most)) + 1):
+        differ = _most_differences(n, min(most, int(largest[level])), percent)
+        if n == 0 or differ == 0:
+            continue
+        parts = parts_at[level]
+        rows = -(-parts // row)
+        part = ((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+        first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+        name = mix(np.add.reduceat(mix(grams), first) + mix(part[first] + np.uint64(level << 40)))
+        by_size = np.argsort(np.diff(first, append=n), kind="stable")
+        kept = by_size[max(len(first) - differ - rows - 1, 0):]
+        laid, filled = np.zeros(rows * row, np.uint64), np.zeros(rows * row, bool)
+        at = part[first[kept]].astype(np.int64)
+        laid[at], filled[at] = name[kept], True
+        laid, filled = laid.reshape(-1, row), filled.reshape(-1, row)
+        keys.append(mix(laid[:, one] + laid[:, other])[filled[:, one] & filled[:, other]])
+        if len(first) <= differ + rows:
+            keys.append(name[by_size[max(len(first) - differ - 1, 0):]])
+        if len(first) <= differ:
+            keys.append(mix(np.array([level + 1], np.uint64)))
+    return np.concatenate(keys)
+
+
 def ngram_sets(words: Words, k: int) -> list[np.ndarray]:
     """The sorted distinct n-gram hashes of each text; a text of fewer than k words is one n-gram."""
     runs, whole = words.runs(k)
@@ -116,6 +162,17 @@ def _signatures(k: int, percent: int):
     return run
 
 
+def _close_signatures(k: int, percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in text_slices(batch):
+                # a repeated doc_id may have brought along another text
+                probes = [pair_keys(s, percent).view(np.int64) if _set_key(s) == key else None
+                          for key, s in zip(rows.column(0).to_pylist(), ngram_sets(find_words(texts), k))]
+                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(probes, pa.list_(pa.int64()))], ["set_key", "probes"])
+    return run
+
+
 # The prefix tree ---------------------------------------------------------------------
 
 class PrefixTree:
@@ -260,7 +317,20 @@ def _blocks(sets: DataFrame) -> DataFrame:
     return smallest_reachable(meet).select(F.col("node").alias("set_key"), F.col("root").alias("block"))
 
 
-def jaccard_components(docs: DataFrame, k: int = 5, percent: int = 80, block_sets: int = 4000) -> DataFrame:
+def _with_size(blocks: DataFrame) -> DataFrame:
+    return blocks.join(blocks.groupBy("block").agg(F.count(F.lit(1)).alias("size")), "block")
+
+
+def _closer_blocks(places: DataFrame, k: int, percent: int) -> DataFrame:
+    """``places`` in the blocks that pairs of parts make; sets that have no partner there are left out."""
+    probes = written(places.select("set_key", "text").mapInArrow(
+        _close_signatures(k, percent), "set_key long, probes array<long>"), "ngram-pairs")
+    closer = _with_size(written(_blocks(probes), "ngram-blocks"))
+    return written(places.drop("block", "size").join(closer, "set_key").select(places.columns), "ngram-blocks")
+
+
+def jaccard_components(docs: DataFrame, k: int = 5, percent: int = 80, block_sets: int = 4000,
+                       wide_sets: int = 500) -> DataFrame:
     """Components of texts whose sets of k-word n-grams have a Jaccard similarity of percent / 100.
 
     ``docs`` has an integer doc_id and text; other columns are ignored.  Words are compared with
@@ -268,17 +338,20 @@ def jaccard_components(docs: DataFrame, k: int = 5, percent: int = 80, block_set
     smallest doc_id reachable by links), one row per row of ``docs``.  A null, empty or blank text
     has an empty set and links with nothing; a text of fewer than k words is a single n-gram.
     Repeated rows link with each other; rows without a doc_id get a null component unless they
-    link with one that has it.  An empty table gives an empty result.
+    link with one that has it.  An empty table gives an empty result.  Blocks of more than
+    ``wide_sets`` sets are brought together anew by pairs of parts.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = written(texts.mapInArrow(
         _signatures(k, percent), "doc_id long, n long, set_key long, probes array<long>"), "ngram-sets")
     blocks = written(_blocks(sets), "ngram-blocks")
     keys = sets.select("doc_id", "n", "set_key")
-    places = (blocks.join(keys.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")), "set_key")
-              .join(blocks.groupBy("block").agg(F.count(F.lit(1)).alias("size")), "block")
-              .withColumn("slices", F.ceil(F.col("size") / block_sets)))
+    places = _with_size(blocks).join(keys.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")), "set_key")
     places = written(places.join(texts, "doc_id"), "ngram-blocks")
+    wide = F.col("size") > wide_sets
+    if has_rows(places.where(wide)):
+        places = places.where(~wide).unionByName(_closer_blocks(places.where(wide), k, percent))
+    places = places.withColumn("slices", F.ceil(F.col("size") / block_sets))
     tasks = 1 + places.count() // block_sets
 
     def search(rows: DataFrame) -> DataFrame:

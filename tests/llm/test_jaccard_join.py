@@ -60,6 +60,13 @@ def test_components_match_all_pairs(spark, k, percent, block_sets):
     assert sorted(map(tuple, got.collect())) == brute_force(rows, k, percent)
 
 
+def test_wide_blocks_lose_no_link(spark):
+    rows = made_up_texts(seed=8)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = jj.jaccard_components(docs, 4, 80, block_sets=30, wide_sets=2)
+    assert sorted(map(tuple, got.collect())) == brute_force(rows, 4, 80)
+
+
 def test_empty_table(spark):
     assert jj.jaccard_components(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
@@ -75,8 +82,9 @@ def test_tree_finds_every_linked_set():
                 assert label[i] == label[j]
 
 
+@pytest.mark.parametrize("keys", [jj.part_keys, jj.pair_keys])
 @pytest.mark.parametrize("percent", [30, 60, 80, 85])
-def test_linked_sets_have_a_key_in_common(percent):
+def test_linked_sets_have_a_key_in_common(percent, keys):
     rng = np.random.default_rng(percent)
     numbers = lambda n: rng.integers(0, 1 << 64, n, np.uint64)
     linked = 0
@@ -88,7 +96,7 @@ def test_linked_sets_have_a_key_in_common(percent):
         union = len(one) + len(other) - common
         if common < union and 100 * common >= percent * union:
             linked += 1
-            assert len(np.intersect1d(jj.part_keys(one, percent), jj.part_keys(other, percent)))
+            assert len(np.intersect1d(keys(one, percent), keys(other, percent)))
     assert linked > 500
 
 
@@ -99,3 +107,19 @@ def test_a_shared_passage_brings_no_texts_together():
             for _ in range(200)]
     _, texts = np.unique(np.concatenate([np.unique(k) for k in keys]), return_counts=True)
     assert (texts > 1).sum() < 20
+
+
+def test_pairs_of_parts_hold_apart_texts_that_share_many_passages():
+    rng = np.random.default_rng(2)
+    passages = rng.integers(0, 1 << 64, (100, 30), np.uint64)
+    sets = [np.unique(np.concatenate([*passages[rng.choice(100, 3, False)], rng.integers(0, 1 << 64, 40, np.uint64)]))
+            for _ in range(400)]
+
+    def with_partner(keys):
+        found = [np.unique(keys(s, 80)) for s in sets]
+        names, counts = np.unique(np.concatenate(found), return_counts=True)
+        shared = names[counts > 1]
+        return sum(len(np.intersect1d(f, shared)) > 0 for f in found)
+
+    assert with_partner(jj.part_keys) > 300
+    assert with_partner(jj.pair_keys) < 150
