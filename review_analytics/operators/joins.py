@@ -363,15 +363,19 @@ FROM n GROUP BY user_id, k
 def city_friend_density(friendships: DataFrame, reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Per city, the share of friendship edges whose two users both reviewed listings there.
 
-    Reviewers are reduced to distinct (user, city) rows before they meet the
-    edges; an edge then only looks up the cities of its first user.
+    Each reviewer has one row with all their cities.  Edges first lose those with
+    a user who reviewed nowhere, then meet the cities of both users, and only the
+    shared cities become rows, which are counted before they are shuffled.
     """
     cities = businesses.where(F.col("city").isNotNull()).select("business_id", "city").distinct()
     there = (reviews.select("user_id", "business_id").distinct().join(cities, "business_id")
              .select("user_id", "city").distinct())
     edges = (friendships.where(F.col("src_user_id") != F.col("dst_user_id")).select("src_user_id", "dst_user_id").distinct())
-    shared = (edges.join(there.withColumnRenamed("user_id", "src_user_id"), "src_user_id")
-              .join(there.withColumnRenamed("user_id", "dst_user_id"), ["dst_user_id", "city"], "left_semi")
+    visited = there.groupBy("user_id").agg(F.collect_list("city").alias("cities"))
+    of = lambda user, cities: visited.select(F.col("user_id").alias(user), F.col("cities").alias(cities))
+    shared = (edges.join(of("src_user_id", "_").drop("_"), "src_user_id", "left_semi")
+              .join(of("dst_user_id", "_there"), "dst_user_id").join(of("src_user_id", "_here"), "src_user_id")
+              .select(F.explode(F.array_intersect("_here", "_there")).alias("city"))
               .groupBy("city").agg(F.count(F.lit(1)).alias("n_edges")))
     total = edges.agg(F.count(F.lit(1))).scalar()
     return (there.groupBy("city").agg(F.count(F.lit(1)).alias("n_reviewers")).join(shared, "city", "left")

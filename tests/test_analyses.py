@@ -166,3 +166,15 @@ def test_listing_summary_matches_a_direct_aggregation(spark, sf001):
         | (got.first_review != want.first_review) | (got.last_review != want.last_review)
         | (F.abs(got.avg_length - want.avg_length) > 1e-9))
     assert diff.count() == 0
+
+
+def test_edges_do_not_meet_cities_as_rows(spark, t):
+    reviews, businesses, friendships = t
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = joins.city_friend_density(friendships, reviews, businesses)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    dealt = [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert dealt and not any("dst_user_id" in keys and "city" in keys for keys in dealt)
