@@ -9,6 +9,7 @@ long.  Convergence is tested with one small aggregate per round.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -130,6 +131,12 @@ SELECT user_id, component, count(*) OVER (PARTITION BY component) AS component_s
 """
 
 
+def _stay_with(edges: DataFrame, key: str) -> DataFrame:
+    """``edges`` cached in the partitions of ``key``, so that rounds that join on it don't shuffle them again."""
+    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return edges.repartition(n, key).sortWithinPartitions(key).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def user_pagerank(friendships: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
                   rounds_per_check: int = 5) -> DataFrame:
     """PageRank over distinct directed edges between different users.
@@ -147,7 +154,9 @@ def user_pagerank(friendships: DataFrame, damping: float = 0.85, tolerance: floa
     Each round is one join with the weighted edges and one keyed sum; a
     zero-weight edge from every source to itself carries its previous x into
     the same aggregation, so the change of the round comes out of it without
-    another join.  Rounds
+    another join.  Users are numbered, and the edges stay in the partitions of
+    their sources, where a round also leaves its state: only the sums, two
+    numbers a row, are shuffled.  Rounds
     run in groups of ``rounds_per_check`` between checkpoints.  The slowest
     error components of this iteration shrink by a factor of exactly -d or d
     per round (groups of users who only link among themselves), so after
@@ -157,22 +166,23 @@ def user_pagerank(friendships: DataFrame, damping: float = 0.85, tolerance: floa
     point is unchanged.  Iteration stops when no node's change in a round
     exceeds ``tolerance`` of its value.
     """
-    nodes = graph_nodes(friendships).withColumnRenamed("user_id", "node")
-    edges = directed_edges(friendships).where(F.col("src_user_id") != F.col("dst_user_id"))
-    out_deg = edges.groupBy(F.col("src_user_id").alias("src")).agg(
-        F.count(F.lit(1)).alias("outdeg"))
+    nodes = checkpointed(graph_nodes(friendships).withColumn("node", F.monotonically_increasing_id()))
+    number = lambda user, name: nodes.select(F.col("user_id").alias(user), F.col("node").alias(name))
+    edges = checkpointed(directed_edges(friendships).where(F.col("src_user_id") != F.col("dst_user_id"))
+                         .join(number("src_user_id", "src"), "src_user_id")
+                         .join(number("dst_user_id", "dst"), "dst_user_id").select("src", "dst"))
+    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
     # Every source also gets a zero-weight edge to itself that carries its own
     # previous x and change into the round's aggregation, so a round reads the
     # state once.
     self_edges = out_deg.select("src", F.col("src").alias("dst"), F.lit(0.0).alias("w"),
                                 F.lit(True).alias("own"))
-    weighted = (edges.select(F.col("src_user_id").alias("src"), F.col("dst_user_id").alias("dst"))
-                .join(out_deg, "src")
+    weighted = (edges.join(out_deg, "src")
                 .select("src", "dst", (F.lit(damping) / F.col("outdeg")).alias("w"),
                         F.lit(False).alias("own")))
     all_edges = checkpointed(weighted.unionByName(self_edges))
-    core_edges = checkpointed(weighted.join(out_deg.select(F.col("src").alias("dst")), "dst", "left_semi")
-                             .unionByName(self_edges))
+    core_edges = _stay_with(weighted.join(out_deg.select(F.col("src").alias("dst")), "dst", "left_semi")
+                            .unionByName(self_edges), "src")
 
     def step(state: DataFrame, over: DataFrame) -> DataFrame:
         """One round: x' = 1 + sum of w * x over in-edges; delta = x' - x; keeps the last delta."""
@@ -204,11 +214,12 @@ def user_pagerank(friendships: DataFrame, damping: float = 0.85, tolerance: floa
             state = state.select(
                 "node", (F.col("x") + (F.col("delta_prev") + F.col("delta")) * F.lit(shrink)).alias("x"),
                 F.lit(0.0).alias("delta"), F.lit(0.0).alias("delta_prev"))
+    core_edges.unpersist()
     settled = step(state, all_edges).select("node", "x")
     x_all = (nodes.join(settled, "node", "left")
-             .select("node", F.coalesce("x", F.lit(1.0)).alias("x")))
+             .select("user_id", F.coalesce("x", F.lit(1.0)).alias("x")))
     total = x_all.agg(F.sum("x"))
-    return x_all.select(F.col("node").alias("user_id"), (F.col("x") / total.scalar()).alias("pagerank"))
+    return x_all.select("user_id", (F.col("x") / total.scalar()).alias("pagerank"))
 
 
 def label_propagation_communities(friendships: DataFrame) -> DataFrame:

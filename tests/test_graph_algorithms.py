@@ -130,3 +130,19 @@ def test_paths_through_a_hub_meet_in_slices(spark):
     got = {r.user_id: (r.n_direct, r.n_two_hop) for r in reach.collect()}
     assert got == {f"a{i}": (1, 50) for i in range(1, 60)} | {"a0": (2, 49), "hub": (50, 0)}
     assert "slice" in reach._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rounds_do_not_shuffle_the_edges_again(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    edges = ga._stay_with(spark.range(1000).select((F.col("id") % 70).alias("src"), F.col("id").alias("dst")), "src")
+    try:
+        edges.count()
+        state = spark.range(1000).groupBy((F.col("id") % 70).alias("src")).agg(F.count(F.lit(1)).alias("x"))
+        joined = edges.join(state, "src")
+        assert joined.agg(F.sum("x")).first()[0] == sum((1000 - i + 69) // 70 for i in range(70) for _ in range(i, 1000, 70))
+        above_edges, *below = joined._jdf.queryExecution().executedPlan().toString().split("InMemoryTableScan")
+        assert below and "Exchange" not in above_edges
+    finally:
+        edges.unpersist()
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
