@@ -238,14 +238,18 @@ def label_propagation_communities(friendships: DataFrame) -> DataFrame:
     when no node wants to move.
 
     Votes are a keyed sum over (node, label) pairs, combined inside the map
-    tasks, so a hub's neighbourhood costs one row per task.
+    tasks, so a hub's neighbourhood costs one row per task.  Users are numbered
+    in the order of their ids, and the edges stay in the partitions of the voters.
     """
-    adjacency = _both_ways(undirected_edges(friendships))
+    nodes = checkpointed(graph_nodes(friendships).orderBy("user_id").withColumn("node", F.monotonically_increasing_id()))
+    number = lambda end: nodes.select(F.col("user_id").alias(end), F.col("node").alias(f"n_{end}"))
+    adjacency = _both_ways(undirected_edges(friendships).join(number("a"), "a").join(number("b"), "b")
+                           .select(F.col("n_a").alias("a"), F.col("n_b").alias("b")))
     degree = adjacency.groupBy("src").agg(
         F.greatest(F.lit(1), F.floor((1 << 32) / F.count(F.lit(1)))).cast("long").alias("vote"))
-    weighted = checkpointed(adjacency.join(degree, "src"))
-    labels = checkpointed(graph_nodes(friendships).select(
-        F.col("user_id").alias("node"), F.col("user_id").alias("label")))
+    weighted = _stay_with(adjacency.join(degree, "src"), "src")
+    names = _stay_with(nodes, "node")
+    labels = nodes.select("node", F.col("node").alias("label"))
     turn = 0
     while True:
         # Every node also casts an empty vote for its own label, so that label is among the choices.
@@ -255,8 +259,8 @@ def label_propagation_communities(friendships: DataFrame) -> DataFrame:
         votes = from_neighbours.unionByName(own).groupBy("node", "label").agg(
             F.sum("vote").alias("w"), F.max("own").alias("own"))
         choice = F.struct((-F.col("w")).alias("least"), (~F.col("own")).alias("moves"), "label")
-        wishes = checkpointed(votes.groupBy("node").agg(F.min(choice).alias("c")).where("c.moves").select(
-            "node", F.col("c.label").alias("to"), F.struct(F.xxhash64("node", F.lit(turn)), "node").alias("priority")))
+        wishes = checkpointed(votes.groupBy("node").agg(F.min(choice).alias("c")).where("c.moves").join(names, "node").select(
+            "node", F.col("c.label").alias("to"), F.struct(F.xxhash64("user_id", F.lit(turn)), "node").alias("priority")))
         if not wishes.take(1):
             break
         rivals = (weighted.join(wishes.select(F.col("node").alias("src"), "priority"), "src")
@@ -265,5 +269,8 @@ def label_propagation_communities(friendships: DataFrame) -> DataFrame:
                  .where(F.col("rival").isNull() | (F.col("priority") > F.col("rival"))).select("node", "to"))
         labels = checkpointed(labels.join(moves, "node", "left").select("node", F.coalesce("to", "label").alias("label")))
         turn += 1
-    return with_group_size(labels, "label", "node", "community_size").select(
-        F.col("node").alias("user_id"), F.col("label").alias("community"), "community_size")
+    weighted.unpersist()
+    names.unpersist()
+    return (with_group_size(labels, "label", "node", "community_size").join(nodes, "node")
+            .join(nodes.select(F.col("node").alias("label"), F.col("user_id").alias("community")), "label")
+            .select("user_id", "community", "community_size"))

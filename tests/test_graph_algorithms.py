@@ -146,3 +146,11 @@ def test_rounds_do_not_shuffle_the_edges_again(spark):
     finally:
         edges.unpersist()
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_label_rounds_shuffle_no_names(spark, edges, monkeypatch):
+    written = []
+    monkeypatch.setattr(ga, "checkpointed", lambda df, keep=ga.checkpointed: written.append(df) or keep(df))
+    ga.label_propagation_communities(edges[0])
+    rounds = [df for df in written if "label" in df.columns or "to" in df.columns]
+    assert rounds and all(kind != "string" for df in rounds for _, kind in df.dtypes)
