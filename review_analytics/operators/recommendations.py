@@ -12,14 +12,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import checkpointed
 from .ratings import ratings
 
-#: Reviewers and listings that are scored against each other at a time.
-BLOCK = 2000
+#: Reviewers and listings that are scored against each other by one task at a time.
+USER_BLOCK, ITEM_BLOCK = 10_000, 50_000
 
 
 @dataclass
@@ -71,10 +73,10 @@ def fit_ratings(rated: DataFrame, rank: int = 3, turns: int = 4, own: float = 4.
     ``own`` and ``matched`` are the numbers of average ratings that everyone is taken to have besides
     their own, so that few ratings don't say much.  The first matches are drawn by a hash of the id.
     """
-    mean = rated.agg(F.avg("stars")).first()[0] or 0.0
-    rows = rated.select("user_id", "business_id", (F.col("stars") - F.lit(mean)).alias("off"))
     # the rows are joined many times with few columns
-    rows = checkpointed(rows)
+    rows = checkpointed(rated.select("user_id", "business_id", "stars"))
+    mean = rows.agg(F.avg("stars")).first()[0] or 0.0
+    rows = rows.select("user_id", "business_id", (F.col("stars") - F.lit(mean)).alias("off"))
     drawn = [F.pmod(F.xxhash64("business_id", F.lit(i)), F.lit(2001)) / 1000 - 1 for i in range(rank)]
     businesses = rows.select("business_id").distinct().select("business_id", F.array(F.lit(0.0), *drawn).alias("vector"))
     users = None
@@ -84,22 +86,53 @@ def fit_ratings(rated: DataFrame, rank: int = 3, turns: int = 4, own: float = 4.
     return RatingModel(mean, users, businesses)
 
 
+def _members(block: pa.Table, side: str, key: str) -> tuple[pa.Array, np.ndarray]:
+    """The ids of one side of a block, and their vectors as the rows of a matrix."""
+    members = pc.list_flatten(block[side]).combine_chunks()
+    ids, vectors = members.field(key), members.field("vector")
+    return ids, vectors.flatten().to_numpy().reshape(len(ids), -1)
+
+
 def _best_of_block(k: int):
-    def run(block: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for _, row in block.iterrows():
-            users, items = [u["user_id"] for u in row["users"]], [b["business_id"] for b in row["items"]]
-            u, b = np.stack([x["vector"] for x in row["users"]]), np.stack([x["vector"] for x in row["items"]])
-            scores = u[:, :1] + b[:, 0] + u[:, 1:] @ b[:, 1:].T
-            user_at, item_at = ({name: i for i, name in enumerate(names)} for names in (users, items))
-            for s in row["seen"] if row["seen"] is not None else []:
-                scores[user_at[s["user_id"]], item_at[s["business_id"]]] = -np.inf
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-            which, place = np.repeat(np.arange(len(users)), best.shape[1]), best.ravel()
-            found.append(pd.DataFrame({"user_id": np.array(users, object)[which], "business_id": np.array(items, object)[place],
-                                       "score": scores[which, place]}))
-        found = pd.concat(found)
-        return found[np.isfinite(found["score"])]
+    """Scores a block of users against a block of listings and keeps each user's ``k`` best.
+
+    Listings come in portions, the most promising first.  A user's k-th best score so far is the floor
+    for the later ones, and a portion that can't reach it is left out for that user.
+    """
+    def run(block: pa.Table) -> pa.Table:
+        users, u = _members(block, "users", "user_id")
+        items, b = _members(block, "items", "business_id")
+        length = np.linalg.norm(b[:, 1:], axis=1)
+        order = np.argsort(-(b[:, 0] + length))
+        b, length, place = b[order], length[order], np.argsort(order)
+        # what is a user's own adds the same to all listings, so it waits until the end
+        taste = np.hstack([np.ones((len(u), 1)), u[:, 1:]])
+        reach = np.linalg.norm(u[:, 1:], axis=1)
+        pairs = pc.list_flatten(block["seen"]).combine_chunks()
+        seen = (pc.index_in(pairs.field("user_id"), users).to_numpy().astype("int64") * len(b)
+                + place[pc.index_in(pairs.field("business_id"), items).to_numpy()])
+
+        floor = np.full(len(u), -np.inf)
+        who, what, score = np.empty(0, "int64"), np.empty(0, "int64"), np.empty(0)
+        start, width = 0, 64
+        while start < len(b):
+            part = b[start:start + width]
+            most = part[:, 0].max() + reach * length[start:start + width].max()
+            near = np.flatnonzero(most + 1e-9 > floor)
+            scores = taste[near] @ part.T
+            row, column = np.nonzero(scores > floor[near, None])
+            found, listing = near[row], start + column
+            new = ~np.isin(found * len(b) + listing, seen)
+            who, what = np.append(who, found[new]), np.append(what, listing[new])
+            score = np.append(score, scores[row, column][new])
+            best = np.lexsort((-score, who))
+            who, what, score = who[best], what[best], score[best]
+            rank = np.arange(len(who)) - np.searchsorted(who, who)
+            floor[who[rank == k - 1]] = score[rank == k - 1]
+            who, what, score = (x[rank < k] for x in (who, what, score))
+            start, width = start + width, min(2 * width, 512)
+        return pa.table({"user_id": users.take(pa.array(who)), "business_id": items.take(pa.array(order[what])),
+                         "score": score + u[who, 0]})
     return run
 
 
@@ -112,7 +145,7 @@ def recommend_businesses(rated_reviews: DataFrame, businesses: DataFrame, k: int
     """
     model = fit_ratings(ratings(rated_reviews, "user_id", "business_id"))
     items = model.businesses.join(businesses.select("business_id").distinct(), "business_id", "left_semi")
-    n_users, n_items = (1 + df.count() // BLOCK for df in (model.users, items))
+    n_users, n_items = 1 + model.users.count() // USER_BLOCK, 1 + items.count() // ITEM_BLOCK
     block = lambda key, n: F.pmod(F.xxhash64(key), F.lit(n))
     users = model.users.withColumn("user_block", block("user_id", n_users))
     items = items.withColumn("item_block", block("business_id", n_items))
@@ -123,7 +156,7 @@ def recommend_businesses(rated_reviews: DataFrame, businesses: DataFrame, k: int
               .withColumn("item_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_items - 1).cast("long"))))
               .join(items.groupBy("item_block").agg(F.collect_list(F.struct("business_id", "vector")).alias("items")), "item_block")
               .join(seen, ["user_block", "item_block"], "left"))
-    best = blocks.groupBy("user_block", "item_block").applyInPandas(
+    best = blocks.groupBy("user_block", "item_block").applyInArrow(
         _best_of_block(k), "user_id string, business_id string, score double")
     order = Window.partitionBy("user_id").orderBy(F.desc("score"), "business_id")
     return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

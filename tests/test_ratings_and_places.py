@@ -82,6 +82,28 @@ def test_recommendations_follow_taste_and_skip_what_was_reviewed(spark):
         assert np.mean([b[1][0] == wanted for b in best]) > 0.9
 
 
+def test_recommendations_are_the_best_of_all_listings(spark, monkeypatch):
+    """Made-up vectors: every user's ten best, over several blocks and portions, are those of scoring all pairs."""
+    rng = np.random.default_rng(5)
+    users, items = rng.normal(0, 0.3, (23, 4)), rng.normal(0, 0.3, (1500, 4))
+    table = lambda key, rows: spark.createDataFrame([(f"{key[0]}{i}", v.tolist()) for i, v in enumerate(rows)], f"{key} string, vector array<double>")
+    model = recommendations.RatingModel(3.0, table("user_id", users), table("business_id", items))
+    monkeypatch.setattr(recommendations, "fit_ratings", lambda rated: model)
+    monkeypatch.setattr(recommendations, "USER_BLOCK", 10)
+    monkeypatch.setattr(recommendations, "ITEM_BLOCK", 700)
+    scores = users[:, :1] + items[:, 0] + users[:, 1:] @ items[:, 1:].T
+    # the first users have reviewed the listings that suit them best; one has reviewed all but three
+    seen = {(u, int(i)) for u in range(12) for i in np.argsort(-scores[u])[:5 * u]} | {(22, i) for i in range(1497)}
+    reviews = spark.createDataFrame([(f"r{u}-{i}", f"u{u}", f"b{i}", "", 1.0, 3) for u, i in seen], RATED_REVIEW_SCHEMA)
+    found = {}
+    for r in recommendations.recommend_businesses(reviews, model.businesses).orderBy("user_id", "rank").collect():
+        found.setdefault(int(r.user_id[1:]), []).append(r.business_id)
+    for u, i in seen:
+        scores[u, i] = -np.inf
+    for u in range(23):
+        assert found[u] == [f"b{i}" for i in np.argsort(-scores[u])[:3 if u == 22 else 10]]
+
+
 def test_later_ratings_are_predicted_better_than_by_the_mean(spark, data_root):
     rated = load_rated_reviews(spark, os.path.join(data_root, "sf0.1"))
     errors = recommendations.prediction_errors(recommendations.check_on_later_ratings(rated)).first()
