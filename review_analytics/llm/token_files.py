@@ -29,6 +29,8 @@ from .words import Words, find_words, text_slices
 
 #: Words tokenized in one call; the tokenizer's own results take far more memory than the ids.
 WORDS_AT_ONCE = 5_000
+#: The most ids in a block of a file, which is read at once; a longer text is a block of its own.
+BLOCK_IDS = 200_000
 #: LENGTHS[c]: the lengths in bytes of the four values that control byte c describes.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 _NO_ID = -(1 << 63)
@@ -184,12 +186,20 @@ def _encode_texts(rank: np.ndarray, bounds: np.ndarray, dtype: str) -> Callable:
     return run
 
 
+def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive texts that make up a block."""
+    to = np.cumsum(batch.column(2).to_numpy())
+    at = 0
+    while at < len(to):
+        end = max(at + 1, int(np.searchsorted(to, (to[at - 1] if at else 0) + BLOCK_IDS, "right")))
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def _write_files(folder: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, file, number, docs, ids = f"{folder}/{uuid.uuid4().hex}.tokens", None, 0, 0, 0
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in chain.from_iterable(map(_blocks, batches)):
             file = file or shared_files.create(path)
             number = batch.column(1)[0].as_py()
             control, data = batch.column(3).to_pylist(), batch.column(4).to_pylist()

@@ -84,6 +84,18 @@ def test_token_files_hold_the_tokenizers_ids(spark, real, by_word):
         start += len(ids)
 
 
+def test_token_files_are_read_in_small_blocks(spark):
+    from review_analytics.llm import shared_files
+
+    lengths = [3000] * 150 + [token_files.BLOCK_IDS + 1]
+    docs = spark.createDataFrame([(i, "a " * n) for i, n in enumerate(lengths)], "doc_id long, text string")
+    files, folder = token_files.write_token_files(docs, TOKENIZER, 2)
+    raw = shared_files.read(files.first()["path"])
+    blocks = [counts.tolist() for _, counts, _ in token_files.read_blocks(raw, np.frombuffer(shared_files.read(f"{folder}/ranks"), "<u4"))]
+    assert sum(blocks, []) == [n + 1 for n in lengths]
+    assert all(len(b) == 1 or sum(b) <= token_files.BLOCK_IDS for b in blocks)
+
+
 def test_tiles_are_longest_first_and_apart():
     # item 0..9; the text has its second half before its first
     item, text = list(range(10)), [5, 6, 7, 8, 9, 99, 0, 1, 2, 3, 4, 5]
